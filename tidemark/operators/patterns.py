@@ -27,7 +27,7 @@ def three_in_a_row(
     df: DataFrame,
     key: str,
     ts_col: str,
-    tie_breaker: str,
+    tie_breaker: str | Sequence[str],
     condition: Column,
     within_ms: int,
     carry: Sequence[str],
@@ -37,7 +37,9 @@ def three_in_a_row(
 
     Returns ``key``, then ``first_<c>``, ``second_<c>``, ``third_<c>`` for every
     column ``c`` in ``carry`` (which should include ``ts_col`` and the
-    tie-breaker if they are wanted in the output).
+    tie-breaker if they are wanted in the output).  ``tie_breaker`` is one
+    column or a list of columns ordering rows of equal time (ascending, nulls
+    first).
     """
     if bucket_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
@@ -45,11 +47,12 @@ def three_in_a_row(
     home = F.floor(ts / F.lit(bucket_ms)).cast("bigint")
     in_halo = (ts - home * F.lit(bucket_ms)) < F.lit(within_ms)
     buckets = F.when(in_halo, F.array(home, home - 1)).otherwise(F.array(home))
-    cols = list(dict.fromkeys([ts_col, tie_breaker, *carry]))
+    ties = [tie_breaker] if isinstance(tie_breaker, str) else list(tie_breaker)
+    cols = list(dict.fromkeys([ts_col, *ties, *carry]))
     rows = df.select(key, *cols, condition.alias("_ok"), home.alias("_home")).withColumn(
         "_bucket", F.explode(buckets)
     )
-    order = Window.partitionBy(key, "_bucket").orderBy(ts_col, tie_breaker)
+    order = Window.partitionBy(key, "_bucket").orderBy(ts_col, *ties)
     nxt = {c: (F.lead(c, 1).over(order), F.lead(c, 2).over(order)) for c in [*cols, "_ok"]}
     matched = rows.select(
         key,

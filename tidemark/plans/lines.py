@@ -123,7 +123,6 @@ def late_row_side_output(
     df = lines_with_watermark(spark, root).select(
         "line_id", "key", "ts_ms", behind_watermark("ts_ms", "m", 0).alias("is_late")
     )
-    df = df.checkpoint(eager=True)
     write_side_output(df.where("is_late").drop("is_late"), late_path)
     write_side_output(df.where("NOT is_late").drop("is_late"), main_path)
     return df

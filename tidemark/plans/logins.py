@@ -9,6 +9,10 @@ from tidemark.operators.patterns import three_in_a_row
 from tidemark.sources import read_table
 
 WITHIN_MS = 5000
+# Order of a user's events: time, then id; rows equal in both are expected to
+# be copies, and any that differ are ordered by type and address (nulls first)
+# so results never depend on task layout.
+EVENT_ORDER = ["login_id", "event_type", "ip_addr"]
 
 
 def logins(spark: SparkSession, root: str, columns=("login_id", "user_id", "ip_addr", "event_type", "ts_ms")):
@@ -23,7 +27,7 @@ def _failed() -> F.Column:
 def login_fail_strict(spark: SparkSession, root: str) -> DataFrame:
     """Three directly consecutive failed sign-ins of a user within 5 s, with their addresses."""
     m = three_in_a_row(
-        logins(spark, root), "user_id", "ts_ms", "login_id", _failed(), WITHIN_MS, ["login_id", "ts_ms", "ip_addr"]
+        logins(spark, root), "user_id", "ts_ms", EVENT_ORDER, _failed(), WITHIN_MS, ["login_id", "ts_ms", "ip_addr"]
     )
     ips = F.concat_ws(
         "; ", *[F.coalesce(F.col(f"{p}_ip_addr"), F.lit("null")) for p in ("first", "second", "third")]
@@ -45,7 +49,7 @@ WITH o AS (
          lead(event_type, 1) OVER w AS e1, lead(event_type, 2) OVER w AS e2,
          lead(ip_addr, 1) OVER w AS i1, lead(ip_addr, 2) OVER w AS i2,
          lead(ts_ms, 2) OVER w AS t2
-  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, login_id)
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, login_id, event_type NULLS FIRST, ip_addr NULLS FIRST)
 )
 SELECT user_id, login_id AS first_login_id, l1 AS second_login_id, l2 AS third_login_id, ts_ms AS first_ts_ms,
        coalesce(ip_addr, 'null') || '; ' || coalesce(i1, 'null') || '; ' || coalesce(i2, 'null') AS ips
@@ -56,7 +60,7 @@ FROM o WHERE event_type = 'fail' AND e1 = 'fail' AND e2 = 'fail' AND t2 - ts_ms
 def login_fail_relaxed(spark: SparkSession, root: str) -> DataFrame:
     """Three failed sign-ins of a user within 5 s, other events between them allowed."""
     fails = logins(spark, root).where(_failed())
-    m = three_in_a_row(fails, "user_id", "ts_ms", "login_id", F.lit(True), WITHIN_MS, ["login_id", "ts_ms", "ip_addr"])
+    m = three_in_a_row(fails, "user_id", "ts_ms", EVENT_ORDER, F.lit(True), WITHIN_MS, ["login_id", "ts_ms", "ip_addr"])
     return m.select(
         "user_id",
         "first_ts_ms",
@@ -72,7 +76,7 @@ WITH o AS (
          lead(ip_addr, 1) OVER w AS i1, lead(ip_addr, 2) OVER w AS i2,
          lead(ts_ms, 2) OVER w AS t2
   FROM login_events WHERE event_type = 'fail'
-  WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, login_id)
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, login_id, event_type NULLS FIRST, ip_addr NULLS FIRST)
 )
 SELECT user_id, ts_ms AS first_ts_ms, [login_id, l1, l2] AS login_ids, [ip_addr, i1, i2] AS ip_addrs
 FROM o WHERE l2 IS NOT NULL AND t2 - ts_ms < 5000

@@ -280,3 +280,65 @@ SELECT reading_id, sensor_id,
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
 FROM sensor_readings
 """
+
+
+# --- event-time lateness in arrival order --------------------------------------------
+
+
+def _readings_with_watermark(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators.lateness import with_watermark_position
+
+    df = read_table(spark, root, "sensor_readings")
+    return with_watermark_position(df, ["ingest_ts", "reading_id"])
+
+
+def hourly_high_low_late_split(spark: SparkSession, root: str, late_path: str | None = None) -> DataFrame:
+    """Hourly high, low and count per sensor under a 5 s watermark on arrival order.
+
+    A reading is late when the largest earlier event time ``m`` reaches its
+    hour's end plus 5 s; late readings are written unchanged to ``late_path``.
+    """
+    from tidemark.operators.lateness import window_closed
+    from tidemark.session import scratch_path
+    from tidemark.sinks.files import write_side_output
+
+    late_path = late_path or scratch_path(spark, "hourly_high_low_late_split/late")
+    df = with_tumbling_window(_readings_with_watermark(spark, root), "ts_ms", HOUR_MS).withColumn(
+        "_late", window_closed("m", "window_end_ms", 5000)
+    )
+    write_side_output(
+        df.where("_late").select("reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts"), late_path
+    )
+    return (
+        df.where(~F.col("_late"))
+        .groupBy("sensor_id", "window_start_ms", "window_end_ms")
+        .agg(*high_low("temperature"), F.count(F.lit(1)).alias("row_count"))
+    )
+
+
+_READINGS_WATERMARK_SQL = """
+WITH m AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY ingest_ts, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m,
+         ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS s
+  FROM sensor_readings
+)"""
+
+HOURLY_HIGH_LOW_LATE_SPLIT_SQL = _READINGS_WATERMARK_SQL + """
+SELECT sensor_id, s AS window_start_ms, s + 3600000 AS window_end_ms,
+       max(temperature) AS high, min(temperature) AS low, count(*) AS row_count
+FROM m WHERE m IS NULL OR m < s + 3600000 + 5000 GROUP BY ALL"""
+
+
+def late_reading_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per event-time hour, readings on time and readings after the hour closed (5 s watermark)."""
+    from tidemark.operators.lateness import window_closed
+
+    df = with_tumbling_window(_readings_with_watermark(spark, root), "ts_ms", HOUR_MS)
+    late = window_closed("m", "window_end_ms", 5000)
+    return df.groupBy("window_start_ms").agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
+
+
+LATE_READING_COUNTS_HOURLY_SQL = _READINGS_WATERMARK_SQL + """
+SELECT s AS window_start_ms, count(*) FILTER (WHERE m IS NULL OR m < s + 3605000) AS on_time,
+       count(*) FILTER (WHERE m >= s + 3605000) AS late
+FROM m GROUP BY ALL"""
