@@ -161,3 +161,23 @@ def followup_timer_firings(df: DataFrame, key: str, ts_col: str, m: str, offset_
     )
     n = F.when(F.col("_waiting") > 0, 1).otherwise(0) + F.col("_immediate")
     return grouped.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("bigint"), n))).select("key", "fire_ms")
+
+
+def union_watermark(
+    merged: DataFrame, order_by: Sequence[str], first_ts: str, second_ts: str, out: str = "watermark_ms"
+) -> DataFrame:
+    """Watermark of a union of two inputs, current when each row is processed.
+
+    ``merged`` holds both inputs; ``first_ts`` is a row's event time when it
+    comes from the first input (null otherwise) and ``second_ts`` likewise.
+    Each input's watermark is its own largest earlier event time minus 1; the
+    union's is the smaller of the two, and null while either input has had no
+    row, so a silent input holds the union back.
+    """
+    traced = running_aggregates(
+        merged, order_by, {"_first_max": ("max", first_ts), "_second_max": ("max", second_ts)}
+    )
+    both = F.col("_first_max").isNotNull() & F.col("_second_max").isNotNull()
+    return traced.withColumn(out, F.when(both, F.least("_first_max", "_second_max") - F.lit(1))).drop(
+        "_first_max", "_second_max"
+    )

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tidemark.session import ship_package
+
 
 def map_with_lifecycle(
     df: DataFrame,
@@ -28,6 +30,7 @@ def map_with_lifecycle(
     ``setup(task_context)`` returns the per-task state handed to ``fn`` and to
     ``teardown(task_context, state)``.
     """
+    ship_package(df.sparkSession)
 
     def run(batches):
         from pyspark import TaskContext

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, ship_package
 
 _SLICE = "_slice"
 _COMBINE = {"max": (np.maximum, F.max, F.greatest), "min": (np.minimum, F.min, F.least)}
@@ -125,6 +125,7 @@ def running_aggregates(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    ship_package(spark)
     keys = list(partition_by)
     sort_cols = keys + list(order_by)
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))

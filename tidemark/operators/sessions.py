@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from tidemark.session import ship_package
+
 
 def _partial_session_marker(keys: Sequence[str], ts_col: str, gap_ms: int):
     def mark(batches):
@@ -75,6 +77,7 @@ def gap_sessions(
     (use decimals for exact sums of doubles).  ``ts_col`` must be non-null.
     """
     spark = df.sparkSession
+    ship_package(spark)
     sums = dict(sums or {})
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     measure_cols = [expr.alias(f"_m_{name}") for name, expr in sums.items()]

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import ship_package
+
 
 def buffered_count_firings(df: DataFrame, key: str, clock: str, period_ms: int) -> DataFrame:
     """Cumulative row counts per key at each firing of a self-rearming arrival timer.
@@ -25,6 +27,7 @@ def buffered_count_firings(df: DataFrame, key: str, clock: str, period_ms: int)
     firing time (never reset).  After the last row the pending timer fires.
     Returns ``key, fire_ts, reading_count``.
     """
+    ship_package(df.sparkSession)
     period_us = int(period_ms) * 1000
     per_instant = df.groupBy(key, F.unix_micros(clock).alias("_us")).agg(F.count(F.lit(1)).alias("_n"))
 

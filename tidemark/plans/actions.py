@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import interval_join, window_join
-from tidemark.operators.scan import running_aggregates
+from tidemark.operators.lateness import union_watermark
 from tidemark.operators.sessions import gap_sessions
 from tidemark.sources import read_table
 
@@ -138,15 +138,8 @@ def union_watermark_trace(spark: SparkSession, root: str) -> DataFrame:
             "ingest_ts", F.lit(None).cast("bigint").alias("_browse_ts"), F.col("ts_ms").alias("_click_ts"),
         )
     )
-    traced = running_aggregates(
-        merged,
-        order_by=["ingest_ts", "_side_order", "action_id"],
-        aggregates={"_browse_max": ("max", "_browse_ts"), "_click_max": ("max", "_click_ts")},
-    )
-    both = F.col("_browse_max").isNotNull() & F.col("_click_max").isNotNull()
-    return traced.select(
-        "side", "action_id", F.when(both, F.least("_browse_max", "_click_max") - F.lit(1)).alias("watermark_ms")
-    )
+    traced = union_watermark(merged, ["ingest_ts", "_side_order", "action_id"], "_browse_ts", "_click_ts")
+    return traced.select("side", "action_id", "watermark_ms")
 
 
 UNION_WATERMARK_TRACE_SQL = """
