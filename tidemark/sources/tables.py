@@ -101,16 +101,19 @@ def stream_table(
     name: str,
     columns: Sequence[str] | None = None,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Read one table incrementally as a file stream with its declared schema.
 
-    The folder may hold other tables, so files are matched by name.  New files
-    that land in the folder later are picked up by the next micro-batch, and
-    the files already read are recorded in the query's checkpoint.
+    The folder may hold other tables, so files are matched by name
+    (``<name>.parquet`` unless ``file_glob`` says otherwise, for a folder of
+    part files).  New files that land in the folder later are picked up by the
+    next micro-batch, and the files already read are recorded in the query's
+    checkpoint.
     """
     reader = (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", file_glob or f"{name}.parquet")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
