@@ -152,3 +152,23 @@ def test_reading_payload_fields(spark):
         else:
             assert row == (None, None, None), values[i]
     assert not any(isinstance(t, float) and math.isnan(t) for _, _, t in got if t is not None)
+
+
+def test_record_formats(spark):
+    from tidemark.functions.text import high_low_text, login_event_text, pair_text
+
+    df = spark.createDataFrame(
+        [("s", 40.0, -2.5, 0, 5000, "u1", None, "fail", 4500, "a", 1000, "a", 3000)],
+        "id string, high double, low double, s long, e long, u string, ip string, t string, ts long, "
+        "k1 string, t1 long, k2 string, t2 long",
+    )
+    row = df.select(
+        high_low_text(F.col("id"), F.col("high"), F.col("low"), F.col("s"), F.col("e")),
+        login_event_text(F.col("u"), F.col("ip"), F.col("t"), F.col("ts")),
+        pair_text(F.col("k1"), F.col("t1"), F.col("k2"), F.col("t2")),
+        high_low_text(F.col("id"), F.col("high"), F.col("low"), F.lit(1250).cast("long"), F.lit(1000).cast("long")),
+    ).first()
+    assert row[0] == "HighLowTemp{id='s', high=40.0, low=-2.5, windowStart=1970-01-01 00:00:00.0, windowEnd=1970-01-01 00:00:05.0}"
+    assert row[1] == "CEPLoginEvent{userId='u1', ipAddr='null', eventType='fail', eventTime='4500'}"
+    assert row[2] == "(a,1000) => (a,3000)"
+    assert "windowStart=1970-01-01 00:00:01.25," in row[3]

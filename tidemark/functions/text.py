@@ -151,3 +151,49 @@ def reading_payload_fields(value: Column) -> tuple[Column, Column, Column]:
         F.when(valid, ts_ms),
         F.when(valid, temperature),
     )
+
+
+def timestamp_text(ms: Column) -> Column:
+    """Epoch ms as ``yyyy-MM-dd HH:mm:ss.f`` in the session time zone.
+
+    The fraction is the millisecond part without trailing zeros, ``0`` when
+    there is none, as SQL timestamps print.
+    """
+    ts = F.timestamp_millis(ms)
+    millis = F.pmod(ms, F.lit(1000))
+    fraction = F.when(millis == 0, F.lit("0")).otherwise(
+        F.regexp_replace(F.lpad(millis.cast("string"), 3, "0"), "0+$", "")
+    )
+    return F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("."), fraction)
+
+
+def high_low_text(sensor_id: Column, high: Column, low: Column, start_ms: Column, end_ms: Column) -> Column:
+    """Record text of a window result: ``HighLowTemp{id='x', high=.., low=.., windowStart=.., windowEnd=..}``."""
+    return F.concat(
+        F.lit("HighLowTemp{id='"), F.coalesce(sensor_id, F.lit("null")),
+        F.lit("', high="), F.coalesce(plain_double_text(high), F.lit("null")),
+        F.lit(", low="), F.coalesce(plain_double_text(low), F.lit("null")),
+        F.lit(", windowStart="), timestamp_text(start_ms),
+        F.lit(", windowEnd="), timestamp_text(end_ms),
+        F.lit("}"),
+    )
+
+
+def login_event_text(user_id: Column, ip_addr: Column, event_type: Column, ts_ms: Column) -> Column:
+    """Record text of a sign-in: ``CEPLoginEvent{userId='u', ipAddr='ip', eventType='fail', eventTime='1'}``."""
+
+    def quoted(c: Column) -> Column:
+        return F.coalesce(c.cast("string"), F.lit("null"))
+
+    return F.concat(
+        F.lit("CEPLoginEvent{userId='"), quoted(user_id),
+        F.lit("', ipAddr='"), quoted(ip_addr),
+        F.lit("', eventType='"), quoted(event_type),
+        F.lit("', eventTime='"), quoted(ts_ms),
+        F.lit("'}"),
+    )
+
+
+def pair_text(left_key: Column, left_ts: Column, right_key: Column, right_ts: Column) -> Column:
+    """Text of a joined pair of (key, time) tuples: ``(a,1000) => (a,3000)``."""
+    return F.format_string("(%s,%s) => (%s,%s)", left_key, left_ts, right_key, right_ts)

@@ -23,8 +23,9 @@ from tidemark.operators.lateness import (
     with_watermark_position,
 )
 from tidemark.session import scratch_path
-from tidemark.sinks.files import write_side_output
-from tidemark.sources import read_table
+from tidemark.sinks.files import write_batch, write_side_output
+from tidemark.sources import read_table, stream_table
+from tidemark.streaming.runner import run_batches
 
 ARRIVAL_ORDER = ["recv_ts", "line_id"]
 
@@ -51,6 +52,29 @@ def lines_with_watermark(spark: SparkSession, root: str, rejects_path: str | Non
     return with_watermark_position(valid_lines(spark, root, rejects_path), ARRIVAL_ORDER)
 
 
+def ingest_lines(
+    spark: SparkSession, root: str, out: str, checkpoint: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Read ``text_lines`` as a stream, storing valid parsed lines and rejects per micro-batch.
+
+    Valid lines land in ``out/valid`` and malformed ones, unchanged, in
+    ``out/rejects``; each batch overwrites only its own folder, so a replayed
+    batch is stored once.  Returns the stored valid lines.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            valid, rejects = parse_lines(batch)
+            write_batch(valid, f"{out}/valid", batch_id)
+            write_batch(rejects, f"{out}/rejects", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_batches(stream_table(spark, root, "text_lines"), process, checkpoint or f"{out}/_checkpoint", interval)
+    return spark.read.parquet(f"{out}/valid").select("line_id", "key", "ts_ms", "recv_ts")
+
+
 def parse_key_seconds_lines(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
     """Parse raw lines into ``line_id, key, ts_ms``; malformed lines go to a rejects output."""
     rejects_path = rejects_path or scratch_path(spark, "parse_key_seconds_lines/rejects")
@@ -64,16 +88,20 @@ def watermark_trace(spark: SparkSession, root: str, delay_ms: int = 5000) -> Dat
 
 
 def bounded_watermark_window_count(
-    spark: SparkSession, root: str, rejects_path: str | None = None, late_path: str | None = None
+    spark: SparkSession, root: str, out: str | None = None, late_path: str | None = None
 ) -> DataFrame:
     """Counts per key and 5 s event-time window with 5 s of disorder.
 
-    A line is dropped when ``m >= window end + 5000``.  Every window with a
-    counted line is reported, including those still open after the last line.
+    Lines are read as a stream and stored with their rejects (see
+    :func:`ingest_lines`); the stored lines are then processed in arrival
+    order.  A line is dropped when ``m >= window end + 5000``.  Every window
+    with a counted line is reported, including those still open after the
+    last line.
     """
-    rejects_path = rejects_path or scratch_path(spark, "bounded_watermark_window_count/rejects")
+    out = out or scratch_path(spark, "bounded_watermark_window_count")
+    valid = ingest_lines(spark, root, out)
     counts, late = closed_window_counts(
-        lines_with_watermark(spark, root, rejects_path), "key", "ts_ms", "m", 5000, 5000
+        with_watermark_position(valid, ARRIVAL_ORDER), "key", "ts_ms", "m", 5000, 5000
     )
     if late_path:
         write_side_output(late, late_path)
