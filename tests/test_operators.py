@@ -32,33 +32,35 @@ def _rows(seed=7, n=3000):
 SCHEMA = "seq long, key string, ts long, v double"
 
 
+@pytest.mark.parametrize("num_slices", [1, 5, 23])
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("keyed", [True, False])
-def test_running_aggregates_match_pandas(spark, inclusive, keyed):
+def test_running_aggregates_match_pandas(spark, inclusive, keyed, num_slices):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     out = running_aggregates(
         df,
         order_by=["seq"],
-        aggregates={"vmax": ("max", "v"), "tmin": ("min", "ts")},
+        aggregates={"vmax": ("max", "v"), "tmin": ("min", "ts"), "vfirst": ("first", "v")},
         partition_by=["key"] if keyed else [],
         inclusive=inclusive,
-        num_slices=5,
+        num_slices=num_slices,
     ).collect()
     pdf = pd.DataFrame(rows, columns=["seq", "key", "ts", "v"]).sort_values("seq", kind="stable")
     groups = pdf.groupby("key" if keyed else (lambda _: 0), sort=False)
     expected = Counter()
     for _, g in groups:
-        vmax, tmin = None, None
+        vmax, tmin, vfirst = None, None, None
         for r in g.itertuples():
-            before = (vmax, tmin)
+            before = (vmax, tmin, vfirst)
             if r.v == r.v:
                 vmax = r.v if vmax is None else max(vmax, r.v)
+                vfirst = r.v if vfirst is None else vfirst
             tmin = r.ts if tmin is None else min(tmin, r.ts)
-            shown = (vmax, tmin) if inclusive else before
-            expected[(r.seq, r.key, shown[0], shown[1])] += 1
+            shown = (vmax, tmin, vfirst) if inclusive else before
+            expected[(r.seq, r.key, *shown)] += 1
     # Copies tie on the order; either copy first gives the same pair of rows.
-    got = Counter((r.seq, r.key, r.vmax, r.tmin) for r in out)
+    got = Counter((r.seq, r.key, r.vmax, r.tmin, r.vfirst) for r in out)
     assert got == expected
 
 

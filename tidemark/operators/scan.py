@@ -6,10 +6,15 @@ this sensor's lowest temperature so far?".  A window function ordered over the
 whole table would run in a single task, and one partitioned by a hot key would
 put that key's rows in one task.  Instead the rows are range-partitioned on
 (group keys, order keys), so every task holds one contiguous slice of the
-order and a hot key spans many slices.  Each task scans its slice once in
-Arrow batches, a small table of per-slice totals gives each slice the carry of
-all slices before it, and a join applies that carry.  Work per task is bounded
-by the slice size whatever the skew of keys or arrival times.
+order and a hot key spans many slices.
+
+Each task scans its slice once in Arrow batches.  Because slices are
+contiguous, only the first key of a slice can continue a group from earlier
+slices; its carry is the combination of the last-group totals of the earlier
+slices that end with the same key.  The carry table therefore has at most one
+row per slice, is broadcast (its size is bounded by the slice count), and is
+applied without moving the scanned rows again.  Work per task is bounded by
+the slice size whatever the skew of keys or arrival times.
 """
 
 from __future__ import annotations
@@ -19,14 +24,14 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.session import checkpoint_root, ship_package
 
 _SLICE = "_slice"
-_COMBINE = {"max": (np.maximum, F.max, F.greatest), "min": (np.minimum, F.min, F.least)}
+OPS = ("max", "min", "first")
 
 
 def _sentinel(op: str, dtype: np.dtype):
@@ -36,6 +41,27 @@ def _sentinel(op: str, dtype: np.dtype):
     return info.min if op == "max" else info.max
 
 
+def _running(op: str, values: np.ndarray, valid: np.ndarray, gid: np.ndarray):
+    """Inclusive running aggregate per group id over non-null values: (result, has_value)."""
+    n = len(values)
+    if op == "first":
+        pos = np.where(valid, np.arange(n), n)
+        first = pd.Series(pos).groupby(gid, sort=False).cummin().to_numpy()
+        has = first < n
+        return values[np.minimum(first, n - 1)], has
+    filled = np.where(valid, values, _sentinel(op, values.dtype))
+    grouped = pd.Series(filled).groupby(gid, sort=False)
+    result = (grouped.cummax() if op == "max" else grouped.cummin()).to_numpy()
+    has = pd.Series(valid.astype(np.int64)).groupby(gid, sort=False).cumsum().to_numpy() > 0
+    return result, has
+
+
+def _combine(op: str, earlier, later):
+    if op == "first":
+        return earlier
+    return np.maximum(earlier, later) if op == "max" else np.minimum(earlier, later)
+
+
 def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], inclusive: bool):
     """Build the per-task function: running aggregates within one ordered slice."""
 
@@ -62,19 +88,17 @@ def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], i
             first_group = gid == gid[0]
             outputs = []
             for out, op, col in specs:
-                combine = _COMBINE[op][0]
                 column = batch.column(col)
                 valid = ~column.is_null().to_numpy(zero_copy_only=False)
                 wide = pa.float64() if pa.types.is_floating(column.type) else pa.int64()
                 dtype = np.float64 if wide == pa.float64() else np.int64
-                filled = column.cast(wide).fill_null(pa.scalar(_sentinel(op, np.dtype(dtype)), type=wide))
-                values = np.asarray(filled.to_numpy(zero_copy_only=False), dtype=dtype)
-                grouped = pd.Series(values).groupby(gid, sort=False)
-                running = (grouped.cummax() if op == "max" else grouped.cummin()).to_numpy()
-                seen = pd.Series(valid.astype(np.int64)).groupby(gid, sort=False).cumsum().to_numpy() > 0
+                values = np.asarray(column.cast(wide).fill_null(0).to_numpy(zero_copy_only=False), dtype=dtype)
+                running, seen = _running(op, values, valid, gid)
                 previous = carry[out] if continuing else None
                 if previous is not None:
-                    running[first_group] = combine(running[first_group], previous)
+                    held = first_group & seen
+                    running[held] = _combine(op, previous, running[held])
+                    running[first_group & ~seen] = previous
                     seen[first_group] = True
                 if inclusive:
                     result, result_valid = running, seen
@@ -102,6 +126,21 @@ def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], i
     return scan
 
 
+def _total(op: str, col: str, order: list[str]):
+    """Aggregate of one slice's group, as a Spark aggregate expression."""
+    if op == "first":
+        present = F.col(col).isNotNull()
+        return F.min_by(F.when(present, F.col(col)), F.when(present, F.struct(*order)))
+    return F.max(col) if op == "max" else F.min(col)
+
+
+def _carry(op: str, col: str):
+    """Combination of earlier slices' totals, earliest slice first."""
+    if op == "first":
+        return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col("_earlier_slice")))
+    return F.max(col) if op == "max" else F.min(col)
+
+
 def running_aggregates(
     df: DataFrame,
     order_by: Sequence[str],
@@ -110,51 +149,75 @@ def running_aggregates(
     inclusive: bool = False,
     num_slices: int | None = None,
 ) -> DataFrame:
-    """Append running ``max``/``min`` columns over a total order.
+    """Append running aggregates over a total order.
 
-    ``aggregates`` maps an output column to ``(op, input column)``.  With
+    ``aggregates`` maps an output column to ``(op, input column)`` with op
+    ``max``, ``min`` or ``first`` (the first non-null value).  With
     ``inclusive`` the aggregate covers rows up to and including the current
     one, otherwise strictly earlier rows only (null when there are none).
-    ``partition_by`` restarts the aggregate for each key; nulls ignore like SQL
-    aggregates.  Rows that tie on every order column must be interchangeable
-    copies, since their relative order is not fixed.
+    ``partition_by`` restarts the aggregate for each key; nulls are skipped
+    like SQL aggregates.  Rows that tie on every order column must be
+    interchangeable copies, since their relative order is not fixed.
 
-    The ordered slices are checkpointed to the shared checkpoint folder so the
+    The scanned slices are checkpointed to the shared checkpoint folder so the
     per-slice totals and the rows they are applied to come from one fixed
     partitioning, and so a lost executor re-reads rather than re-plans them.
     """
+    for _, (op, _) in aggregates.items():
+        if op not in OPS:
+            raise ValueError(f"unknown running aggregate {op!r}")
     spark = df.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
     keys = list(partition_by)
-    sort_cols = keys + list(order_by)
+    order = list(order_by)
+    sort_cols = keys + order
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     specs = [(out, op, col) for out, (op, col) in aggregates.items()]
-    out_fields = [
-        StructField(out, df.schema[col].dataType, True) for out, _, col in specs
-    ]
+    out_fields = [StructField(out, df.schema[col].dataType, True) for out, _, col in specs]
     schema = StructType(list(df.schema.fields) + [StructField(_SLICE, IntegerType(), False)] + out_fields)
 
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     local = ranged.mapInArrow(_slice_scanner(keys, specs, inclusive), schema).checkpoint(eager=True)
 
+    key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     totals = local.groupBy(_SLICE, *keys).agg(
-        *[_COMBINE[op][1](col).alias(f"_total_{out}") for out, op, col in specs]
+        *[_total(op, col, order).alias(f"_total_{out}") for out, op, col in specs]
+    ).withColumn("_key", key_struct)
+    # Per slice: its first key, and its last key with that group's totals.
+    per_slice = totals.groupBy(_SLICE).agg(
+        F.min("_key").alias("_first_key"),
+        F.max_by(F.struct("_key", *[f"_total_{out}" for out, _, _ in specs]), F.col("_key")).alias("_last"),
     )
-    before = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        F.col(_SLICE).alias("_carry_slice"),
-        *[F.col(k).alias(f"_carry_key_{i}") for i, k in enumerate(keys)],
-        *[_COMBINE[op][1](f"_total_{out}").over(before).alias(f"_carry_{out}") for out, op, _ in specs],
+    earlier = per_slice.select(
+        F.col(_SLICE).alias("_earlier_slice"),
+        F.col("_last._key").alias("_earlier_key"),
+        *[F.col(f"_last._total_{out}").alias(f"_total_{out}") for out, _, _ in specs],
     )
-    if not keys:
-        # One row per slice: the size is bounded by the slice count.
-        carry = F.broadcast(carry)
-    cond = local[_SLICE] == carry["_carry_slice"]
-    for i, k in enumerate(keys):
-        cond = cond & local[k].eqNullSafe(carry[f"_carry_key_{i}"])
-    joined = local.join(carry, cond, "left")
-    return joined.select(
-        *[local[c] for c in df.columns],
-        *[_COMBINE[op][2](local[out], carry[f"_carry_{out}"]).alias(out) for out, op, _ in specs],
+    later = per_slice.select(_SLICE, "_first_key")
+    # At most one row per slice, joined over a table of one row per slice.
+    carry = (
+        later.join(
+            earlier,
+            F.col("_earlier_key").eqNullSafe(F.col("_first_key")) & (F.col("_earlier_slice") < F.col(_SLICE)),
+        )
+        .groupBy(_SLICE, "_first_key")
+        .agg(*[_carry(op, f"_total_{out}").alias(f"_carry_{out}") for out, op, _ in specs])
+        .withColumnRenamed(_SLICE, "_carry_slice")
     )
+    joined = local.join(F.broadcast(carry), local[_SLICE] == carry["_carry_slice"], "left")
+    applies = F.coalesce(key_struct.eqNullSafe(F.col("_first_key")), F.lit(False)) if keys else F.col(
+        "_carry_slice"
+    ).isNotNull()
+    results = []
+    for out, op, _ in specs:
+        c = F.col(f"_carry_{out}")
+        mine = local[out]
+        if op == "first":
+            merged = F.coalesce(c, mine)
+        elif op == "max":
+            merged = F.greatest(mine, c)
+        else:
+            merged = F.least(mine, c)
+        results.append(F.when(applies, merged).otherwise(mine).alias(out))
+    return joined.select(*[local[c] for c in df.columns], *results)

@@ -246,28 +246,23 @@ SELECT reading_id, sensor_id, ts_ms, temperature FROM sensor_readings WHERE sens
 def rolling_min_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Each sensor's lowest temperature so far in arrival order, one row per reading.
 
-    The first reading's id and event time per sensor come from a grouped
-    ``min_by``; the running minimum comes from the sliced ordered scan, so a
-    hot sensor is spread over many tasks.
+    One sliced ordered scan per sensor gives the running minimum and the
+    sensor's first reading (id and event time), so a hot sensor is spread over
+    many tasks and no per-sensor table is joined back to the rows.
     """
     df = readings(spark, root, ["reading_id", "sensor_id", "temperature", "ingest_ts", "ts_ms"])
     running = running_aggregates(
-        df.select("reading_id", "sensor_id", "temperature", "ingest_ts"),
+        df,
         order_by=["ingest_ts", "reading_id"],
-        aggregates={"min_temperature": ("min", "temperature")},
+        aggregates={
+            "min_temperature": ("min", "temperature"),
+            "first_reading_id": ("first", "reading_id"),
+            "first_ts_ms": ("first", "ts_ms"),
+        },
         partition_by=["sensor_id"],
         inclusive=True,
     )
-    first = df.groupBy("sensor_id").agg(
-        F.min_by(F.struct("reading_id", "ts_ms"), F.struct("ingest_ts", "reading_id")).alias("_first")
-    )
-    return running.join(first, "sensor_id").select(
-        "reading_id",
-        "sensor_id",
-        F.col("_first.reading_id").alias("first_reading_id"),
-        F.col("_first.ts_ms").alias("first_ts_ms"),
-        "min_temperature",
-    )
+    return running.select("reading_id", "sensor_id", "first_reading_id", "first_ts_ms", "min_temperature")
 
 
 ROLLING_MIN_TEMPERATURE_SQL = """
