@@ -26,11 +26,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidemark.session import checkpoint_root, ship_package
 
 _SLICE = "_slice"
+_POS = "_pos"
 OPS = ("max", "min", "first")
 
 
@@ -71,6 +72,7 @@ def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], i
         slice_id = TaskContext.get().partitionId()
         last_key: tuple | None = None
         have_last = False
+        offset = 0
         carry: dict[str, object] = {out: None for out, _, _ in specs}
         for batch in batches:
             n = batch.num_rows
@@ -118,19 +120,21 @@ def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], i
             last_key = tuple(a[-1] for a in key_arrays)
             have_last = True
             slice_col = pa.array(np.full(n, slice_id, dtype=np.int32))
+            pos_col = pa.array(np.arange(offset, offset + n, dtype=np.int64))
+            offset += n
             yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [slice_col] + outputs,
-                names=list(batch.schema.names) + [_SLICE] + [out for out, _, _ in specs],
+                list(batch.columns) + [slice_col, pos_col] + outputs,
+                names=list(batch.schema.names) + [_SLICE, _POS] + [out for out, _, _ in specs],
             )
 
     return scan
 
 
-def _total(op: str, col: str, order: list[str]):
-    """Aggregate of one slice's group, as a Spark aggregate expression."""
+def _total(op: str, col: str):
+    """Aggregate of one slice's group, with fixed-width buffers so it hash-aggregates."""
     if op == "first":
         present = F.col(col).isNotNull()
-        return F.min_by(F.when(present, F.col(col)), F.when(present, F.struct(*order)))
+        return F.min_by(F.when(present, F.col(col)), F.when(present, F.col(_POS)))
     return F.max(col) if op == "max" else F.min(col)
 
 
@@ -175,19 +179,27 @@ def running_aggregates(
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     specs = [(out, op, col) for out, (op, col) in aggregates.items()]
     out_fields = [StructField(out, df.schema[col].dataType, True) for out, _, col in specs]
-    schema = StructType(list(df.schema.fields) + [StructField(_SLICE, IntegerType(), False)] + out_fields)
+    schema = StructType(
+        list(df.schema.fields)
+        + [StructField(_SLICE, IntegerType(), False), StructField(_POS, LongType(), False)]
+        + out_fields
+    )
 
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     local = ranged.mapInArrow(_slice_scanner(keys, specs, inclusive), schema).checkpoint(eager=True)
 
     key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
+    # Totals per slice and key, then per slice its first key and its last key's totals.
     totals = local.groupBy(_SLICE, *keys).agg(
-        *[_total(op, col, order).alias(f"_total_{out}") for out, op, col in specs]
-    ).withColumn("_key", key_struct)
-    # Per slice: its first key, and its last key with that group's totals.
+        F.min(_POS).alias("_first_pos"),
+        F.max(_POS).alias("_last_pos"),
+        *[_total(op, col).alias(f"_total_{out}") for out, op, col in specs],
+    )
     per_slice = totals.groupBy(_SLICE).agg(
-        F.min("_key").alias("_first_key"),
-        F.max_by(F.struct("_key", *[f"_total_{out}" for out, _, _ in specs]), F.col("_key")).alias("_last"),
+        F.min_by(key_struct, F.col("_first_pos")).alias("_first_key"),
+        F.max_by(
+            F.struct(key_struct.alias("_key"), *[F.col(f"_total_{out}") for out, _, _ in specs]), F.col("_last_pos")
+        ).alias("_last"),
     )
     earlier = per_slice.select(
         F.col(_SLICE).alias("_earlier_slice"),
