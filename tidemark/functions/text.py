@@ -50,15 +50,8 @@ def key_seconds_fields(line: Column) -> tuple[Column, Column]:
     return key, ts_ms
 
 
-def plain_double_text(value: Column) -> Column:
-    """Render a double as the shortest decimal that reads back to the same value.
-
-    The JVM already picks the shortest digits but switches to scientific form
-    outside [1e-3, 1e7); this rewrites such text in plain positional form with
-    at least one digit after the point (``10000000.0``, ``0.0001``).  Null stays
-    null; NaN and infinities keep their names.
-    """
-    text = value.cast("string")
+def _expand_scientific(text: Column) -> Column:
+    """Positional form of JVM scientific double text such as ``1.0E7`` or ``-1.5E-4``."""
     negative = text.startswith("-")
     body = F.when(negative, F.substring(text, 2, 1 << 30)).otherwise(text)
     mantissa = F.substring_index(body, "E", 1)
@@ -73,8 +66,22 @@ def plain_double_text(value: Column) -> Column:
         .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
         .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substring(digits, point + 1, 1 << 30)))
     )
-    plain = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), plain)
-    return F.when(text.contains("E"), plain).otherwise(text)
+    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), plain)
+
+
+def plain_double_text(value: Column) -> Column:
+    """Render a double as the shortest decimal that reads back to the same value.
+
+    The JVM already picks the shortest digits but switches to scientific form
+    outside [1e-3, 1e7); this rewrites such text in plain positional form with
+    at least one digit after the point (``10000000.0``, ``0.0001``).  Null stays
+    null; NaN and infinities keep their names.  The rewrite sits inside a
+    lambda so it runs only for scientific text rather than being hoisted and
+    evaluated for every row.
+    """
+    text = value.cast("string")
+    rewritten = F.get(F.transform(F.array(text), _expand_scientific), 0)
+    return F.when(text.contains("E"), rewritten).otherwise(text)
 
 
 def sensor_reading_text(sensor_id: Column, ts_ms: Column, temperature: Column) -> Column:

@@ -119,3 +119,4 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(root)
     return df.select(*columns) if columns else df
+
