@@ -9,6 +9,7 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -238,13 +239,15 @@ def _simulate_buffered_counts(clocks, period_us):
     return fires
 
 
-def test_buffered_count_timer_matches_simulation(spark):
-    got = exports.buffered_count_timer(spark, _sf001()).select(
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_buffered_count_timer_matches_simulation(spark, folder):
+    root = os.path.join(data_dir(), folder)
+    got = exports.buffered_count_timer(spark, root).select(
         F.unix_micros("fire_ts").alias("f"), "reading_count"
     ).collect()
     clocks = [
         r[0]
-        for r in read_table(spark, _sf001(), "sensor_readings")
+        for r in read_table(spark, root, "sensor_readings")
         .where(F.col("sensor_id") == "th-000-000001")
         .select(F.unix_micros("ingest_ts"))
         .collect()

@@ -128,8 +128,9 @@ def _simulate_followup(events):
     return fired
 
 
-def test_followup_timers_match_simulation_on_table(spark):
-    root = os.path.join(data_dir(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_followup_timers_match_simulation_on_table(spark, folder):
+    root = os.path.join(data_dir(), folder)
     valid = lines.valid_lines(spark, root).orderBy("recv_ts", "line_id").select("key", "ts_ms").collect()
     expected = _simulate_followup([(r.key, r.ts_ms) for r in valid])
     got = Counter((r.key, r.fire_ms) for r in lines.event_time_followup_timers(spark, root).collect())
@@ -172,3 +173,14 @@ def test_lateness_matches_simulation(spark, seconds):
         for r in lateness_updates(df, "key", "ts_ms", "m", 5000, 5000, 5000).collect()
     )
     assert got == _simulate_lateness([("a", s * 1000) for s in seconds])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lateness_updates_match_simulation_on_table(spark, folder):
+    root = os.path.join(data_dir(), folder)
+    valid = lines.valid_lines(spark, root).orderBy("recv_ts", "line_id").select("key", "ts_ms").collect()
+    expected = _simulate_lateness([(r.key, r.ts_ms) for r in valid])
+    got = Counter(
+        (r.key, r.window_start_ms, r.row_count, r.is_update) for r in lines.window_lateness_updates(spark, root).collect()
+    )
+    assert got == expected
