@@ -6,8 +6,6 @@ import os
 import tempfile
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tidemark.operators.lateness import followup_timer_firings, with_watermark_position
 from tidemark.operators.scan import running_aggregates
 from tidemark.streaming.stateful import buffered_count_stream, followup_timer_stream, running_min_stream, use_rocksdb_state

@@ -27,6 +27,8 @@ from tidemark.streaming.runner import run_batches, run_to_files
 HOT_SENSOR = "th-000-000001"
 ALERT_TEXT = "temperature below 32"
 ARRIVAL_ORDER = ["ingest_ts", "reading_id"]
+# How often a live copy job commits its progress.
+SNAPSHOT_INTERVAL = "10 seconds"
 
 log = logging.getLogger(__name__)
 
@@ -78,16 +80,18 @@ def sensor_id_feed(
 
 
 def checkpointed_reading_copy(
-    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, interval: str | None = None
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Copy the reading stream into a Parquet table, committing progress each interval.
+    """Copy the reading stream into a Parquet table, committing progress every 10 seconds.
 
-    Use ``interval="10 seconds"`` for a live job; without one the stream
-    processes what is present and stops.  The file sink and the checkpoint
-    together make the copy exactly-once across stops and restarts.
+    A live job (``live=True``) keeps running and snapshots its progress to the
+    checkpoint folder every ``SNAPSHOT_INTERVAL``; otherwise the stream copies
+    what is present and stops.  The file sink and the checkpoint together make
+    the copy exactly-once across stops and restarts.  Returns the table.
     """
     out = out or scratch_path(spark, "checkpointed_reading_copy")
     checkpoint = checkpoint or f"{out}/_checkpoint"
+    interval = SNAPSHOT_INTERVAL if live else None
     run_to_files(stream_table(spark, root, "sensor_readings"), f"{out}/table", checkpoint, interval=interval)
     return spark.read.parquet(f"{out}/table")
 

@@ -15,7 +15,7 @@ from tidemark.functions.text import key_seconds_fields
 from tidemark.session import scratch_path
 from tidemark.sinks.files import write_batch
 from tidemark.sources import stream_table
-from tidemark.streaming.runner import run_batches, run_to_files
+from tidemark.streaming.runner import run_to_files
 
 
 def live_processing_time_window_min(
@@ -101,5 +101,3 @@ def native_stream_window_count(
     run_to_files(counts, f"{out}/counts", checkpoint or f"{out}/_checkpoint", interval=interval)
     return spark.read.parquet(f"{out}/counts")
 
-
-__all__ = ["live_processing_time_window_min", "native_stream_window_count", "run_batches"]
