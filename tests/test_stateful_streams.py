@@ -6,6 +6,8 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tidemark.operators.lateness import followup_timer_firings, with_watermark_position
 from tidemark.operators.scan import running_aggregates
 from tidemark.streaming.stateful import buffered_count_stream, followup_timer_stream, running_min_stream, use_rocksdb_state
@@ -94,3 +96,30 @@ def test_buffered_count_stream_reports_cumulative_counts(spark):
         q.stop()
     got = spark.read.parquet(os.path.join(out, "data")).collect()
     assert got and all(r.reading_count == 6 for r in got)
+
+
+LOGINS = "user_id string, login_id long, ip_addr string, event_type string, ts_ms long"
+
+
+def test_three_in_a_row_stream_matches_batch(spark):
+    from tidemark.operators.patterns import three_in_a_row
+    from tidemark.streaming.stateful import three_in_a_row_stream
+
+    use_rocksdb_state(spark)
+    rows = [
+        ("u1", 1, "0.0.0.0", "fail", 2000), ("u1", 2, "0.0.0.1", "fail", 3000), ("u2", 7, None, "fail", 3100),
+        ("u1", 3, "0.0.0.2", "fail", 4000), ("u1", 4, "0.0.0.3", "fail", 4500), ("u2", 8, None, "success", 3200),
+        ("u2", 9, None, "fail", 3300), ("u2", 10, None, "fail", 3400), ("u1", 5, "x", "fail", 20000),
+        ("u2", 11, None, "fail", 40000), ("u1", 6, "y", "fail", 60000),
+    ]
+    # Arrival in batches, slightly out of time order inside a batch; the last row moves the watermark on.
+    batches = [[rows[1], rows[0], rows[2]], [rows[3], rows[5], rows[4]], [rows[6], rows[7], rows[8]], [rows[9]], [rows[10]]]
+    folder = _feed(spark, batches, LOGINS)
+    stream = spark.readStream.schema(LOGINS).option("maxFilesPerTrigger", 1).parquet(folder)
+    fail = F.col("event_type") == "fail"
+    got = _run(three_in_a_row_stream(stream, "user_id", "ts_ms", "login_id", fail, 5000, ["ip_addr"]), "pattern")
+    batch = three_in_a_row(spark.createDataFrame(rows, LOGINS), "user_id", "ts_ms", "login_id",
+                           F.coalesce(fail, F.lit(False)), 5000, ["login_id"])
+    want = {(r.user_id, r.first_login_id, r.second_login_id, r.third_login_id) for r in batch.collect()}
+    assert {(r.user_id, r.first_login_id, r.second_login_id, r.third_login_id) for r in got.collect()} == want
+    assert want == {("u1", 1, 2, 3), ("u1", 2, 3, 4)}

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from tidemark.session import ship_package
 
@@ -190,3 +190,113 @@ def buffered_count_stream(stream: DataFrame, key: str, period_ms: int) -> DataFr
     return stream.select(key).groupBy(key).transformWithStateInPandas(
         _buffered_count_processor(key, period_ms), schema, "Append", "ProcessingTime"
     )
+
+
+def _three_in_a_row_processor(key_col: str, ts_col: str, tie_col: str, carry: Sequence[str], within_ms: int):
+    # Defined per call so the class travels with the job by value.
+    fields = [StructField(ts_col, LongType(), True), StructField(tie_col, LongType(), True),
+              StructField("condition_met", LongType(), True)] + [StructField(c, StringType(), True) for c in carry]
+
+    class ThreeInARowProcessor(StatefulProcessor):
+        """Buffers a key's events until the watermark passes them, then matches in time order.
+
+        The last two finalised events stay buffered so a match can span
+        firings; events behind the watermark when they arrive are dropped.
+        """
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.pending = handle.getListState("pending", StructType(fields))
+            self.tail = handle.getListState("tail", StructType(fields))
+
+        def _rows(self, state) -> list[tuple]:
+            return [tuple(r) for r in state.get()] if state.exists() else []
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            watermark = timerValues.getCurrentWatermarkInMs()
+            fresh = []
+            for pdf in rows:
+                keep = pdf[pdf[ts_col] >= watermark] if watermark > 0 else pdf
+                fresh.extend(
+                    tuple(r) for r in keep[[ts_col, tie_col, "condition_met", *carry]].itertuples(index=False, name=None)
+                )
+            if fresh:
+                self.pending.appendList(fresh)
+                first = min(r[0] for r in self._rows(self.pending))
+                for t in list(self.handle.listTimers()):
+                    self.handle.deleteTimer(t)
+                self.handle.registerTimer(int(first) + 1)
+            return iter([])
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            watermark = timerValues.getCurrentWatermarkInMs()
+            pending = sorted(self._rows(self.pending), key=lambda r: (r[0], r[1]))
+            ready = [r for r in pending if r[0] < watermark]
+            later = [r for r in pending if r[0] >= watermark]
+            tail = sorted(self._rows(self.tail), key=lambda r: (r[0], r[1]))
+            seq = tail + ready
+            out = []
+            for i in range(len(tail), len(seq)):
+                if i < 2:
+                    continue
+                a, b, c = seq[i - 2], seq[i - 1], seq[i]
+                if a[2] and b[2] and c[2] and c[0] - a[0] < within_ms:
+                    out.append((key[0], a[0], a[1], b[1], c[1], *[(a[3 + j], b[3 + j], c[3 + j]) for j in range(len(carry))]))
+            self.tail.clear()
+            if seq:
+                self.tail.put(seq[-2:])
+            self.pending.clear()
+            if later:
+                self.pending.put(later)
+                self.handle.registerTimer(int(min(r[0] for r in later)) + 1)
+            if out:
+                frame = pd.DataFrame(
+                    {
+                        key_name: [o[k] for o in out]
+                        for k, key_name in enumerate([key_col, f"first_{ts_col}", f"first_{tie_col}", f"second_{tie_col}", f"third_{tie_col}"])
+                    }
+                )
+                for j, c in enumerate(carry):
+                    frame[f"{c}s"] = [list(o[5 + j]) for o in out]
+                yield frame
+
+        def close(self) -> None:
+            pass
+
+    return ThreeInARowProcessor()
+
+
+def three_in_a_row_stream(
+    stream: DataFrame,
+    key: str,
+    ts_col: str,
+    tie_col: str,
+    condition,
+    within_ms: int,
+    carry: Sequence[str] = (),
+    delay: str = "0 seconds",
+) -> DataFrame:
+    """Streaming form of three consecutive matching events per key within ``within_ms``.
+
+    Events are ordered by ``(ts_col, tie_col)`` once the engine's watermark
+    (largest event time minus ``delay``) has passed them; events arriving
+    behind the watermark are dropped.  Returns ``key``, the first event's
+    time, the three ``tie_col`` ids, and for each ``carry`` column a list of
+    the three values (as text).  Matches still waiting for the watermark when
+    the input ends are not reported, as the engine has no end-of-input flush.
+    """
+    ship_package(stream.sparkSession)
+    stamped = (
+        stream.withColumn("condition_met", F.coalesce(condition, F.lit(False)).cast("long"))
+        .withColumn("_event_time", F.timestamp_millis(F.col(ts_col)))
+        .withWatermark("_event_time", delay)
+        .select(key, ts_col, tie_col, "condition_met", *[F.col(c).cast("string").alias(c) for c in carry])
+    )
+    schema = StructType(
+        [StructField(key, stream.schema[key].dataType, True), StructField(f"first_{ts_col}", LongType(), True)]
+        + [StructField(f"{p}_{tie_col}", LongType(), True) for p in ("first", "second", "third")]
+        + [StructField(f"{c}s", ArrayType(StringType()), True) for c in carry]
+    )
+    return stamped.groupBy(key).transformWithStateInPandas(
+        _three_in_a_row_processor(key, ts_col, tie_col, list(carry), within_ms), schema, "Append", "EventTime"
+    )
