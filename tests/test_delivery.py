@@ -255,8 +255,9 @@ def test_buffered_count_timer_matches_simulation(spark, folder):
     assert sorted((r.f, r.reading_count) for r in got) == _simulate_buffered_counts(clocks, 10_000_000)
 
 
-def test_approx_distinct_ips_within_bound(spark):
-    root = _sf001()
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_distinct_ips_within_bound(spark, folder):
+    root = os.path.join(data_dir(), folder)
     approx = {(r.user_id, r.window_start_ms): r.approx_distinct_ips for r in logins.distinct_ips_per_user_hour_approx(spark, root).collect()}
     df = read_table(spark, root, "login_events").withColumn("w", F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000)))
     exact = {(r.user_id, r.w): r.n for r in df.groupBy("user_id", "w").agg(F.count_distinct("ip_addr").alias("n")).collect()}
@@ -265,8 +266,9 @@ def test_approx_distinct_ips_within_bound(spark):
         assert abs(approx[k] - n) <= 0.1 * n + 1
 
 
-def test_approx_quantiles_within_rank_bound(spark):
-    root = _sf001()
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_quantiles_within_rank_bound(spark, folder):
+    root = os.path.join(data_dir(), folder)
     got = readings.temperature_quantiles_per_sensor_hour_approx(spark, root).collect()
     df = read_table(spark, root, "sensor_readings").where(F.col("temperature").isNotNull())
     df = df.withColumn("w", F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000)))

@@ -105,10 +105,12 @@ def distinct_ips_per_user_hour_approx(spark: SparkSession, root: str) -> DataFra
     """Approximate distinct client addresses per user and one-hour window (HyperLogLog++).
 
     The sketch is built per task and merged, so a hot user costs one small
-    sketch per task rather than a shuffle of its rows.
+    sketch per task rather than a shuffle of its rows.  A relative standard
+    error of 2.5 % keeps each group's sketch near 1.5 KB while staying far
+    inside a 10 % error bound; small groups are counted almost exactly.
     """
     df = logins(spark, root, ("user_id", "ip_addr", "ts_ms"))
     start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000))
     return df.groupBy("user_id", start.alias("window_start_ms")).agg(
-        F.approx_count_distinct("ip_addr", 0.01).alias("approx_distinct_ips")
+        F.approx_count_distinct("ip_addr", 0.025).alias("approx_distinct_ips")
     )
