@@ -18,7 +18,7 @@ from tidemark.functions.text import plain_double_text, sensor_reading_text
 from tidemark.operators.lifecycle import map_with_lifecycle
 from tidemark.operators.timers import buffered_count_firings
 from tidemark.session import scratch_path
-from tidemark.sinks.files import write_batch, write_side_output
+from tidemark.sinks.files import read_output, write_batch, write_side_output
 from tidemark.sinks.stores import hash_fields, send_messages, topic_messages, write_documents, write_hash_fields
 from tidemark.sinks.tables import SnapshotTable
 from tidemark.sources import read_table, stream_table
@@ -65,7 +65,7 @@ def reading_text_export(
     checkpoint = checkpoint or f"{out}/_checkpoint"
     stream = stream_table(spark, root, "sensor_readings").select("reading_id", reading_text().alias("line"))
     _text_and_rows(stream, "line", ["reading_id", "line"], out, checkpoint, interval)
-    return spark.read.parquet(f"{out}/rows").select("reading_id", "line")
+    return read_output(spark, f"{out}/rows", stream.schema).select("reading_id", "line")
 
 
 def sensor_id_feed(
@@ -76,7 +76,7 @@ def sensor_id_feed(
     checkpoint = checkpoint or f"{out}/_checkpoint"
     stream = stream_table(spark, root, "sensor_readings", ["reading_id", "sensor_id"])
     _text_and_rows(stream, "sensor_id", ["reading_id", "sensor_id"], out, checkpoint, interval)
-    return spark.read.parquet(f"{out}/rows").select("reading_id", "sensor_id")
+    return read_output(spark, f"{out}/rows", stream.schema).select("reading_id", "sensor_id")
 
 
 def checkpointed_reading_copy(
@@ -92,8 +92,9 @@ def checkpointed_reading_copy(
     out = out or scratch_path(spark, "checkpointed_reading_copy")
     checkpoint = checkpoint or f"{out}/_checkpoint"
     interval = SNAPSHOT_INTERVAL if live else None
-    run_to_files(stream_table(spark, root, "sensor_readings"), f"{out}/table", checkpoint, interval=interval)
-    return spark.read.parquet(f"{out}/table")
+    stream = stream_table(spark, root, "sensor_readings")
+    run_to_files(stream, f"{out}/table", checkpoint, interval=interval)
+    return read_output(spark, f"{out}/table", stream.schema)
 
 
 def freezing_alerts(

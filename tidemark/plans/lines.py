@@ -23,7 +23,7 @@ from tidemark.operators.lateness import (
     with_watermark_position,
 )
 from tidemark.session import scratch_path
-from tidemark.sinks.files import write_batch, write_side_output
+from tidemark.sinks.files import read_output, write_batch, write_side_output
 from tidemark.sources import read_table, stream_table
 from tidemark.streaming.runner import run_batches
 
@@ -71,8 +71,9 @@ def ingest_lines(
         finally:
             batch.unpersist()
 
-    run_batches(stream_table(spark, root, "text_lines"), process, checkpoint or f"{out}/_checkpoint", interval)
-    return spark.read.parquet(f"{out}/valid").select("line_id", "key", "ts_ms", "recv_ts")
+    stream = stream_table(spark, root, "text_lines")
+    run_batches(stream, process, checkpoint or f"{out}/_checkpoint", interval)
+    return read_output(spark, f"{out}/valid", parse_lines(stream)[0].schema)
 
 
 def parse_key_seconds_lines(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import key_seconds_fields
 from tidemark.session import scratch_path
-from tidemark.sinks.files import write_batch
+from tidemark.sinks.files import read_output, write_batch
 from tidemark.sources import stream_table
 from tidemark.streaming.runner import run_to_files
 
@@ -61,7 +61,7 @@ def live_processing_time_window_min(
         started.awaitTermination()
     # Updates of one window only ever lower its minimum; the last state is the minimum of all.
     return (
-        spark.read.parquet(f"{out}/updates")
+        read_output(spark, f"{out}/updates", mins.schema)
         .groupBy("sensor_id", "window_start", "window_end")
         .agg(F.min("min_temperature").alias("min_temperature"))
     )
@@ -99,5 +99,5 @@ def native_stream_window_count(
         )
     )
     run_to_files(counts, f"{out}/counts", checkpoint or f"{out}/_checkpoint", interval=interval)
-    return spark.read.parquet(f"{out}/counts")
+    return read_output(spark, f"{out}/counts", counts.schema)
 

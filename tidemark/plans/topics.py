@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import reading_payload_fields
 from tidemark.session import scratch_path
-from tidemark.sinks.files import write_batch
+from tidemark.sinks.files import read_output, write_batch
 from tidemark.sinks.tables import SnapshotTable
 from tidemark.sources import read_table
 from tidemark.sources.topics import topic_stream
@@ -45,7 +45,7 @@ def consume_topic_values(
 
     run_batches(stream, process, checkpoint or f"{out}/_checkpoint", interval)
     return (
-        spark.read.parquet(f"{out}/values")
+        read_output(spark, f"{out}/values", stream.schema)
         .select("kafka_partition", "kafka_offset", "value")
         .dropDuplicates(["kafka_partition", "kafka_offset"])
     )
@@ -89,7 +89,7 @@ def parse_topic_readings(
 
     run_batches(stream, process, checkpoint or f"{out}/_checkpoint", interval)
     return (
-        spark.read.parquet(f"{out}/readings")
+        read_output(spark, f"{out}/readings", parse_records(stream)[0].schema)
         .select(*COORDINATES, "sensor_id", "ts_ms", "temperature")
         .dropDuplicates(COORDINATES)
     )

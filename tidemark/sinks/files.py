@@ -26,3 +26,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -
     attempt, so the folder holds every batch exactly once.
     """
     df.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_output(spark, path: str, schema) -> DataFrame:
+    """Read a Parquet output folder with a known schema; one nothing was written to yet reads as empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
