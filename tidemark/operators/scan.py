@@ -166,6 +166,8 @@ def running_aggregates(
     The scanned slices are checkpointed to the shared checkpoint folder so the
     per-slice totals and the rows they are applied to come from one fixed
     partitioning, and so a lost executor re-reads rather than re-plans them.
+    The small carry table is checkpointed too, so every consumer of the result
+    only reads the slices and joins the broadcast carry.
     """
     for _, (op, _) in aggregates.items():
         if op not in OPS:
@@ -216,6 +218,7 @@ def running_aggregates(
         .groupBy(_SLICE, "_first_key")
         .agg(*[_carry(op, f"_total_{out}").alias(f"_carry_{out}") for out, op, _ in specs])
         .withColumnRenamed(_SLICE, "_carry_slice")
+        .checkpoint(eager=True)
     )
     joined = local.join(F.broadcast(carry), local[_SLICE] == carry["_carry_slice"], "left")
     applies = F.coalesce(key_struct.eqNullSafe(F.col("_first_key")), F.lit(False)) if keys else F.col(
