@@ -18,7 +18,7 @@ from tidemark.functions.text import plain_double_text, sensor_reading_text
 from tidemark.operators.lifecycle import map_with_lifecycle
 from tidemark.operators.timers import buffered_count_firings
 from tidemark.session import scratch_path
-from tidemark.sinks.files import read_output, write_batch, write_side_output
+from tidemark.sinks.files import fan_out, read_output, write_batch, write_side_output
 from tidemark.sinks.stores import hash_fields, send_messages, topic_messages, write_documents, write_hash_fields
 from tidemark.sinks.tables import SnapshotTable
 from tidemark.sources import read_table, stream_table
@@ -42,12 +42,13 @@ def _text_and_rows(stream: DataFrame, line: str, keep: list[str], out: str, chec
     """Per micro-batch, write ``line`` as text and ``keep`` columns as rows, once per batch id."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch.select(F.col(line).alias("value")), f"{out}/text", batch_id, fmt="text")
-            write_batch(batch.select(*keep), f"{out}/rows", batch_id)
-        finally:
-            batch.unpersist()
+        fan_out(
+            batch,
+            [
+                lambda b: write_batch(b.select(F.col(line).alias("value")), f"{out}/text", batch_id, fmt="text"),
+                lambda b: write_batch(b.select(*keep), f"{out}/rows", batch_id),
+            ],
+        )
 
     return run_batches(stream, process, checkpoint, interval)
 
@@ -104,11 +105,10 @@ def freezing_alerts(
     main_path = main_path or scratch_path(spark, "freezing_alerts/main")
     alerts_path = alerts_path or scratch_path(spark, "freezing_alerts/alerts")
     df = read_table(spark, root, "sensor_readings")
-    write_side_output(df, main_path)
     alerts = df.where(F.col("temperature") < 32).select(
         "reading_id", "sensor_id", "temperature", F.lit(ALERT_TEXT).alias("alert")
     )
-    write_side_output(alerts, alerts_path)
+    fan_out(df, [lambda d: write_side_output(d, main_path), lambda d: write_side_output(alerts, alerts_path)])
     return spark.read.parquet(alerts_path)
 
 

@@ -23,7 +23,7 @@ from tidemark.operators.lateness import (
     with_watermark_position,
 )
 from tidemark.session import scratch_path
-from tidemark.sinks.files import read_output, write_batch, write_side_output
+from tidemark.sinks.files import fan_out, read_output, write_batch, write_side_output
 from tidemark.sources import read_table, stream_table
 from tidemark.streaming.runner import run_batches
 
@@ -63,13 +63,14 @@ def ingest_lines(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            valid, rejects = parse_lines(batch)
-            write_batch(valid, f"{out}/valid", batch_id)
-            write_batch(rejects, f"{out}/rejects", batch_id)
-        finally:
-            batch.unpersist()
+        valid, rejects = parse_lines(batch)
+        fan_out(
+            batch,
+            [
+                lambda _: write_batch(valid, f"{out}/valid", batch_id),
+                lambda _: write_batch(rejects, f"{out}/rejects", batch_id),
+            ],
+        )
 
     stream = stream_table(spark, root, "text_lines")
     run_batches(stream, process, checkpoint or f"{out}/_checkpoint", interval)

@@ -40,3 +40,19 @@ def read_output(spark, path: str, schema) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def fan_out(df: DataFrame, writers) -> None:
+    """Send one DataFrame to several sinks, computing it once.
+
+    The rows are persisted (memory, spilling to disk) while each writer runs
+    and released afterwards.  Writers are independent: a failure after the
+    first writer leaves the earlier outputs written, so each writer should be
+    idempotent (overwrite its own folder, upsert by key) for a safe retry.
+    """
+    df.persist()
+    try:
+        for write in writers:
+            write(df)
+    finally:
+        df.unpersist()
