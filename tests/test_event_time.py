@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from tidemark.operators.closing import with_closed_flags
 from tidemark.operators.lateness import (
     behind_watermark,
     closed_window_counts,
@@ -27,15 +28,22 @@ from tidemark.operators.lateness import (
 from tidemark.plans import lines
 
 
-def _arrivals(spark, seconds, key="a"):
+def _rows(spark, seconds, key="a"):
     rows = [(i, key, s * 1000) for i, s in enumerate(seconds)]
-    df = spark.createDataFrame(rows, "seq long, key string, ts_ms long")
-    return with_watermark_position(df, ["seq"])
+    return spark.createDataFrame(rows, "seq long, key string, ts_ms long")
+
+
+def _arrivals(spark, seconds, key="a"):
+    return with_watermark_position(_rows(spark, seconds, key), ["seq"])
+
+
+def _flagged(spark, seconds, size_ms, delays):
+    return with_closed_flags(_rows(spark, seconds), ["seq"], "ts_ms", size_ms, delays)
 
 
 def test_bounded_disorder_drops_rows_of_closed_windows(spark):
-    df = _arrivals(spark, [1, 4, 7, 2, 10, 3, 15])
-    counts, late = closed_window_counts(df, "key", "ts_ms", "m", 5000, 5000)
+    df = _flagged(spark, [1, 4, 7, 2, 10, 3, 15], 5000, [5000])
+    counts, late = closed_window_counts(df, "key", "closed_after_5000")
     got = {(r.window_start_ms, r.row_count) for r in counts.collect()}
     assert got == {(0, 3), (5000, 1), (10000, 1), (15000, 1)}
     assert [r.ts_ms for r in late.collect()] == [3000]
@@ -48,23 +56,23 @@ def test_watermark_trace_values(spark):
 
 
 def test_allowed_lateness_updates(spark):
-    df = _arrivals(spark, [1, 2, 10, 3, 4, 15, 1])
-    out = lateness_updates(df, "key", "ts_ms", "m", 5000, 5000, 5000)
+    df = _flagged(spark, [1, 2, 10, 3, 4, 15, 1], 5000, [5000, 10000])
+    out = lateness_updates(df, "key", "closed_after_5000", "closed_after_10000")
     got = sorted((r.window_start_ms, r.row_count, r.is_update) for r in out.collect())
     assert got == [(0, 2, False), (0, 3, True), (0, 4, True), (10000, 1, False), (15000, 1, False)]
 
 
 def test_lateness_first_emission_from_a_late_row(spark):
     # Window [0, 5) gets its first row only after the watermark passed its end.
-    df = _arrivals(spark, [11, 1, 2])
-    out = lateness_updates(df, "key", "ts_ms", "m", 5000, 5000, 5000)
+    df = _flagged(spark, [11, 1, 2], 5000, [5000, 10000])
+    out = lateness_updates(df, "key", "closed_after_5000", "closed_after_10000")
     got = sorted((r.window_start_ms, r.row_count, r.is_update) for r in out.collect())
     assert got == [(0, 1, False), (0, 2, True), (10000, 1, False)]
 
 
 def test_late_window_side_output_rule(spark):
-    df = _arrivals(spark, [1, 8, 3, 8, 10, 9])
-    counts, late = closed_window_counts(df, "key", "ts_ms", "m", 10_000, 0)
+    df = _flagged(spark, [1, 8, 3, 8, 10, 9], 10_000, [0])
+    counts, late = closed_window_counts(df, "key", "closed_after_0")
     assert {(r.window_start_ms, r.row_count) for r in counts.collect()} == {(0, 4), (10000, 1)}
     assert [r.ts_ms for r in late.collect()] == [9000]
 
@@ -76,8 +84,8 @@ def test_late_row_rule(spark):
 
 
 def test_early_firing_ticks(spark):
-    df = _arrivals(spark, [1, 2, 3, 5])
-    out = early_firing_counts(df, "key", "ts_ms", "m", 5000, 1000)
+    df = _flagged(spark, [1, 2, 3, 5], 5000, [0])
+    out = early_firing_counts(df, "key", "ts_ms", "closed_after_0", 1000)
     got = sorted((r.window_start_ms, r.tick_ms, r.row_count, r.is_final) for r in out.collect())
     assert got == [
         (0, 2000, 1, False), (0, 3000, 2, False), (0, 4000, 3, False), (0, 5000, 3, True),
@@ -167,10 +175,10 @@ def _simulate_lateness(events, size=5000, delay=5000, lateness=5000):
 
 @pytest.mark.parametrize("seconds", [[1, 2, 10, 3, 4, 15, 1], [11, 1, 2, 16, 3, 12, 30, 14]])
 def test_lateness_matches_simulation(spark, seconds):
-    df = _arrivals(spark, seconds)
+    df = _flagged(spark, seconds, 5000, [5000, 10000])
     got = Counter(
         (r.key, r.window_start_ms, r.row_count, r.is_update)
-        for r in lateness_updates(df, "key", "ts_ms", "m", 5000, 5000, 5000).collect()
+        for r in lateness_updates(df, "key", "closed_after_5000", "closed_after_10000").collect()
     )
     assert got == _simulate_lateness([("a", s * 1000) for s in seconds])
 
@@ -184,3 +192,19 @@ def test_lateness_updates_match_simulation_on_table(spark, folder):
         (r.key, r.window_start_ms, r.row_count, r.is_update) for r in lines.window_lateness_updates(spark, root).collect()
     )
     assert got == expected
+
+
+def test_closed_flags_equal_watermark_rule(spark):
+    # Random arrival of made-up event times, compared with the rule on m from the ordered scan.
+    import random
+
+    rnd = random.Random(5)
+    seconds = [rnd.randint(-20, 400) for _ in range(600)]
+    flagged = _flagged(spark, seconds, 5000, [0, 5000, 10000]).select(
+        "seq", "window_end_ms", "closed_after_0", "closed_after_5000", "closed_after_10000"
+    )
+    with_m = _arrivals(spark, seconds).select("seq", "m")
+    for r in flagged.join(with_m, "seq").collect():
+        for d in (0, 5000, 10000):
+            expected = r.m is not None and r.m >= r.window_end_ms + d
+            assert r[f"closed_after_{d}"] == expected, (r, d)

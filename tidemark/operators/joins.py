@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 
 def _bucket(ts: Column, width: int) -> Column:
-    return F.floor(ts / F.lit(width)).cast("bigint")
+    # A bucket is named by its first millisecond, so the arithmetic stays exact.
+    return ts - F.pmod(ts, F.lit(width))
 
 
 def _buckets_between(lo: Column, hi: Column, width: int) -> Column:
-    return F.sequence(_bucket(lo, width), _bucket(hi, width))
+    return F.sequence(_bucket(lo, width), _bucket(hi, width), F.lit(width).cast("bigint"))
 
 
 def interval_join(

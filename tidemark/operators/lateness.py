@@ -1,10 +1,12 @@
 """Watermarks, late data and window firing rules over rows in arrival order.
 
 A row's watermark position is ``m``: the largest event time among rows that
-arrived before it, over all keys (null for the first row).  ``m`` comes from
-the sliced ordered scan in :mod:`tidemark.operators.scan`.  With ``m`` on every
-row, each rule of an event-time window operator becomes a per-row test plus a
-grouped aggregate:
+arrived before it, over all keys (null for the first row).  Rules that only
+ask whether a window had closed use the flags of
+:mod:`tidemark.operators.closing`; rules that need ``m`` itself (the trace of
+watermarks, rows behind the watermark, timers) get it from the sliced ordered
+scan in :mod:`tidemark.operators.scan`.  Either way each rule becomes a
+per-row test plus a grouped aggregate:
 
 * a window ``[s, e)`` with allowed disorder ``d`` has closed for a row when
   ``m >= e + d``; such a row is dropped or routed to a late output;
@@ -21,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.scan import running_aggregates
-from tidemark.operators.windows import window_start_ms
 
 
 def with_watermark_position(
@@ -37,65 +38,43 @@ def watermark_ms(m: Column | str, delay_ms: int) -> Column:
     return col - F.lit(delay_ms + 1)
 
 
-def window_closed(m: Column | str, window_end: Column | str, delay_ms: int) -> Column:
-    """True when the row's window ``[s, end)`` closed before it arrived."""
-    mc = F.col(m) if isinstance(m, str) else m
-    ec = F.col(window_end) if isinstance(window_end, str) else window_end
-    return F.coalesce(mc >= ec + F.lit(delay_ms), F.lit(False))
-
-
 def behind_watermark(ts: Column | str, m: Column | str, delay_ms: int = 0) -> Column:
     """True when the event time is smaller than the watermark ``m - delay - 1``."""
     tc = F.col(ts) if isinstance(ts, str) else ts
     return F.coalesce(tc < watermark_ms(m, delay_ms), F.lit(False))
 
 
-def with_window(df: DataFrame, ts_col: str, size_ms: int) -> DataFrame:
-    start = window_start_ms(ts_col, size_ms)
-    return df.withColumn("window_start_ms", start).withColumn(
-        "window_end_ms", F.col("window_start_ms") + F.lit(size_ms)
-    )
-
-
-def closed_window_counts(
-    df: DataFrame, key: str, ts_col: str, m: str, size_ms: int, delay_ms: int
-) -> tuple[DataFrame, DataFrame]:
-    """Rows per key and tumbling window, leaving out rows whose window had closed.
+def closed_window_counts(df: DataFrame, key: str, closed: str) -> tuple[DataFrame, DataFrame]:
+    """Rows per key and window, leaving out rows that arrived after their window closed.
 
+    ``df`` carries ``window_start_ms``, ``window_end_ms`` and the boolean
+    column ``closed`` (see :func:`tidemark.operators.closing.with_closed_flags`).
     Returns ``(counts, late_rows)``: counts per ``key, window_start_ms,
     window_end_ms`` over admitted rows (windows still open after the last row
-    included), and the rows that came after their window closed, unchanged.
+    included), and the rows that came after their window closed.
     """
-    windowed = with_window(df, ts_col, size_ms).withColumn(
-        "_late", window_closed(m, "window_end_ms", delay_ms)
-    )
     counts = (
-        windowed.where(~F.col("_late"))
+        df.where(~F.col(closed))
         .groupBy(key, "window_start_ms", "window_end_ms")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    late = windowed.where(F.col("_late")).select(*df.columns)
-    return counts, late
+    return counts, df.where(F.col(closed))
 
 
-def lateness_updates(
-    df: DataFrame, key: str, ts_col: str, m: str, size_ms: int, delay_ms: int, lateness_ms: int
-) -> DataFrame:
+def lateness_updates(df: DataFrame, key: str, fired: str, expired: str) -> DataFrame:
     """Window counts with allowed lateness: a first result, then one update per late row.
 
-    A row with ``m < e + delay`` is on time.  A row with
-    ``e + delay <= m < e + delay + lateness`` arrives after the window fired
-    (or fires it, if the window had no on-time row) and re-emits the full
-    count; later rows are dropped.  With ``n0`` on-time and ``L`` late-accepted
-    rows a window emits the counts ``max(n0, 1) .. n0 + L``, the first one with
-    ``is_update`` false.  Only per-window counts are shuffled.
+    ``fired`` marks rows that arrived after their window fired (closed at end
+    plus the allowed disorder) and ``expired`` rows that arrived after the
+    allowed lateness too.  A row that is not ``fired`` is on time.  A fired but
+    unexpired row re-emits the full count (or fires the window, if it had no
+    on-time row); expired rows are dropped.  With ``n0`` on-time and ``L``
+    late-accepted rows a window emits the counts ``max(n0, 1) .. n0 + L``, the
+    first one with ``is_update`` false.  Only per-window counts are shuffled.
     """
-    windowed = with_window(df, ts_col, size_ms)
-    end = F.col("window_end_ms")
-    mc = F.col(m)
-    on_time = mc.isNull() | (mc < end + F.lit(delay_ms))
-    accepted = on_time | (mc < end + F.lit(delay_ms + lateness_ms))
-    per_window = windowed.groupBy(key, "window_start_ms", "window_end_ms").agg(
+    on_time = ~F.col(fired)
+    accepted = ~F.col(expired)
+    per_window = df.groupBy(key, "window_start_ms", "window_end_ms").agg(
         F.count_if(on_time).alias("_n0"), F.count_if(accepted & ~on_time).alias("_late")
     )
     first = F.greatest(F.col("_n0"), F.lit(1))
@@ -109,21 +88,20 @@ def lateness_updates(
     )
 
 
-def early_firing_counts(
-    df: DataFrame, key: str, ts_col: str, m: str, size_ms: int, tick_ms: int
-) -> DataFrame:
+def early_firing_counts(df: DataFrame, key: str, ts_col: str, closed: str, tick_ms: int) -> DataFrame:
     """Running counts of each open window at every tick, then the final count.
 
-    Rows whose window closed before they arrived (``m >= e``) are dropped.  For
-    each window with kept rows, ticks run from the first tick after its
-    earliest row through the window end; a tick counts kept rows with time
-    smaller than the tick.  Rows are first reduced to counts per tick slot, so
-    a window's work is bounded by ``size / tick`` whatever its row count.
+    Rows marked ``closed`` (their window had closed before they arrived) are
+    dropped.  For each window with kept rows, ticks run from the first tick
+    after its earliest row through the window end; a tick counts kept rows
+    with time smaller than the tick.  Rows are first reduced to counts per
+    tick slot, so a window's work is bounded by ``size / tick`` whatever its
+    row count.
     """
-    windowed = with_window(df, ts_col, size_ms).where(~window_closed(m, "window_end_ms", 0))
+    kept = df.where(~F.col(closed))
     ts = F.col(ts_col)
     slot = ts - F.pmod(ts, F.lit(tick_ms))
-    per_slot = windowed.groupBy(key, "window_start_ms", "window_end_ms", slot.alias("_slot")).agg(
+    per_slot = kept.groupBy(key, "window_start_ms", "window_end_ms", slot.alias("_slot")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     per_window = per_slot.groupBy(key, "window_start_ms", "window_end_ms").agg(

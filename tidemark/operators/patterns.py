@@ -44,9 +44,10 @@ def three_in_a_row(
     if bucket_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
     ts = F.col(ts_col)
-    home = F.floor(ts / F.lit(bucket_ms)).cast("bigint")
-    in_halo = (ts - home * F.lit(bucket_ms)) < F.lit(within_ms)
-    buckets = F.when(in_halo, F.array(home, home - 1)).otherwise(F.array(home))
+    # Buckets are named by their first millisecond, so the arithmetic stays exact.
+    home = ts - F.pmod(ts, F.lit(bucket_ms))
+    in_halo = (ts - home) < F.lit(within_ms)
+    buckets = F.when(in_halo, F.array(home, home - F.lit(bucket_ms))).otherwise(F.array(home))
     ties = [tie_breaker] if isinstance(tie_breaker, str) else list(tie_breaker)
     cols = list(dict.fromkeys([ts_col, *ties, *carry]))
     rows = df.select(key, *cols, condition.alias("_ok"), home.alias("_home")).withColumn(

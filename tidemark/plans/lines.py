@@ -2,9 +2,10 @@
 
 Lines are processed in arrival order (``recv_ts``, then ``line_id``).  Malformed
 lines are set aside in a rejects output; valid ones carry ``key`` and
-``ts_ms``.  The event-time jobs share one ordered scan giving every valid line
-``m``, the largest event time among earlier valid lines, and apply their
-window, lateness and timer rules to it (see :mod:`tidemark.operators.lateness`).
+``ts_ms``.  ``m`` is the largest event time among earlier valid lines.  Window
+jobs only ask whether ``m`` had reached a window's end plus a delay, which
+:mod:`tidemark.operators.closing` answers with grouped aggregates; jobs that
+need ``m`` itself share one ordered scan (:mod:`tidemark.operators.scan`).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import decimal_digit_table, key_seconds_fields
+from tidemark.operators.closing import closed_flag_name, with_closed_flags
 from tidemark.operators.lateness import (
     behind_watermark,
     closed_window_counts,
@@ -102,35 +104,31 @@ def bounded_watermark_window_count(
     """
     out = out or scratch_path(spark, "bounded_watermark_window_count")
     valid = ingest_lines(spark, root, out)
-    counts, late = closed_window_counts(
-        with_watermark_position(valid, ARRIVAL_ORDER), "key", "ts_ms", "m", 5000, 5000
-    )
+    flagged = with_closed_flags(valid, ARRIVAL_ORDER, "ts_ms", 5000, [5000])
+    counts, late = closed_window_counts(flagged, "key", closed_flag_name(5000))
     if late_path:
-        write_side_output(late, late_path)
+        write_side_output(late.select(*valid.columns), late_path)
     return counts
 
 
 def custom_watermark_window_count(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
-    """Counts per key and 5 s window under the watermark ``m - 5000 - 1``.
+    """Counts per key and 5 s window under the job's watermark ``m - 5000 - 1``.
 
-    A window ``[s, e)`` closes once the watermark reaches ``e - 1``, i.e. a line
-    is dropped when ``m - 5001 >= e - 1``.
+    A window ``[s, e)`` closes once the watermark reaches ``e - 1``, that is
+    once ``m - 5001 >= e - 1``, or ``m >= e + 5000``: the same cut as five
+    seconds of allowed disorder.
     """
     rejects_path = rejects_path or scratch_path(spark, "custom_watermark_window_count/rejects")
-    df = lines_with_watermark(spark, root, rejects_path)
-    start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000))
-    wm = watermark_ms("m", 5000)
-    kept = df.withColumn("window_start_ms", start).where(
-        F.coalesce(wm < F.col("window_start_ms") + F.lit(5000 - 1), F.lit(True))
-    )
-    return kept.groupBy("key", "window_start_ms").agg(F.count(F.lit(1)).alias("row_count")).select(
-        "key", "window_start_ms", (F.col("window_start_ms") + F.lit(5000)).alias("window_end_ms"), "row_count"
-    )
+    valid = valid_lines(spark, root, rejects_path)
+    flagged = with_closed_flags(valid, ARRIVAL_ORDER, "ts_ms", 5000, [5000])
+    counts, _ = closed_window_counts(flagged, "key", closed_flag_name(5000))
+    return counts
 
 
 def window_lateness_updates(spark: SparkSession, root: str) -> DataFrame:
     """5 s window counts with 5 s disorder, re-emitted for late lines during 5 s of lateness."""
-    return lateness_updates(lines_with_watermark(spark, root), "key", "ts_ms", "m", 5000, 5000, 5000)
+    flagged = with_closed_flags(valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", 5000, [5000, 10_000])
+    return lateness_updates(flagged, "key", closed_flag_name(5000), closed_flag_name(10_000))
 
 
 def late_window_side_output(spark: SparkSession, root: str, late_path: str | None = None) -> DataFrame:
@@ -138,8 +136,8 @@ def late_window_side_output(spark: SparkSession, root: str, late_path: str | Non
     late_path = late_path or scratch_path(spark, "late_window_side_output/late")
     key, ts_ms = key_seconds_fields(F.col("line"))
     raw = read_table(spark, root, "text_lines").withColumn("key", key).withColumn("ts_ms", ts_ms)
-    with_m = with_watermark_position(raw.where(F.col("ts_ms").isNotNull()), ARRIVAL_ORDER)
-    counts, late = closed_window_counts(with_m, "key", "ts_ms", "m", 10_000, 0)
+    flagged = with_closed_flags(raw.where(F.col("ts_ms").isNotNull()), ARRIVAL_ORDER, "ts_ms", 10_000, [0])
+    counts, late = closed_window_counts(flagged, "key", closed_flag_name(0))
     write_side_output(late.select("line_id", "line", "recv_ts"), late_path)
     return counts
 
@@ -160,7 +158,8 @@ def late_row_side_output(
 
 def early_firing_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running counts of open 5 s windows at every whole second, then the final count."""
-    return early_firing_counts(lines_with_watermark(spark, root), "key", "ts_ms", "m", 5000, 1000)
+    flagged = with_closed_flags(valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", 5000, [0])
+    return early_firing_counts(flagged, "key", "ts_ms", closed_flag_name(0), 1000)
 
 
 def event_time_followup_timers(spark: SparkSession, root: str) -> DataFrame:

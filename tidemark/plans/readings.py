@@ -280,11 +280,12 @@ FROM sensor_readings
 # --- event-time lateness in arrival order --------------------------------------------
 
 
-def _readings_with_watermark(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators.lateness import with_watermark_position
+def _readings_closed_flags(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Readings with their hour window and whether it had closed (5 s disorder) on arrival."""
+    from tidemark.operators.closing import with_closed_flags
 
-    df = read_table(spark, root, "sensor_readings")
-    return with_watermark_position(df, ["ingest_ts", "reading_id"])
+    df = read_table(spark, root, "sensor_readings", columns)
+    return with_closed_flags(df, ["ingest_ts", "reading_id"], "ts_ms", HOUR_MS, [5000])
 
 
 def hourly_high_low_late_split(spark: SparkSession, root: str, late_path: str | None = None) -> DataFrame:
@@ -293,19 +294,15 @@ def hourly_high_low_late_split(spark: SparkSession, root: str, late_path: str |
     A reading is late when the largest earlier event time ``m`` reaches its
     hour's end plus 5 s; late readings are written unchanged to ``late_path``.
     """
-    from tidemark.operators.lateness import window_closed
     from tidemark.session import scratch_path
     from tidemark.sinks.files import write_side_output
 
     late_path = late_path or scratch_path(spark, "hourly_high_low_late_split/late")
-    df = with_tumbling_window(_readings_with_watermark(spark, root), "ts_ms", HOUR_MS).withColumn(
-        "_late", window_closed("m", "window_end_ms", 5000)
-    )
-    write_side_output(
-        df.where("_late").select("reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts"), late_path
-    )
+    df = _readings_closed_flags(spark, root)
+    late = F.col("closed_after_5000")
+    write_side_output(df.where(late).select("reading_id", "sensor_id", "ts_ms", "temperature", "ingest_ts"), late_path)
     return (
-        df.where(~F.col("_late"))
+        df.where(~late)
         .groupBy("sensor_id", "window_start_ms", "window_end_ms")
         .agg(*high_low("temperature"), F.count(F.lit(1)).alias("row_count"))
     )
@@ -326,10 +323,8 @@ FROM m WHERE m IS NULL OR m < s + 3600000 + 5000 GROUP BY ALL"""
 
 def late_reading_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per event-time hour, readings on time and readings after the hour closed (5 s watermark)."""
-    from tidemark.operators.lateness import window_closed
-
-    df = with_tumbling_window(_readings_with_watermark(spark, root), "ts_ms", HOUR_MS)
-    late = window_closed("m", "window_end_ms", 5000)
+    df = _readings_closed_flags(spark, root, ["reading_id", "ts_ms", "ingest_ts"])
+    late = F.col("closed_after_5000")
     return df.groupBy("window_start_ms").agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
 
 
