@@ -66,15 +66,3 @@ def exact_mean(value: Column | str) -> Column:
 def high_low(value: str) -> list[Column]:
     """Highest and lowest non-null value (both null when all are null)."""
     return [F.max(value).alias("high"), F.min(value).alias("low")]
-
-
-def arrival_window(df: DataFrame, ts_col: str, duration: str) -> DataFrame:
-    """Add a tumbling window over a TIMESTAMP column as ``window`` (start, end)."""
-    return df.withColumn("window", F.window(ts_col, duration))
-
-
-def aggregate_by_window(
-    df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]
-) -> DataFrame:
-    """Group by keys and the event-time window columns added above."""
-    return df.groupBy(*keys, "window_start_ms", "window_end_ms").agg(*aggs)
