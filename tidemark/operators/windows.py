@@ -1,4 +1,4 @@
-"""Tumbling, sliding and arrival-time windows, and exact window aggregates.
+"""Tumbling and sliding event-time windows, and exact window aggregates.
 
 Event times are epoch milliseconds (BIGINT).  Window bounds are aligned to the
 epoch and half-open, ``[start, start + size)``; a window with no rows emits
@@ -9,8 +9,6 @@ combined inside each task before any row moves.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
