@@ -27,6 +27,7 @@ CASES = [
     (readings, "rolling_min_temperature"),
     (readings, "hourly_high_low_late_split"),
     (readings, "late_reading_counts_hourly"),
+    (readings, "hourly_high_low_records"),
     (lines, "parse_key_seconds_lines"),
     (lines, "watermark_trace"),
     (lines, "bounded_watermark_window_count"),
@@ -43,9 +44,11 @@ CASES = [
     (actions, "co_map_actions"),
     (actions, "union_watermark_trace"),
     (actions, "user_sessions"),
+    (actions, "window_join_pair_lines"),
     (logins, "login_fail_strict"),
     (logins, "login_fail_relaxed"),
     (logins, "failed_logins_per_address_minute"),
+    (logins, "login_fail_event_lines"),
     (tags, "split_tags_lateral"),
     (tags, "split_tags_lateral_left"),
     (tags, "split_tags_sql"),

@@ -188,3 +188,25 @@ SELECT user_id, min(ts_ms) AS session_start_ms, max(ts_ms) + 1800000 AS session_
        sum(b) AS browses, sum(c) AS clicks
 FROM s GROUP BY user_id, sid
 """
+
+
+def window_join_pair_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Browse/click pairs of one user and 5 s window as ``(user,ts) => (user,ts)`` lines."""
+    from tidemark.functions.text import pair_text
+
+    pairs = window_join_pairs(spark, root)
+    return pairs.select(
+        "user_id",
+        "window_start_ms",
+        "browse_id",
+        "click_id",
+        pair_text(F.col("user_id"), F.col("browse_ts_ms"), F.col("user_id"), F.col("click_ts_ms")).alias("line"),
+    )
+
+
+WINDOW_JOIN_PAIR_LINES_SQL = f"""
+WITH p AS ({WINDOW_JOIN_PAIRS_SQL})
+SELECT user_id, window_start_ms, browse_id, click_id,
+       '(' || user_id || ',' || browse_ts_ms || ') => (' || user_id || ',' || click_ts_ms || ')' AS line
+FROM p
+"""

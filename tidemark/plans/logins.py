@@ -114,3 +114,46 @@ def distinct_ips_per_user_hour_approx(spark: SparkSession, root: str) -> DataFra
     return df.groupBy("user_id", start.alias("window_start_ms")).agg(
         F.approx_count_distinct("ip_addr", 0.025).alias("approx_distinct_ips")
     )
+
+
+def login_fail_event_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The three events of each strict failure match as sign-in record text, one line per event."""
+    from tidemark.functions.text import login_event_text
+
+    carry = ["login_id", "ts_ms", "ip_addr", "event_type"]
+    m = three_in_a_row(logins(spark, root), "user_id", "ts_ms", EVENT_ORDER, _failed(), WITHIN_MS, carry)
+    events = F.array(
+        *[
+            F.struct(F.lit(i + 1).alias("position"), *[F.col(f"{p}_{c}").alias(c) for c in carry])
+            for i, p in enumerate(("first", "second", "third"))
+        ]
+    )
+    rows = m.select("user_id", F.col("first_login_id"), F.inline(events))
+    return rows.select(
+        "user_id",
+        "first_login_id",
+        "position",
+        login_event_text(F.col("user_id"), F.col("ip_addr"), F.col("event_type"), F.col("ts_ms")).alias("line"),
+    )
+
+
+LOGIN_FAIL_EVENT_LINES_SQL = """
+WITH o AS (
+  SELECT user_id, login_id, ip_addr, event_type, ts_ms,
+         lead(login_id, 1) OVER w AS l1, lead(login_id, 2) OVER w AS l2,
+         lead(event_type, 1) OVER w AS e1, lead(event_type, 2) OVER w AS e2,
+         lead(ip_addr, 1) OVER w AS i1, lead(ip_addr, 2) OVER w AS i2,
+         lead(ts_ms, 1) OVER w AS t1, lead(ts_ms, 2) OVER w AS t2
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, login_id, event_type NULLS FIRST, ip_addr NULLS FIRST)
+), m AS (
+  SELECT * FROM o WHERE event_type = 'fail' AND e1 = 'fail' AND e2 = 'fail' AND t2 - ts_ms < 5000
+), e AS (
+  SELECT user_id, login_id AS first_login_id, 1 AS position, ip_addr AS ip, event_type AS et, ts_ms AS t FROM m
+  UNION ALL SELECT user_id, login_id, 2, i1, e1, t1 FROM m
+  UNION ALL SELECT user_id, login_id, 3, i2, e2, t2 FROM m
+)
+SELECT user_id, first_login_id, position,
+       'CEPLoginEvent{userId=''' || user_id || ''', ipAddr=''' || coalesce(ip, 'null') || ''', eventType='''
+       || coalesce(et, 'null') || ''', eventTime=''' || t || '''}' AS line
+FROM e
+"""

@@ -332,3 +332,36 @@ LATE_READING_COUNTS_HOURLY_SQL = _READINGS_WATERMARK_SQL + """
 SELECT s AS window_start_ms, count(*) FILTER (WHERE m IS NULL OR m < s + 3605000) AS on_time,
        count(*) FILTER (WHERE m >= s + 3605000) AS late
 FROM m GROUP BY ALL"""
+
+
+def hourly_high_low_records(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly high/low results as record text with the window bounds as timestamps."""
+    from tidemark.functions.text import high_low_text
+
+    df = hourly_high_low(spark, root)
+    return df.select(
+        "sensor_id",
+        "window_start_ms",
+        high_low_text(F.col("sensor_id"), F.col("high"), F.col("low"), F.col("window_start_ms"), F.col("window_end_ms")).alias(
+            "record"
+        ),
+    )
+
+
+def _ts_text_sql(ms: str) -> str:
+    return (
+        f"strftime(make_timestamp({ms} * 1000), '%Y-%m-%d %H:%M:%S') || '.' || "
+        f"CASE WHEN ({ms} % 1000 + 1000) % 1000 = 0 THEN '0' "
+        f"ELSE rtrim(lpad(CAST(({ms} % 1000 + 1000) % 1000 AS VARCHAR), 3, '0'), '0') END"
+    )
+
+
+HOURLY_HIGH_LOW_RECORDS_SQL = f"""
+WITH h AS ({HOURLY_HIGH_LOW_SQL})
+SELECT sensor_id, window_start_ms,
+       'HighLowTemp{{id=''' || sensor_id || ''', high=' || coalesce(CAST(high AS VARCHAR), 'null')
+       || ', low=' || coalesce(CAST(low AS VARCHAR), 'null')
+       || ', windowStart=' || {_ts_text_sql("window_start_ms")}
+       || ', windowEnd=' || {_ts_text_sql("window_end_ms")} || '}}' AS record
+FROM h
+"""
