@@ -94,16 +94,20 @@ def test_early_firing_ticks(spark):
     ]
 
 
+def _fires_at_once(df, offset_ms=5000):
+    return df.withColumn("now", F.coalesce(F.col("m") >= F.col("ts_ms") + offset_ms + 1, F.lit(False)))
+
+
 def test_followup_timers(spark):
-    df = _arrivals(spark, [1, 1, 6, 7])
-    got = Counter((r.key, r.fire_ms) for r in followup_timer_firings(df, "key", "ts_ms", "m", 5000).collect())
+    df = _fires_at_once(_arrivals(spark, [1, 1, 6, 7]))
+    got = Counter((r.key, r.fire_ms) for r in followup_timer_firings(df, "key", "ts_ms", "now", 5000).collect())
     assert got == Counter({("a", 6000): 1, ("a", 11000): 1, ("a", 12000): 1})
 
 
 def test_followup_timer_fires_again_after_it_fired(spark):
     # The second registration of (a, 6000) comes after that timer fired.
-    df = _arrivals(spark, [1, 7, 1])
-    got = Counter((r.key, r.fire_ms) for r in followup_timer_firings(df, "key", "ts_ms", "m", 5000).collect())
+    df = _fires_at_once(_arrivals(spark, [1, 7, 1]))
+    got = Counter((r.key, r.fire_ms) for r in followup_timer_firings(df, "key", "ts_ms", "now", 5000).collect())
     assert got == Counter({("a", 6000): 2, ("a", 12000): 1})
 
 
@@ -208,3 +212,17 @@ def test_closed_flags_equal_watermark_rule(spark):
         for d in (0, 5000, 10000):
             expected = r.m is not None and r.m >= r.window_end_ms + d
             assert r[f"closed_after_{d}"] == expected, (r, d)
+
+
+def test_reached_flag_equals_watermark_rule(spark):
+    # Made-up whole-second times in random arrival order.
+    import random
+
+    from tidemark.operators.closing import with_reached_flag
+
+    rnd = random.Random(9)
+    seconds = [rnd.randint(-30, 300) for _ in range(500)]
+    flagged = with_reached_flag(_rows(spark, seconds), ["seq"], "ts_ms", F.col("ts_ms") + 1000, 1000, "late")
+    with_m = _arrivals(spark, seconds).select("seq", "m")
+    for r in flagged.join(with_m, "seq").collect():
+        assert r.late == (r.m is not None and r.ts_ms < r.m - 1), r

@@ -39,6 +39,8 @@ NATIVE = [
     (lines, "window_lateness_updates"),
     (lines, "early_firing_window_counts"),
     (lines, "line_key_counts_arrival_window"),
+    (lines, "late_row_side_output"),
+    (lines, "event_time_followup_timers"),
     (actions, "click_browse_interval_join"),
     (actions, "window_join_pairs"),
     (actions, "click_through_hourly"),

@@ -63,7 +63,9 @@ def test_followup_timer_stream_one_row_per_batch(spark):
     got = Counter((r.sensor_id, r.fire_ms) for r in _run(followup_timer_stream(stream, "sensor_id", "ts_ms", 5000), "t").collect())
     # The engine has no end-of-input flush: timers beyond the last watermark stay pending.
     df = spark.createDataFrame([("a", i, s * 1000) for i, s in enumerate(seconds)], "sensor_id string, seq long, ts_ms long")
-    batch = followup_timer_firings(with_watermark_position(df, ["seq"]), "sensor_id", "ts_ms", "m", 5000)
+    with_m = with_watermark_position(df, ["seq"])
+    now = with_m.withColumn("now", F.coalesce(F.col("m") >= F.col("ts_ms") + 5001, F.lit(False)))
+    batch = followup_timer_firings(now, "sensor_id", "ts_ms", "now", 5000)
     closed = Counter((r.key, r.fire_ms) for r in batch.collect() if r.fire_ms < 30_000)
     assert got == closed
 

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from functools import reduce
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,33 @@ def closed_flag_name(delay_ms: int) -> str:
     return f"closed_after_{delay_ms}"
 
 
+def _first_arrivals(rows: DataFrame, ts_col: str, grid: int, thresholds: DataFrame) -> DataFrame:
+    """For each ``_threshold`` (a multiple of ``grid``): the earliest ``_arrival`` among rows with time >= it.
+
+    ``rows`` carries ``ts_col`` and ``_arrival``; ``thresholds`` one column
+    ``_threshold``.  Returns ``_threshold, _first_from``.
+    """
+    ts = F.col(ts_col)
+    # Cells are named by their first millisecond, so all arithmetic stays exact.
+    cells = rows.groupBy((ts - F.pmod(ts, F.lit(grid))).alias("_cell")).agg(F.min("_arrival").alias("_first"))
+    arrival_type = rows.schema["_arrival"].dataType
+    marks = cells.select(
+        "_cell", F.lit(None).cast("bigint").alias("_threshold"), "_first", F.lit(0).alias("_is_query")
+    ).unionByName(
+        thresholds.select(
+            F.col("_threshold").alias("_cell"),
+            "_threshold",
+            F.lit(None).cast(arrival_type).alias("_first"),
+            F.lit(1).alias("_is_query"),
+        )
+    )
+    # From the latest cell down: the earliest arrival among cells at or after each threshold.
+    down = Window.orderBy(F.col("_cell").desc(), F.col("_is_query")).rowsBetween(Window.unboundedPreceding, 0)
+    return marks.withColumn("_first_from", F.min("_first").over(down)).where("_is_query = 1").select(
+        "_threshold", "_first_from"
+    )
+
+
 def with_closed_flags(
     df: DataFrame,
     order_by: Sequence[str],
@@ -51,30 +78,14 @@ def with_closed_flags(
         .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
         .withColumn("_arrival", F.struct(*[F.col(c) for c in order_by]))
     )
-    # Cells are named by their first millisecond, so all arithmetic stays exact.
-    cell = ts - F.pmod(ts, F.lit(grid))
-    cells = windowed.groupBy(cell.alias("_cell")).agg(F.min("_arrival").alias("_first"))
+    # Thresholds of the windows that hold rows, taken from the occupied cells.
+    cells = windowed.select((ts - F.pmod(ts, F.lit(grid))).alias("_cell")).distinct()
     cell_col = F.col("_cell")
     end_of_cell = cell_col - F.pmod(cell_col, F.lit(size_ms)) + F.lit(size_ms)
     thresholds = cells.select(
         F.explode(F.array(*[end_of_cell + F.lit(d) for d in delays])).alias("_threshold")
     ).distinct()
-    arrival_type = windowed.schema["_arrival"].dataType
-    marks = cells.select(
-        "_cell", F.lit(None).cast("bigint").alias("_threshold"), "_first", F.lit(0).alias("_is_query")
-    ).unionByName(
-        thresholds.select(
-            F.col("_threshold").alias("_cell"),
-            "_threshold",
-            F.lit(None).cast(arrival_type).alias("_first"),
-            F.lit(1).alias("_is_query"),
-        )
-    )
-    # From the latest cell down: the earliest arrival among cells at or after each threshold.
-    down = Window.orderBy(F.col("_cell").desc(), F.col("_is_query")).rowsBetween(Window.unboundedPreceding, 0)
-    first_from = marks.withColumn("_first_from", F.min("_first").over(down)).where("_is_query = 1").select(
-        "_threshold", "_first_from"
-    )
+    first_from = _first_arrivals(windowed, ts_col, grid, thresholds)
     per_end = None
     for d in delays:
         part = first_from.select(
@@ -86,3 +97,25 @@ def with_closed_flags(
         F.coalesce(F.col(f"_first_{d}") < F.col("_arrival"), F.lit(False)).alias(closed_flag_name(d)) for d in delays
     ]
     return joined.select(*df.columns, "window_start_ms", "window_end_ms", *flags)
+
+
+def with_reached_flag(
+    df: DataFrame,
+    order_by: Sequence[str],
+    ts_col: str,
+    threshold: Column,
+    grid_ms: int,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: whether a row earlier in ``order_by`` order had time >= the row's ``threshold``.
+
+    ``threshold`` must be a multiple of ``grid_ms`` for every row; the lookup
+    table then has one entry per occupied ``grid_ms`` cell and threshold.
+    """
+    ts = F.col(ts_col)
+    rows = df.withColumn("_arrival", F.struct(*[F.col(c) for c in order_by])).withColumn("_row_threshold", threshold)
+    thresholds = rows.select(F.col("_row_threshold").alias("_threshold")).distinct()
+    first_from = _first_arrivals(rows.select(ts, "_arrival"), ts_col, grid_ms, thresholds)
+    joined = rows.join(first_from, rows["_row_threshold"] == first_from["_threshold"], "left")
+    reached = F.coalesce(F.col("_first_from") < F.col("_arrival"), F.lit(False)).alias(name)
+    return joined.select(*df.columns, reached)

@@ -123,17 +123,19 @@ def early_firing_counts(df: DataFrame, key: str, ts_col: str, closed: str, tick_
     )
 
 
-def followup_timer_firings(df: DataFrame, key: str, ts_col: str, m: str, offset_ms: int) -> DataFrame:
+def followup_timer_firings(df: DataFrame, key: str, ts_col: str, fires_at_once: str, offset_ms: int) -> DataFrame:
     """Firings of per-row event-time timers at ``ts + offset``, once per pending timer.
 
     After a row the watermark is the largest time so far minus 1, so the
-    timer a row registers fires at once when ``m >= ts + offset + 1`` and waits
-    otherwise.  Because ``m`` never decreases, every waiting registration of a
-    (key, time) precedes every immediate one: the waiting ones share a single
-    firing and each immediate one fires on its own.
+    timer a row registers fires at once when an earlier row already had a
+    time of at least ``ts + offset + 1`` (the boolean column
+    ``fires_at_once``) and waits otherwise.  Because the watermark never
+    decreases, every waiting registration of a (key, time) precedes every
+    immediate one: the waiting ones share a single firing and each immediate
+    one fires on its own.
     """
     fire = F.col(ts_col) + F.lit(offset_ms)
-    waits = F.col(m).isNull() | (F.col(m) <= fire)
+    waits = ~F.col(fires_at_once)
     grouped = df.groupBy(F.col(key).alias("key"), fire.alias("fire_ms")).agg(
         F.count_if(waits).alias("_waiting"), F.count_if(~waits).alias("_immediate")
     )

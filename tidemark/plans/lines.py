@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import decimal_digit_table, key_seconds_fields
-from tidemark.operators.closing import closed_flag_name, with_closed_flags
+from tidemark.operators.closing import closed_flag_name, with_closed_flags, with_reached_flag
 from tidemark.operators.lateness import (
-    behind_watermark,
     closed_window_counts,
     early_firing_counts,
     followup_timer_firings,
@@ -30,6 +29,8 @@ from tidemark.sources import read_table, stream_table
 from tidemark.streaming.runner import run_batches
 
 ARRIVAL_ORDER = ["recv_ts", "line_id"]
+# Parsed event times are whole seconds: epoch seconds times 1000.
+SECOND_MS = 1000
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,15 +146,21 @@ def late_window_side_output(spark: SparkSession, root: str, late_path: str | Non
 def late_row_side_output(
     spark: SparkSession, root: str, late_path: str | None = None, main_path: str | None = None
 ) -> DataFrame:
-    """Mark lines behind the watermark ``m - 1`` as late and route both kinds to their outputs."""
+    """Mark lines behind the watermark ``m - 1`` as late and route both kinds to their outputs.
+
+    A line is late when ``ts < m - 1``, i.e. an earlier line had a time of at
+    least ``ts + 2``.  Parsed times are whole seconds, so that is the same as
+    an earlier time of at least ``ts + 1000``: a threshold on a one-second
+    grid, answered by :func:`tidemark.operators.closing.with_reached_flag`.
+    """
     late_path = late_path or scratch_path(spark, "late_row_side_output/late")
     main_path = main_path or scratch_path(spark, "late_row_side_output/main")
-    df = lines_with_watermark(spark, root).select(
-        "line_id", "key", "ts_ms", behind_watermark("ts_ms", "m", 0).alias("is_late")
-    )
-    write_side_output(df.where("is_late").drop("is_late"), late_path)
-    write_side_output(df.where("NOT is_late").drop("is_late"), main_path)
-    return df
+    flagged = with_reached_flag(
+        valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", F.col("ts_ms") + F.lit(SECOND_MS), SECOND_MS, "is_late"
+    ).select("line_id", "key", "ts_ms", "is_late")
+    write_side_output(flagged.where("is_late").drop("is_late"), late_path)
+    write_side_output(flagged.where("NOT is_late").drop("is_late"), main_path)
+    return flagged
 
 
 def early_firing_window_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -163,8 +170,17 @@ def early_firing_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_time_followup_timers(spark: SparkSession, root: str) -> DataFrame:
-    """Follow-up firings at event time + 5 s, once per pending (key, time)."""
-    return followup_timer_firings(lines_with_watermark(spark, root), "key", "ts_ms", "m", 5000)
+    """Follow-up firings at event time + 5 s, once per pending (key, time).
+
+    A line's timer fires at once when an earlier line had a time of at least
+    ``ts + 5001``; parsed times are whole seconds, so that is ``ts + 6000``, a
+    threshold on a one-second grid.
+    """
+    flagged = with_reached_flag(
+        valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", F.col("ts_ms") + F.lit(5000 + SECOND_MS), SECOND_MS,
+        "_fires_at_once",
+    )
+    return followup_timer_firings(flagged, "key", "ts_ms", "_fires_at_once", 5000)
 
 
 def line_key_counts_arrival_window(spark: SparkSession, root: str) -> DataFrame:
