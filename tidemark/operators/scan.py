@@ -178,7 +178,6 @@ def running_aggregates(
     keys = list(partition_by)
     order = list(order_by)
     sort_cols = keys + order
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     specs = [(out, op, col) for out, (op, col) in aggregates.items()]
     out_fields = [StructField(out, df.schema[col].dataType, True) for out, _, col in specs]
     schema = StructType(
@@ -187,7 +186,11 @@ def running_aggregates(
         + out_fields
     )
 
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Without a fixed count, AQE sizes the slices by bytes, merging only adjacent
+    # ranges, so slices stay contiguous and numbered in order.
+    ranged = (
+        df.repartitionByRange(num_slices, *sort_cols) if num_slices else df.repartitionByRange(*sort_cols)
+    ).sortWithinPartitions(*sort_cols)
     local = ranged.mapInArrow(_slice_scanner(keys, specs, inclusive), schema).checkpoint(eager=True)
 
     key_struct = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)

@@ -79,7 +79,6 @@ def gap_sessions(
     spark = df.sparkSession
     ship_package(spark)
     sums = dict(sums or {})
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     measure_cols = [expr.alias(f"_m_{name}") for name, expr in sums.items()]
     narrow = df.select(*keys, F.col(ts_col).cast("long").alias(ts_col), *measure_cols)
     sort_cols = list(keys) + [ts_col]
@@ -87,9 +86,9 @@ def gap_sessions(
         list(narrow.schema.fields)
         + [StructField("_slice", IntegerType(), False), StructField("_local_start", LongType(), False)]
     )
+    ranged = narrow.repartitionByRange(num_slices, *sort_cols) if num_slices else narrow.repartitionByRange(*sort_cols)
     marked = (
-        narrow.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
+        ranged.sortWithinPartitions(*sort_cols)
         .mapInArrow(_partial_session_marker(keys, ts_col, gap_ms), schema)
     )
     partials = marked.groupBy(*keys, "_slice", "_local_start").agg(
