@@ -64,6 +64,41 @@ def test_running_aggregates_match_pandas(spark, inclusive, keyed, num_slices):
     assert got == expected
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_running_struct_minimum_matches_pandas(spark, inclusive):
+    from datetime import datetime, timedelta, timezone
+
+    rnd = random.Random(13)
+    t0 = datetime(2025, 3, 3, tzinfo=timezone.utc)
+    rows = []
+    for i in range(2500):
+        key = "hot" if rnd.random() < 0.5 else f"k{rnd.randint(0, 9)}"
+        stamp = None if rnd.random() < 0.1 else (t0 + timedelta(microseconds=rnd.randint(0, 50)), rnd.randint(0, 9))
+        rows.append((i, key, stamp))
+    df = spark.createDataFrame(rows, "seq long, key string, v struct<t: timestamp, n: long>")
+    out = running_aggregates(df, ["seq"], {"lo": ("min", "v"), "hi": ("max", "v")}, partition_by=["key"],
+                             inclusive=inclusive, num_slices=7).collect()
+    expected = {}
+    state: dict = {}
+    for seq, key, v in rows:
+        lo, hi = state.get(key, (None, None))
+        before = (lo, hi)
+        if v is not None:
+            lo = v if lo is None or v < lo else lo
+            hi = v if hi is None or v > hi else hi
+        state[key] = (lo, hi)
+        expected[seq] = (lo, hi) if inclusive else before
+
+    def plain(x):
+        return None if x is None else (x[0].replace(tzinfo=None), x[1])
+
+    for r in out:
+        lo, hi = expected[r.seq]
+        got_lo = None if r.lo is None else (r.lo.t, r.lo.n)
+        got_hi = None if r.hi is None else (r.hi.t, r.hi.n)
+        assert (got_lo, got_hi) == (plain(lo), plain(hi)), r
+
+
 def _brute_sessions(rows, gap):
     out = Counter()
     by_key = {}

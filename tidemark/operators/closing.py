@@ -25,17 +25,27 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.scan import running_aggregates
+from tidemark.session import checkpoint_root
+
 
 def closed_flag_name(delay_ms: int) -> str:
     return f"closed_after_{delay_ms}"
 
 
-def _first_arrivals(rows: DataFrame, ts_col: str, grid: int, thresholds: DataFrame) -> DataFrame:
+# Largest first-arrival table whose running minimum runs in a single task.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def _first_arrivals(
+    rows: DataFrame, ts_col: str, grid: int, thresholds: DataFrame, single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """For each ``_threshold`` (a multiple of ``grid``): the earliest ``_arrival`` among rows with time >= it.
 
     ``rows`` carries ``ts_col`` and ``_arrival``; ``thresholds`` one column
     ``_threshold``.  Returns ``_threshold, _first_from``.
     """
+    checkpoint_root(rows.sparkSession)
     ts = F.col(ts_col)
     # Cells are named by their first millisecond, so all arithmetic stays exact.
     cells = rows.groupBy((ts - F.pmod(ts, F.lit(grid))).alias("_cell")).agg(F.min("_arrival").alias("_first"))
@@ -50,11 +60,22 @@ def _first_arrivals(rows: DataFrame, ts_col: str, grid: int, thresholds: DataFra
             F.lit(1).alias("_is_query"),
         )
     )
-    # From the latest cell down: the earliest arrival among cells at or after each threshold.
-    down = Window.orderBy(F.col("_cell").desc(), F.col("_is_query")).rowsBetween(Window.unboundedPreceding, 0)
-    return marks.withColumn("_first_from", F.min("_first").over(down)).where("_is_query = 1").select(
-        "_threshold", "_first_from"
-    )
+    # From the latest cell down: the earliest arrival among cells at or after each
+    # threshold.  The table follows the event-time span, so it is usually small
+    # enough for one task; its size is checked, and a larger one (event times
+    # scattered far apart) goes through the distributed ordered scan instead.
+    marks = marks.checkpoint(eager=True)
+    if marks.count() <= single_task_rows:
+        down = Window.orderBy(F.col("_cell").desc(), F.col("_is_query")).rowsBetween(Window.unboundedPreceding, 0)
+        first_from = marks.withColumn("_first_from", F.min("_first").over(down))
+    else:
+        first_from = running_aggregates(
+            marks.withColumn("_down", -F.col("_cell")),
+            ["_down", "_is_query"],
+            {"_first_from": ("min", "_first")},
+            inclusive=True,
+        )
+    return first_from.where("_is_query = 1").select("_threshold", "_first_from")
 
 
 def with_closed_flags(
@@ -63,6 +84,7 @@ def with_closed_flags(
     ts_col: str,
     size_ms: int,
     delays_ms: Sequence[int],
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add the row's tumbling window and, per delay ``d``, ``closed_after_<d>``.
 
@@ -85,7 +107,7 @@ def with_closed_flags(
     thresholds = cells.select(
         F.explode(F.array(*[end_of_cell + F.lit(d) for d in delays])).alias("_threshold")
     ).distinct()
-    first_from = _first_arrivals(windowed, ts_col, grid, thresholds)
+    first_from = _first_arrivals(windowed, ts_col, grid, thresholds, single_task_rows)
     per_end = None
     for d in delays:
         part = first_from.select(
@@ -106,6 +128,7 @@ def with_reached_flag(
     threshold: Column,
     grid_ms: int,
     name: str,
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name``: whether a row earlier in ``order_by`` order had time >= the row's ``threshold``.
 
@@ -115,7 +138,7 @@ def with_reached_flag(
     ts = F.col(ts_col)
     rows = df.withColumn("_arrival", F.struct(*[F.col(c) for c in order_by])).withColumn("_row_threshold", threshold)
     thresholds = rows.select(F.col("_row_threshold").alias("_threshold")).distinct()
-    first_from = _first_arrivals(rows.select(ts, "_arrival"), ts_col, grid_ms, thresholds)
+    first_from = _first_arrivals(rows.select(ts, "_arrival"), ts_col, grid_ms, thresholds, single_task_rows)
     joined = rows.join(first_from, rows["_row_threshold"] == first_from["_threshold"], "left")
     reached = F.coalesce(F.col("_first_from") < F.col("_arrival"), F.lit(False)).alias(name)
     return joined.select(*df.columns, reached)

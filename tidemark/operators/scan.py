@@ -57,6 +57,33 @@ def _running(op: str, values: np.ndarray, valid: np.ndarray, gid: np.ndarray):
     return result, has
 
 
+def _lex_less(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Row-wise lexicographic ``a < b`` for matrices (or a row broadcast against a matrix)."""
+    a = np.broadcast_to(a, b.shape) if a.ndim == 1 else a
+    b = np.broadcast_to(b, a.shape) if b.ndim == 1 else b
+    less = np.zeros(a.shape[0], dtype=bool)
+    equal = np.ones(a.shape[0], dtype=bool)
+    for j in range(a.shape[1]):
+        less |= equal & (a[:, j] < b[:, j])
+        equal &= a[:, j] == b[:, j]
+    return less
+
+
+def _running_struct(op: str, values: np.ndarray, valid: np.ndarray, gid: np.ndarray):
+    """Inclusive running lexicographic min/max of the rows of ``values`` per group id."""
+    n = values.shape[0]
+    order = np.lexsort(values.T[::-1])
+    rank = np.empty(n, dtype=np.int64)
+    rank[order] = np.arange(n)
+    if op == "min":
+        best = pd.Series(np.where(valid, rank, n)).groupby(gid, sort=False).cummin().to_numpy()
+        has = best < n
+    else:
+        best = pd.Series(np.where(valid, rank, -1)).groupby(gid, sort=False).cummax().to_numpy()
+        has = best >= 0
+    return values[order[np.clip(best, 0, n - 1)]], has
+
+
 def _combine(op: str, earlier, later):
     if op == "first":
         return earlier
@@ -66,6 +93,44 @@ def _combine(op: str, earlier, later):
 def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], inclusive: bool):
     """Build the per-task function: running aggregates within one ordered slice."""
 
+    def self_struct(out, op, column, gid, starts, first_group, continuing, n):
+        """Lexicographic running min/max of a struct column of integers or timestamps."""
+        children = column.flatten()
+        matrix = np.stack(
+            [np.asarray(c.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) for c in children],
+            axis=1,
+        )
+        valid = ~column.is_null().to_numpy(zero_copy_only=False)
+        running, seen = _running_struct(op, matrix, valid, gid)
+        previous = carry[out] if continuing else None
+        if previous is not None:
+            prev = np.asarray(previous, dtype=np.int64)
+            rows = np.flatnonzero(first_group)
+            current = running[rows]
+            wins = _lex_less(prev, current) if op == "min" else _lex_less(current, prev)
+            take = ~seen[rows] | wins
+            running[rows[take]] = prev
+            seen[first_group] = True
+        if inclusive:
+            result, result_valid = running, seen
+        else:
+            result = np.empty_like(running)
+            result_valid = np.zeros(n, dtype=bool)
+            if n > 1:
+                result[1:] = running[:-1]
+                result_valid[1:] = seen[:-1] & ~starts[1:]
+            if previous is not None:
+                result[0] = previous
+                result_valid[0] = True
+            else:
+                result[0] = running[0]
+        carry[out] = tuple(int(v) for v in running[-1]) if seen[-1] else None
+        fields = [column.type.field(j) for j in range(column.type.num_fields)]
+        arrays = [pa.array(result[:, j], type=pa.int64()).cast(f.type) for j, f in enumerate(fields)]
+        return pa.StructArray.from_arrays(arrays, fields=fields, mask=pa.array(~result_valid))
+
+    carry: dict[str, object] = {out: None for out, _, _ in specs}
+
     def scan(batches):
         from pyspark import TaskContext
 
@@ -73,7 +138,8 @@ def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], i
         last_key: tuple | None = None
         have_last = False
         offset = 0
-        carry: dict[str, object] = {out: None for out, _, _ in specs}
+        for out, _, _ in specs:
+            carry[out] = None
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -91,6 +157,9 @@ def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], i
             outputs = []
             for out, op, col in specs:
                 column = batch.column(col)
+                if pa.types.is_struct(column.type):
+                    outputs.append(self_struct(out, op, column, gid, starts, first_group, continuing, n))
+                    continue
                 valid = ~column.is_null().to_numpy(zero_copy_only=False)
                 wide = pa.float64() if pa.types.is_floating(column.type) else pa.int64()
                 dtype = np.float64 if wide == pa.float64() else np.int64
@@ -156,7 +225,9 @@ def running_aggregates(
     """Append running aggregates over a total order.
 
     ``aggregates`` maps an output column to ``(op, input column)`` with op
-    ``max``, ``min`` or ``first`` (the first non-null value).  With
+    ``max``, ``min`` or ``first`` (the first non-null value); ``max`` and
+    ``min`` also take a struct of integer or timestamp fields, compared
+    field by field.  With
     ``inclusive`` the aggregate covers rows up to and including the current
     one, otherwise strictly earlier rows only (null when there are none).
     ``partition_by`` restarts the aggregate for each key; nulls are skipped
