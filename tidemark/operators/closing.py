@@ -64,6 +64,7 @@ def _first_arrivals(
     # threshold.  The table follows the event-time span, so it is usually small
     # enough for one task; its size is checked, and a larger one (event times
     # scattered far apart) goes through the distributed ordered scan instead.
+    # Written once to the shared checkpoint folder, then counted and looked up.
     marks = marks.checkpoint(eager=True)
     if marks.count() <= single_task_rows:
         down = Window.orderBy(F.col("_cell").desc(), F.col("_is_query")).rowsBetween(Window.unboundedPreceding, 0)
