@@ -149,17 +149,23 @@ def _reading_rows(start, n):
     return [(start + i, f"th-{i % 3}", 1000 * (start + i), float(i), t0) for i in range(n)]
 
 
-def test_stream_copy_resumes_without_loss_or_repeats(spark):
+@pytest.mark.parametrize("interval", [None, "10 seconds"])
+def test_stream_copy_resumes_without_loss_or_repeats(spark, interval):
     folder = os.path.join(_scratch(), "in")
     out, ckpt = os.path.join(_scratch(), "out"), os.path.join(_scratch(), "ckpt")
     _part_files(spark, _reading_rows(0, 50), folder, "a.parquet")
     _part_files(spark, _reading_rows(50, 50) + _reading_rows(50, 5), folder, "b.parquet")
-    stream = lambda: stream_table(spark, folder, "sensor_readings", file_glob="*.parquet", max_files_per_trigger=1)
-    run_to_files(stream(), out, ckpt)
+    def stream():
+        return stream_table(spark, folder, "sensor_readings", file_glob="*.parquet", max_files_per_trigger=1)
+
+    def copy():
+        run_to_files(stream(), out, ckpt, interval=interval, stop_when_caught_up=True)
+
+    copy()
     first = spark.read.parquet(out).count()
     _part_files(spark, _reading_rows(100, 20), folder, "c.parquet")
-    run_to_files(stream(), out, ckpt)
-    run_to_files(stream(), out, ckpt)  # nothing new
+    copy()
+    copy()  # nothing new
     got = Counter(r.reading_id for r in spark.read.parquet(out).collect())
     assert first == 105
     assert sum(got.values()) == 125 and all(got[i] == (2 if 50 <= i < 55 else 1) for i in range(120))

@@ -85,16 +85,16 @@ def checkpointed_reading_copy(
 ) -> DataFrame:
     """Copy the reading stream into a Parquet table, committing progress every 10 seconds.
 
-    A live job (``live=True``) keeps running and snapshots its progress to the
-    checkpoint folder every ``SNAPSHOT_INTERVAL``; otherwise the stream copies
-    what is present and stops.  The file sink and the checkpoint together make
+    The stream runs on a ``SNAPSHOT_INTERVAL`` processing-time trigger, so its
+    progress is snapshotted to the checkpoint folder at that cadence.  A live
+    job (``live=True``) keeps running; otherwise it stops once it has caught up
+    with the files present.  The file sink and the checkpoint together make
     the copy exactly-once across stops and restarts.  Returns the table.
     """
     out = out or scratch_path(spark, "checkpointed_reading_copy")
     checkpoint = checkpoint or f"{out}/_checkpoint"
-    interval = SNAPSHOT_INTERVAL if live else None
     stream = stream_table(spark, root, "sensor_readings")
-    run_to_files(stream, f"{out}/table", checkpoint, interval=interval)
+    run_to_files(stream, f"{out}/table", checkpoint, interval=SNAPSHOT_INTERVAL, stop_when_caught_up=not live)
     return read_output(spark, f"{out}/table", stream.schema)
 
 

@@ -55,12 +55,15 @@ def run_to_files(
     fmt: str = "parquet",
     interval: str | None = None,
     output_mode: str = "append",
+    stop_when_caught_up: bool = False,
 ) -> StreamingQuery:
     """Write ``stream`` to a file table with the exactly-once file sink.
 
     The sink records committed files in ``path/_spark_metadata``; batch readers
     of ``path`` only see committed files, and a restart neither loses nor
-    repeats rows.
+    repeats rows.  With an ``interval`` the query commits progress at that
+    cadence; ``stop_when_caught_up`` then stops it once everything available
+    has been processed and committed.
     """
     writer = (
         stream.writeStream.format(fmt)
@@ -68,4 +71,11 @@ def run_to_files(
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
-    return finish(with_trigger(writer, interval).start(), interval)
+    query = with_trigger(writer, interval).start()
+    if interval is not None and stop_when_caught_up:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
+    return finish(query, interval)
