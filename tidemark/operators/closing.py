@@ -30,6 +30,7 @@ from tidemark.session import checkpoint_root
 
 
 def closed_flag_name(delay_ms: int) -> str:
+    """Name of the flag column for windows closed at their end plus ``delay_ms``."""
     return f"closed_after_{delay_ms}"
 
 

@@ -15,10 +15,12 @@ HOUR_MS = 3_600_000
 
 
 def browses(spark: SparkSession, root: str, columns=("browse_id", "user_id", "ts_ms")) -> DataFrame:
+    """Browse events with only ``columns`` read."""
     return read_table(spark, root, "browse_events", list(columns))
 
 
 def clicks(spark: SparkSession, root: str, columns=("click_id", "user_id", "ts_ms")) -> DataFrame:
+    """Click events with only ``columns`` read."""
     return read_table(spark, root, "click_events", list(columns))
 
 

@@ -16,6 +16,7 @@ EVENT_ORDER = ["login_id", "event_type", "ip_addr"]
 
 
 def logins(spark: SparkSession, root: str, columns=("login_id", "user_id", "ip_addr", "event_type", "ts_ms")):
+    """Sign-in attempts with only ``columns`` read."""
     return read_table(spark, root, "login_events", list(columns))
 
 

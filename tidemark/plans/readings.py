@@ -28,6 +28,7 @@ READING_COLUMNS = ["reading_id", "sensor_id", "ts_ms", "temperature"]
 
 
 def readings(spark: SparkSession, root: str, columns=READING_COLUMNS) -> DataFrame:
+    """Sensor readings with only ``columns`` read."""
     return read_table(spark, root, "sensor_readings", columns)
 
 

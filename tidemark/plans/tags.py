@@ -38,6 +38,7 @@ LEFT_LATERAL_QUERY_SQL = f"SELECT s, word, length FROM {VIEW} LEFT JOIN LATERAL
 
 
 def tag_strings(spark: SparkSession, root: str) -> DataFrame:
+    """The '#'-joined strings with their row ids."""
     return read_table(spark, root, "tag_strings")
 
 

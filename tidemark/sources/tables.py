@@ -84,6 +84,7 @@ SCHEMAS: dict[str, StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` (one Parquet file or folder) below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
