@@ -93,7 +93,7 @@ def _combine(op: str, earlier, later):
 def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], inclusive: bool):
     """Build the per-task function: running aggregates within one ordered slice."""
 
-    def self_struct(out, op, column, gid, starts, first_group, continuing, n):
+    def struct_output(out, op, column, gid, starts, first_group, continuing, n):
         """Lexicographic running min/max of a struct column of integers or timestamps."""
         children = column.flatten()
         matrix = np.stack(
@@ -158,7 +158,7 @@ def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], i
             for out, op, col in specs:
                 column = batch.column(col)
                 if pa.types.is_struct(column.type):
-                    outputs.append(self_struct(out, op, column, gid, starts, first_group, continuing, n))
+                    outputs.append(struct_output(out, op, column, gid, starts, first_group, continuing, n))
                     continue
                 valid = ~column.is_null().to_numpy(zero_copy_only=False)
                 wide = pa.float64() if pa.types.is_floating(column.type) else pa.int64()
