@@ -1,0 +1 @@
+"""Column expressions for parsing and rendering records."""

@@ -1,0 +1 @@
+"""Running streams with checkpoints, and stateful stream forms of keyed operators."""
