@@ -161,17 +161,29 @@ def reading_payload_fields(value: Column) -> tuple[Column, Column, Column]:
 
 
 def timestamp_text(ms: Column) -> Column:
-    """Epoch ms as ``yyyy-MM-dd HH:mm:ss.f`` in the session time zone.
+    """Epoch ms as UTC ``yyyy-MM-dd HH:mm:ss.f``, whatever the session time zone.
 
     The fraction is the millisecond part without trailing zeros, ``0`` when
-    there is none, as SQL timestamps print.
+    there is none, as SQL timestamps print.  The date comes from the day
+    number and the time of day from the remainder, so no zone is involved.
     """
-    ts = F.timestamp_millis(ms)
+    day_ms = 86_400_000
+    days = ((ms - F.pmod(ms, F.lit(day_ms))) / F.lit(day_ms)).cast("int")
+    of_day = F.pmod(ms, F.lit(day_ms))
+    seconds = ((of_day - F.pmod(of_day, F.lit(1000))) / F.lit(1000)).cast("long")
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("long").cast("string"), 2, "0")
+
+    hours = (seconds - F.pmod(seconds, F.lit(3600))) / F.lit(3600)
+    minutes = (F.pmod(seconds, F.lit(3600)) - F.pmod(seconds, F.lit(60))) / F.lit(60)
+    clock = F.concat_ws(":", two(hours), two(minutes), two(F.pmod(seconds, F.lit(60))))
     millis = F.pmod(ms, F.lit(1000))
     fraction = F.when(millis == 0, F.lit("0")).otherwise(
         F.regexp_replace(F.lpad(millis.cast("string"), 3, "0"), "0+$", "")
     )
-    return F.concat(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("."), fraction)
+    date = F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM-dd")
+    return F.concat(date, F.lit(" "), clock, F.lit("."), fraction)
 
 
 def high_low_text(sensor_id: Column, high: Column, low: Column, start_ms: Column, end_ms: Column) -> Column:
