@@ -290,3 +290,20 @@ def test_approx_quantiles_within_rank_bound(spark, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
+
+
+def test_topic_upsert_replay_and_restart_leave_the_table(spark):
+    from tidemark.plans import topics
+
+    target = os.path.join(_scratch(), "temps")
+    first = {tuple(r) for r in topics.topic_to_temps_upsert(spark, _sf001(), target=target).collect()}
+    # Restart on the same checkpoint: no new records, nothing applied again.
+    again = {tuple(r) for r in topics.topic_to_temps_upsert(spark, _sf001(), target=target).collect()}
+    # A replay of every record from a fresh checkpoint into the same table changes nothing either.
+    replay = {
+        tuple(r)
+        for r in topics.topic_to_temps_upsert(
+            spark, _sf001(), target=target, checkpoint=os.path.join(_scratch(), "fresh")
+        ).collect()
+    }
+    assert first == again == replay
