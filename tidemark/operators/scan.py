@@ -11,8 +11,9 @@ order and a hot key spans many slices.
 Each task scans its slice once in Arrow batches.  Because slices are
 contiguous, only the first key of a slice can continue a group from earlier
 slices; its carry is the combination of the last-group totals of the earlier
-slices that end with the same key.  The carry table therefore has at most one
-row per slice, is broadcast (its size is bounded by the slice count), and is
+slices that end with the same key, which form a run just before it.  The
+carry is computed with windows over one row per slice, has at most one row
+per slice, is broadcast (its size is bounded by the slice count), and is
 applied without moving the scanned rows again.  Work per task is bounded by
 the slice size whatever the skew of keys or arrival times.
 """
@@ -24,7 +25,7 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -207,10 +208,10 @@ def _total(op: str, col: str):
     return F.max(col) if op == "max" else F.min(col)
 
 
-def _carry(op: str, col: str):
-    """Combination of earlier slices' totals, earliest slice first."""
+def _along(op: str, col: str):
+    """Running combination of slice totals in slice order (a window aggregate)."""
     if op == "first":
-        return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.col("_earlier_slice")))
+        return F.first(col, ignorenulls=True)
     return F.max(col) if op == "max" else F.min(col)
 
 
@@ -277,21 +278,33 @@ def running_aggregates(
             F.struct(key_struct.alias("_key"), *[F.col(f"_total_{out}") for out, _, _ in specs]), F.col("_last_pos")
         ).alias("_last"),
     )
-    earlier = per_slice.select(
-        F.col(_SLICE).alias("_earlier_slice"),
-        F.col("_last._key").alias("_earlier_key"),
+    slices = per_slice.select(
+        _SLICE,
+        "_first_key",
+        F.col("_last._key").alias("_last_key"),
         *[F.col(f"_last._total_{out}").alias(f"_total_{out}") for out, _, _ in specs],
     )
-    later = per_slice.select(_SLICE, "_first_key")
-    # At most one row per slice, joined over a table of one row per slice.
+    # Slices that end with one key form a contiguous run of the order; combine
+    # their last-group totals along the run.  A slice's carry is that running
+    # total at the slice before it, when that slice ends with this slice's first
+    # key.  Both windows run over one row per slice.
+    run = Window.partitionBy("_last_key").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, 0)
+    along = slices.select(
+        _SLICE,
+        "_first_key",
+        "_last_key",
+        *[_along(op, f"_total_{out}").over(run).alias(f"_run_{out}") for out, op, _ in specs],
+    )
+    previous = Window.orderBy(_SLICE)
     carry = (
-        later.join(
-            earlier,
-            F.col("_earlier_key").eqNullSafe(F.col("_first_key")) & (F.col("_earlier_slice") < F.col(_SLICE)),
+        along.select(
+            F.col(_SLICE).alias("_carry_slice"),
+            "_first_key",
+            F.lag("_last_key").over(previous).alias("_previous_key"),
+            *[F.lag(f"_run_{out}").over(previous).alias(f"_carry_{out}") for out, _, _ in specs],
         )
-        .groupBy(_SLICE, "_first_key")
-        .agg(*[_carry(op, f"_total_{out}").alias(f"_carry_{out}") for out, op, _ in specs])
-        .withColumnRenamed(_SLICE, "_carry_slice")
+        .where(F.col("_previous_key").eqNullSafe(F.col("_first_key")))
+        .drop("_previous_key")
         .checkpoint(eager=True)
     )
     joined = local.join(F.broadcast(carry), local[_SLICE] == carry["_carry_slice"], "left")
