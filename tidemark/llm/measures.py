@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tidemark.llm.text import Texts, mix, window_hashes
+from tidemark.llm.arrays import mix
+from tidemark.llm.text import Texts, window_hashes
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True

@@ -142,6 +142,14 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it."""
+    taken = mix_sources(docs, weights, most_repeats).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = taken.select(F.col("doc_id").alias("of"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("turns"))
+    rows = docs.join(taken, docs["doc_id"] == taken["of"])
+    return rows.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), F.explode(taken["turns"])).select("row.*")
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the default mix of all sources takes."""
     return mix_sources(read(spark, root, "documents"))

@@ -19,6 +19,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.llm.labels import held_out, training_labels
 from tidemark.llm.measures import MEASURES
@@ -33,13 +34,9 @@ PENALTY = 0.0005
 GOOD = 0.7
 
 
-def _share(part: str, of: str) -> Column:
-    return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(of)), F.lit(0.0))
-
-
-#: What the rules look at, from the measures of a text.
-STATISTICS: dict[str, str | tuple[str, str]] = {
-    "words": "n_words",
+#: What the rules look at: a measure of the text, or the share of one in another.
+STATISTICS: dict[str, tuple[str, ...]] = {
+    "words": ("n_words",),
     "word_length": ("word_chars", "n_words"),
     "symbols_per_word": ("n_symbols", "n_words"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
@@ -52,25 +49,30 @@ STATISTICS: dict[str, str | tuple[str, str]] = {
 }
 
 
-def statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the STATISTICS of each text of ``docs`` (doc_id, text); without words all are 0."""
+def statistics(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> tuple[DataFrame, dict[str, Column]]:
+    """Measure the column text of ``docs``.
+
+    Returns the columns ``keep`` with the measures beside them, and the
+    STATISTICS as expressions over these.  Of a text without words all are 0.
+    """
     prepare(docs.sparkSession)
+    prefix = "measure_"
+    while any(name.lower().startswith(prefix) for name in docs.columns):
+        prefix += "_"
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             texts = Texts.of(batch.column("text"))
-            found = {name: pa.array(measure(texts), pa.int64()) for name, measure in MEASURES.items()}
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **found})
-
-    schema = ", ".join(["doc_id long", *(f"{name} long" for name in MEASURES)])
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measured, schema)
-    return found.select(
-        "doc_id",
-        *(
-            (F.col(parts).cast("double") if isinstance(parts, str) else _share(*parts)).alias(name)
-            for name, parts in STATISTICS.items()
-        ),
-    )
+            found = {prefix + name: pa.array(measure(texts), pa.int64()) for name, measure in MEASURES.items()}
+            yield pa.RecordBatch.from_pydict({**{name: batch.column(name) for name in keep}, **found})
+
+    schema = StructType([docs.schema[name] for name in keep] + [StructField(prefix + name, LongType()) for name in MEASURES])
+    share = {
+        name: F.coalesce(F.try_divide(*(F.col(prefix + x).cast("double") for x in parts)), F.lit(0.0))
+        if len(parts) == 2 else F.col(prefix + parts[0]).cast("double")
+        for name, parts in STATISTICS.items()
+    }
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(measured, schema), share
 
 
 @dataclass(frozen=True)
@@ -80,15 +82,15 @@ class RuleEnsemble:
     base: float
     rules: tuple[tuple[float, tuple[tuple[str, str, float], ...]], ...] = ()
 
-    def score(self) -> Column:
-        """The probability of label 1 as an expression over the statistics."""
-        odds = reduce(lambda sum_, rule: sum_ + F.when(holds(rule[1]), rule[0]).otherwise(0.0), self.rules, F.lit(self.base))
+    def score(self, of: dict[str, Column]) -> Column:
+        """The probability of label 1 as an expression over the statistics ``of`` a text."""
+        odds = reduce(lambda sum_, rule: sum_ + F.when(holds(rule[1], of), rule[0]).otherwise(0.0), self.rules, F.lit(self.base))
         return 1 / (1 + F.exp(-odds))
 
 
-def holds(rule: Sequence[tuple[str, str, float]]) -> Column:
-    """Whether all limits of a rule hold."""
-    return reduce(Column.__and__, [F.col(name) <= at if sign == "<=" else F.col(name) > at for name, sign, at in rule])
+def holds(rule: Sequence[tuple[str, str, float]], of: dict[str, Column]) -> Column:
+    """Whether all limits of a rule hold for the statistics ``of`` a text."""
+    return reduce(Column.__and__, [of[name] <= at if sign == "<=" else of[name] > at for name, sign, at in rule])
 
 
 def tree_paths(description: str, names: Sequence[str]) -> list[tuple[tuple[str, str, float], ...]]:
@@ -122,7 +124,8 @@ def learn_rules(examples: DataFrame) -> RuleEnsemble:
     if not rules:
         share = counts[1.0] / sum(counts.values())
         return RuleEnsemble(math.log(share / (1 - share)))
-    fired = examples.select("label", *(holds(rule).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)))
+    of = {name: F.col(name) for name in names}
+    fired = examples.select("label", *(holds(rule, of).cast("double").alias(f"r{i}") for i, rule in enumerate(rules)))
     inputs = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(fired)
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60, standardization=False).fit(inputs.select("features", "label"))
     weights = lasso.coefficients.toArray().tolist()
@@ -138,16 +141,27 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     what the rules say of a text without words, repeated rows score alike, and
     further columns don't matter.  Labels that are null are ignored.
     """
-    measured = stored(statistics(docs), "quality-statistics")
-    examples = stored(
-        measured.join(training_labels(labels, "quality", training_rows), "doc_id").drop("doc_id").coalesce(4), "quality-examples"
-    )
-    score = learn_rules(examples).score()
+    measured, of = statistics(docs)
+    measured = stored(measured, "quality-statistics")
+    score = _learn(measured, of, labels, training_rows).score(of)
     return measured.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= GOOD).cast("int")
     )
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """The rows of ``docs`` whose text ``score_quality`` predicts to be good, with all their columns."""
+    rules = _learn(*statistics(docs), labels, training_rows)
+    measured, of = statistics(docs, docs.columns)
+    return measured.where(rules.score(of) >= GOOD).select(*docs.columns)
+
+
+def _learn(measured: DataFrame, of: dict[str, Column], labels: DataFrame, rows: int) -> RuleEnsemble:
+    chosen = measured.join(training_labels(labels, "quality", rows), "doc_id")
+    examples = chosen.select("label", *(column.alias(name) for name, column in of.items()))
+    return learn_rules(stored(examples.coalesce(4), "quality-examples"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document."""
     return score_quality(read(spark, root, "documents"), read(spark, root, "labels"))

@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidemark.llm.arrays import mix
+
 CHUNK_BYTES = 1 << 19
 
 _U = np.uint64
@@ -27,15 +29,6 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers so that similar numbers get unlike hashes."""
-    x = x ^ (x >> _U(30))
-    x = x * _U(0xBF58476D1CE4E5B9)
-    x = x ^ (x >> _U(27))
-    x = x * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
-
-
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -130,23 +123,6 @@ def window_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return mix(out)
 
 
-def shingle_sets(words: np.ndarray, offsets: np.ndarray, k: int) -> list[np.ndarray]:
-    """For each unit, the sorted distinct hashes of its ``k``-word shingles.
-
-    Unit i holds words ``offsets[i]`` to ``offsets[i + 1]``.  A unit of fewer
-    than ``k`` words has its whole word sequence as its one shingle, and a unit
-    without words has none.
-    """
-    windows, out = window_hashes(words, k), []
-    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        if b - a >= k:
-            own = np.sort(windows[a : b - k + 1])
-            out.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
-        else:
-            out.append(window_hashes(words[a:b], b - a) if b > a else words[:0])
-    return out
-
-
 def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a chunk's texts hold about ``size`` bytes, or are one longer text."""
     for batch in batches:
