@@ -63,8 +63,8 @@ def near_duplicate_groups(docs: DataFrame, how: s.Similarity = DOCUMENTS, orders
 
 
 def _links(docs: DataFrame, how: s.Similarity, pairs: DataFrame, orders: int) -> DataFrame:
-    wanted = pairs.select(F.col("a").alias("fp")).union(pairs.select("b"))
-    return s.similar(pairs, s.whole_sets(docs, how, wanted, orders), how, orders)
+    pairs = s.meeting(pairs, s.whole_sets(docs, how, s.ends(pairs), orders), how, orders)
+    return s.similar(pairs, s.whole_sets(docs, how, s.ends(pairs)), how)
 
 
 def _with_groups(units: DataFrame, groups: DataFrame) -> DataFrame:

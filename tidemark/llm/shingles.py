@@ -10,8 +10,8 @@ found exactly, without comparing all pairs:
 * Hashes of one prefix only, nearly all, drop out in the first shuffle.  Its
   rows are packed arrays, so it costs little per hash.
 * Sizes and positions bound the overlap of two sets that share a hash
-  (``Similarity.possible``), and hashes under further orders can rule out more,
-  before ``similar`` compares whole sets.
+  (``Similarity.possible``), and prefixes under further orders can rule out more
+  (``meeting``), before ``similar`` compares whole sets.
 * A hash that very many sets share doesn't pair them all: first each set meets
   only the ``pivots`` of its hashes, which settles most.
 
@@ -21,12 +21,11 @@ many, so cost one row for each task that meets them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,10 +118,13 @@ def sets_of(column: pa.Array, how: Similarity) -> Sets:
     owners, found = [], []
     for k in range(max(1, how.min_words), how.k + 1):
         own = np.flatnonzero(count == k if k < how.k else count >= k)
+        if not len(own):
+            continue
         at = ranges(first[own], count[own] - k + 1)
         owners.append(np.repeat(own, count[own] - k + 1))
         found.append(window_hashes(words, k)[at])
-    owner, hashes = np.concatenate(owners), np.concatenate(found) >> _U(64 - _HASH_BITS)
+    owner = np.concatenate([*owners, np.zeros(0, np.int64)])
+    hashes = np.concatenate([*found, np.zeros(0, _U)]) >> _U(64 - _HASH_BITS)
     parts = []
     for low in range(0, max(1, len(row)), 1 << 16):  # unit and hash share 64 bits, so that one sort orders both
         own = slice(None) if len(row) <= 1 << 16 else (owner >= low) & (owner < low + (1 << 16))
@@ -282,11 +284,13 @@ def pairs(left: DataFrame, right: DataFrame, how: Similarity, where: Column | No
 
 
 def whole_sets(docs: DataFrame, how: Similarity, wanted: DataFrame, orders: int = 0) -> DataFrame:
-    """The sets with the fingerprints ``wanted`` (fp): fp, n, hashes and heads, packed.
+    """The sets with the fingerprints ``wanted`` (fp): fp, n and the packed hashes.
 
-    A head is the prefix of the set under another order of all hashes; ``heads``
-    has one for each of the ``orders``.  Tasks know the wanted sets from a filter
-    of fixed size, which may let others through; nothing misses.
+    With ``orders`` not the whole sets but their heads: for each further order of
+    all hashes, the prefix of the set, packed one after the other.
+
+    Tasks know the wanted sets from a filter of fixed size, which may let others
+    through; nothing misses.
     """
     spark = docs.sparkSession
     bit = F.col("fp").bitwiseAND(F.lit(FILTER_BITS - 1))
@@ -308,58 +312,69 @@ def whole_sets(docs: DataFrame, how: Similarity, wanted: DataFrame, orders: int
             keep = keep[_unseen(fp[keep], seen)]
             sets, fp = sets.take(keep), fp[keep]
             held = [sets.hashes[a:b] for a, b in zip(sets.offsets[:-1], sets.offsets[1:], strict=True)]
-            heads = [[_head(own, order, how.prefix(len(own))) for order in range(orders)] for own in held]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(fp), pa.array(sets.n), pa.array([h.tobytes() for h in held], pa.binary()), pa.array(heads, pa.list_(pa.binary()))],
-                ["fp", "n", "hashes", "heads"],
-            )
+            if orders:
+                held = [np.concatenate([_head(own, i, how.prefix(len(own))) for i in range(orders)]) for own in held]
+            data = pa.array([own.tobytes() for own in held], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(fp), pa.array(sets.n), data], ["fp", "n", "hashes"])
+
+    found = docs.select("text").mapInArrow(chosen, "fp long, n long, hashes binary")
+    return stored(found.dropDuplicates(["fp"]), "shingle-whole-sets")
+
 
-    found = docs.select("text").mapInArrow(chosen, "fp long, n long, hashes binary, heads array<binary>")
-    return stored(found, "shingle-whole-sets").dropDuplicates(["fp"])
+def _head(hashes: np.ndarray, order: int, size: int) -> np.ndarray:
+    """The ``size`` lowest places that the hashes have in an order of all hashes."""
+    places = mix(hashes + _U((order + 1) << _HASH_BITS))
+    return np.partition(places, size - 1)[:size] if size < len(places) else places
 
 
-def _head(hashes: np.ndarray, order: int, size: int) -> bytes:
-    """The first ``size`` hashes when hashes are ordered by another hash of them."""
-    if size >= len(hashes):
-        return hashes.tobytes()
-    return hashes[np.argpartition(mix(hashes + _U((order + 1) << _HASH_BITS)), size)[:size]].tobytes()
+def similar(candidates: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
+    """Those of the pairs ``candidates`` (a, b) whose whole ``sets`` are similar."""
 
+    def enough(a: np.ndarray, b: np.ndarray, n: int, m: int) -> bool:
+        return (how.num + how.den) * _common(a, b) >= how.num * (n + m)
 
-def similar(candidates: DataFrame, sets: DataFrame, how: Similarity, orders: int = 0) -> DataFrame:
-    """Those of the pairs ``candidates`` (a, b) whose sets are similar.
+    return _pairs_with(candidates, sets, enough)
 
-    With ``orders``, only pairs whose heads share a hash under each further
-    order get as far as their whole sets.
+
+def meeting(candidates: DataFrame, heads: DataFrame, how: Similarity, orders: int) -> DataFrame:
+    """Those of the pairs ``candidates`` (a, b) that can be similar as far as their ``heads`` show.
+
+    Up to the place where the first of two heads ends, both sets are known in
+    full.  Of similar sets, either lacks no more hashes of the other there than
+    their sizes allow in all.
     """
 
-    def with_both(pairs: DataFrame, column: str) -> DataFrame:
-        a = sets.select(F.col("fp").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("set_a"))
-        b = sets.select(F.col("fp").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("set_b"))
-        return pairs.join(a, "a").join(b, "b")
+    def allowed(a: np.ndarray, b: np.ndarray, n: int, m: int) -> bool:
+        least = -(-how.num * (n + m) // (how.num + how.den))
+        for x, y in zip(np.split(a, orders), np.split(b, orders), strict=True):
+            upto = min(x.max() if len(x) < n else _U(2**64 - 1), y.max() if len(y) < m else _U(2**64 - 1))
+            x, y = x[x <= upto], y[y <= upto]
+            common = _common(x, y)
+            if not common or len(x) - common > n - least or len(y) - common > m - least:
+                return False
+        return True
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            common = common_hashes(batch.column("set_a"), batch.column("set_b"))
-            n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array((how.num + how.den) * common >= how.num * n))
+    return _pairs_with(candidates, heads, allowed)
 
-    def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    both = np.sort(np.concatenate((a, b)))
+    return np.count_nonzero(both[1:] == both[:-1])
+
+
+def _pairs_with(candidates: DataFrame, sets: DataFrame, test: Callable[[np.ndarray, np.ndarray, int, int], bool]) -> DataFrame:
+    def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            meets = np.ones(batch.num_rows, bool)
-            for order in range(orders):
-                heads = [pc.list_element(batch.column(side), order) for side in ("set_a", "set_b")]
-                meets &= common_hashes(*heads) > 0
-            yield batch.select(["a", "b"]).filter(pa.array(meets))
-
-    if orders:
-        candidates = with_both(candidates, "heads").mapInArrow(meeting, "a long, b long")
-    return stored(with_both(candidates, "hashes").mapInArrow(verified, "a long, b long"), "similar-sets")
-
-
-def common_hashes(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """How many hashes the two packed sets of each row share."""
-    out = np.zeros(len(left), np.int64)
-    for i, (a, b) in enumerate(zip(left, right, strict=True)):
-        both = np.sort(np.frombuffer(a.as_py() + b.as_py(), _U))
-        out[i] = np.count_nonzero(both[1:] == both[:-1])
-    return out
+            columns = (batch.column(name).to_pylist() for name in ("set_a", "set_b", "n_a", "n_b"))
+            passed = [test(np.frombuffer(a, _U), np.frombuffer(b, _U), n, m) for a, b, n, m in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    for side in ("a", "b"):
+        own = sets.select(F.col("fp").alias(side), F.col("n").alias(f"n_{side}"), F.col("hashes").alias(f"set_{side}"))
+        candidates = candidates.join(own, side)
+    return stored(candidates.mapInArrow(tested, "a long, b long"), "similar-sets")
+
+
+def ends(pairs: DataFrame) -> DataFrame:
+    """The fingerprints (fp) that stand in the pairs (a, b)."""
+    return pairs.select(F.col("a").alias("fp")).union(pairs.select("b"))

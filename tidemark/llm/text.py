@@ -23,8 +23,6 @@ from tidemark.llm.arrays import mix
 CHUNK_BYTES = 1 << 19
 
 _U = np.uint64
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -57,7 +55,7 @@ class Texts:
         held = column.buffers()[2]
         data = np.frombuffer(held, np.uint8) if held else np.zeros(0, np.uint8)
         data = data[offsets[0] : offsets[-1]]
-        return cls(_LOWER[data] if lower else data, offsets - offsets[0])
+        return cls(data | (data - np.uint8(65) < 26).view(np.uint8) << 5 if lower else data, offsets - offsets[0])
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
