@@ -8,7 +8,7 @@ positions allow enough overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import shingles as s
@@ -26,25 +26,24 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
     document's repeated lines; documents without any are left out.  Lines of
     fewer than five words say too little to count as repeats.
 
-    A line that very many near copies share would pair them all.  So each line
-    first meets only the pivots of its tokens, and then lines that have no earlier
-    match so far meet all earlier lines that their tokens lead to.
+    A token that very many near copies share would pair them all.  So each line
+    first meets, for each of its tokens, one line from well before it, and then
+    lines without a match so far meet all earlier lines that their tokens lead to.
     """
     prepare(docs.sparkSession)
     units, counts = s.describe(docs, how)
-    postings = s.shared_prefixes(docs, how, units, s.most_frequent(counts))
     place = F.struct("doc_id", "line")
     lines = stored(units.groupBy("fp").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "lines")
-    pairs = stored(s.pairs(postings, s.pivots(postings), how), "lines")
-    later = _later(docs, how, pairs, lines)
+    postings = s.shared_prefixes(docs, how, units, s.most_frequent(counts)).join(lines.select("fp", "first"), "fp")
+    postings = stored(_with_level(postings, lines), "lines")
+    sets = s.whole_sets(docs, how, postings.select("fp"))
+
+    early = stored(s.pairs(postings, _earlier_pivots(postings), how, F.col("x.level") == F.col("y.level")), "lines")
+    later = _later(s.similar(early, sets, how), lines)
+    unmatched = postings.join(later, "fp", "left_anti")
+    rest = s.pairs(unmatched, postings, how, F.col("y.first") < F.col("x.first")).join(early, ["a", "b"], "left_anti")
+    later = later.union(_later(s.similar(rest, sets, how), lines)).distinct()
 
-    placed = postings.join(lines.select("fp", "first"), "fp")
-    open_ = placed.join(later, "fp", "left_anti")
-    rest = stored(
-        s.pairs(open_, placed, how, F.col("y.first") < F.col("x.first")).join(pairs, ["a", "b"], "left_anti"), "lines"
-    )
-    if not rest.isEmpty():
-        later = later.union(_later(docs, how, rest, lines)).distinct()
     marked = (
         lines.join(later.withColumn("later", F.lit(True)), "fp", "left").where("copies > 1 or later")
         .select("fp", "first", F.coalesce("later", F.lit(False)).alias("later"))
@@ -55,13 +54,29 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
     )
 
 
-def _later(docs: DataFrame, how: s.Similarity, pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The later line (fp) of each pair that is similar."""
-    wanted = pairs.select(F.col("a").alias("fp")).union(pairs.select("b"))
-    found = s.similar(pairs, s.whole_sets(docs, how, wanted), how)
+def _with_level(postings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add level: each level spans as many ids as all lower ones together."""
+    start = lines.agg(F.min("first.doc_id")).first()[0] or 0
+    distance = F.col("first.doc_id").cast("double") - F.lit(float(start)) + 1
+    return postings.withColumn("level", F.floor(F.log2(distance)).cast("int"))
+
+
+def _earlier_pivots(postings: DataFrame) -> DataFrame:
+    """For each token and level, the posting on lower levels with the fewest rarer tokens before it.
+
+    Of near copies that is the most typical so far, so later ones mostly match it.
+    """
+    best = postings.groupBy("hash", "level").agg(F.min(F.struct("pos", "fp", "n")).alias("best"))
+    lower = Window.partitionBy("hash").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    found = best.select("hash", "level", F.min("best").over(lower).alias("best")).where("best is not null")
+    return found.select("hash", "level", "best.fp", "best.n", "best.pos")
+
+
+def _later(similar: DataFrame, lines: DataFrame) -> DataFrame:
+    """The later line (fp) of each similar pair."""
     first = lines.select("fp", "first")
     return stored(
-        found.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
+        similar.join(first.toDF("a", "first_a"), "a").join(first.toDF("b", "first_b"), "b")
         .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("fp")).distinct(),
         "lines",
     )
