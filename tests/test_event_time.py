@@ -37,8 +37,8 @@ def _arrivals(spark, seconds, key="a"):
     return with_watermark_position(_rows(spark, seconds, key), ["seq"])
 
 
-def _flagged(spark, seconds, size_ms, delays, single_task_rows=2_000_000):
-    return with_closed_flags(_rows(spark, seconds), ["seq"], "ts_ms", size_ms, delays, single_task_rows)
+def _flagged(spark, seconds, size_ms, delays):
+    return with_closed_flags(_rows(spark, seconds), ["seq"], "ts_ms", size_ms, delays)
 
 
 def test_bounded_disorder_drops_rows_of_closed_windows(spark):
@@ -198,15 +198,14 @@ def test_lateness_updates_match_simulation_on_table(spark, folder):
     assert got == expected
 
 
-@pytest.mark.parametrize("single_task_rows", [2_000_000, 0])
-def test_closed_flags_equal_watermark_rule(spark, single_task_rows):
+def test_closed_flags_equal_watermark_rule(spark):
     # Random arrival of made-up event times, compared with the rule on m from the ordered scan;
     # a zero row limit sends the first-arrival table through the distributed scan.
     import random
 
     rnd = random.Random(5)
     seconds = [rnd.randint(-20, 400) for _ in range(600)]
-    flagged = _flagged(spark, seconds, 5000, [0, 5000, 10000], single_task_rows).select(
+    flagged = _flagged(spark, seconds, 5000, [0, 5000, 10000]).select(
         "seq", "window_end_ms", "closed_after_0", "closed_after_5000", "closed_after_10000"
     )
     with_m = _arrivals(spark, seconds).select("seq", "m")
@@ -216,8 +215,7 @@ def test_closed_flags_equal_watermark_rule(spark, single_task_rows):
             assert r[f"closed_after_{d}"] == expected, (r, d)
 
 
-@pytest.mark.parametrize("single_task_rows", [2_000_000, 0])
-def test_reached_flag_equals_watermark_rule(spark, single_task_rows):
+def test_reached_flag_equals_watermark_rule(spark):
     # Made-up whole-second times in random arrival order.
     import random
 
@@ -226,7 +224,7 @@ def test_reached_flag_equals_watermark_rule(spark, single_task_rows):
     rnd = random.Random(9)
     seconds = [rnd.randint(-30, 300) for _ in range(500)]
     flagged = with_reached_flag(
-        _rows(spark, seconds), ["seq"], "ts_ms", F.col("ts_ms") + 1000, 1000, "late", single_task_rows
+        _rows(spark, seconds), ["seq"], "ts_ms", F.col("ts_ms") + 1000, 1000, "late"
     )
     with_m = _arrivals(spark, seconds).select("seq", "m")
     for r in flagged.join(with_m, "seq").collect():

@@ -59,34 +59,27 @@ def test_native_jobs_run_no_python(spark, module, name):
     assert not [node for node in PYTHON_NODES if node in plan], plan
 
 
-def _single_partition_inputs(plan: str) -> list[str]:
-    """The plan lines directly below each single-partition exchange."""
-    rows = plan.splitlines()
-    found = []
-    for i, row in enumerate(rows):
-        if "Exchange SinglePartition" in row and i + 1 < len(rows):
-            found.append(rows[i + 1])
-    return found
-
-
-GATHERING = [
-    # Window-closing jobs gather their per-cell table for the running minimum.
-    (lines, "custom_watermark_window_count", True),
-    (readings, "late_reading_counts_hourly", True),
-    # Ordered scans checkpoint their per-slice carry table before the final plan.
-    (lines, "watermark_trace", False),
-    (readings, "rolling_min_temperature", False),
+CLOSING = [
+    (lines, "custom_watermark_window_count"),
+    (lines, "early_firing_window_counts"),
+    (readings, "late_reading_counts_hourly"),
 ]
 
 
-@pytest.mark.parametrize("module,name,gathers", GATHERING, ids=[n for _, n, _ in GATHERING])
-def test_single_partition_exchanges_only_gather_small_tables(spark, module, name, gathers):
+@pytest.mark.parametrize("module,name", CLOSING, ids=[n for _, n in CLOSING])
+def test_window_closing_leaves_raw_rows_where_they_are(spark, module, name):
+    """Rows meet the small lookup table of closed windows by a broadcast, and only aggregates are shuffled."""
     plan = _plan(getattr(module, name)(spark, _root()))
-    gathered = _single_partition_inputs(plan)
-    assert bool(gathered) == gathers, plan
-    for child in gathered:
-        assert re.search(r"Union|Aggregate|Project|Filter|Scan ExistingRDD|Exchange", child), child
-        assert "FileScan" not in child, child
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+    assert "SortAggregate" not in plan, plan
+    rows = plan.splitlines()
+    shuffled = [rows[i + 1] for i, row in enumerate(rows) if re.search(r"\bExchange (hash|Single)", row)]
+    assert shuffled and all("Aggregate" in row for row in shuffled), plan
+
+
+@pytest.mark.parametrize("module,name", [(lines, "watermark_trace"), (readings, "rolling_min_temperature")])
+def test_ordered_scans_gather_nothing_in_one_task(spark, module, name):
+    assert "Exchange SinglePartition" not in _plan(getattr(module, name)(spark, _root()))
 
 
 def test_filters_and_columns_reach_the_scan(spark):

@@ -30,7 +30,8 @@ def decimal_digit_table() -> tuple[str, str]:
 
 
 # A time token: optional sign, then one or more decimal digits of any script.
-SECONDS_TOKEN_PATTERN = r"^[+-]?\p{Nd}+$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+SECONDS_TOKEN_PATTERN = r"^[+-]?\p{Nd}+\z"
 
 
 def key_seconds_fields(line: Column) -> tuple[Column, Column]:
@@ -72,16 +73,31 @@ def _expand_scientific(text: Column) -> Column:
 def plain_double_text(value: Column) -> Column:
     """Render a double as the shortest decimal that reads back to the same value.
 
-    The JVM already picks the shortest digits but switches to scientific form
-    outside [1e-3, 1e7); this rewrites such text in plain positional form with
-    at least one digit after the point (``10000000.0``, ``0.0001``).  Null stays
-    null; NaN and infinities keep their names.  The rewrite sits inside a
-    lambda so it runs only for scientific text rather than being hoisted and
-    evaluated for every row.
+    The JVM switches to scientific form outside [1e-3, 1e7); this rewrites such
+    text in plain positional form with at least one digit after the point
+    (``10000000.0``, ``0.0001``).  Before version 19 the JVM also writes 16 or more digits for
+    some doubles that fewer identify (2e23); where the text is that long, a
+    shorter one is used if it reads back alike.  Null stays null; NaN and
+    infinities keep their names.  The rewrite sits inside a lambda so it runs
+    only for scientific text rather than being hoisted and evaluated for every
+    row.
     """
     text = value.cast("string")
-    rewritten = F.get(F.transform(F.array(text), _expand_scientific), 0)
-    return F.when(text.contains("E"), rewritten).otherwise(text)
+    rewritten = F.get(F.transform(F.array(value), lambda v: _positional(_short_text(v))), 0)
+    return F.when(text.contains("E") | (F.length(text) > 16), rewritten).otherwise(text)
+
+
+def _short_text(value: Column) -> Column:
+    """The text of a double with 15 or 16 digits if they identify it, else as the JVM writes it."""
+    text = value.cast("string")
+    digits = F.length(F.regexp_replace(F.substring_index(text, "E", 1), r"^-?0\.0*|[-.]", ""))
+    short = [F.replace(F.format_string(f"%.{n - 1}E", value), F.lit("E+"), F.lit("E")) for n in (15, 16)]
+    same = [F.when((digits > n) & (x.try_cast("double") == value), x) for n, x in zip((15, 16), short, strict=True)]
+    return F.coalesce(*same, text)
+
+
+def _positional(text: Column) -> Column:
+    return F.when(text.contains("E"), _expand_scientific(text)).otherwise(text)
 
 
 def sensor_reading_text(sensor_id: Column, ts_ms: Column, temperature: Column) -> Column:
@@ -108,7 +124,7 @@ def split_words(s: Column, delimiter: str = "#") -> Column:
     none.  A null string gives null.
     """
     quoted = "\\Q" + delimiter + "\\E"
-    stripped = F.regexp_replace(s, f"({quoted})+$", "")
+    stripped = F.regexp_replace(s, f"({quoted})+\\z", "")
     return (
         F.when(s == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -130,8 +146,8 @@ def word_rows(s: Column, delimiter: str = "#") -> Column:
 
 
 # Payload of a reading message: sensor id, epoch ms and temperature.
-TS_FIELD_PATTERN = r"^-?[0-9]+$"
-TEMPERATURE_FIELD_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TS_FIELD_PATTERN = r"^-?[0-9]+\z"
+TEMPERATURE_FIELD_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def reading_payload_fields(value: Column) -> tuple[Column, Column, Column]:

@@ -98,9 +98,9 @@ def early_firing_counts(df: DataFrame, key: str, ts_col: str, closed: str, tick_
     tick slot, so a window's work is bounded by ``size / tick`` whatever its
     row count.
     """
-    kept = df.where(~F.col(closed))
+    kept = df.where(~F.col(closed) & F.col("window_start_ms").isNotNull() & F.col("window_end_ms").isNotNull())
     ts = F.col(ts_col)
-    slot = ts - F.pmod(ts, F.lit(tick_ms))
+    slot = F.try_subtract(ts, F.pmod(ts, F.lit(tick_ms)))
     per_slot = kept.groupBy(key, "window_start_ms", "window_end_ms", slot.alias("_slot")).agg(
         F.count(F.lit(1)).alias("_n")
     )
@@ -132,11 +132,11 @@ def followup_timer_firings(df: DataFrame, key: str, ts_col: str, fires_at_once:
     ``fires_at_once``) and waits otherwise.  Because the watermark never
     decreases, every waiting registration of a (key, time) precedes every
     immediate one: the waiting ones share a single firing and each immediate
-    one fires on its own.
+    one fires on its own.  A time too far away for a 64-bit integer never comes.
     """
-    fire = F.col(ts_col) + F.lit(offset_ms)
+    fire = F.try_add(ts_col, F.lit(offset_ms))
     waits = ~F.col(fires_at_once)
-    grouped = df.groupBy(F.col(key).alias("key"), fire.alias("fire_ms")).agg(
+    grouped = df.where(fire.isNotNull()).groupBy(F.col(key).alias("key"), fire.alias("fire_ms")).agg(
         F.count_if(waits).alias("_waiting"), F.count_if(~waits).alias("_immediate")
     )
     n = F.when(F.col("_waiting") > 0, 1).otherwise(0) + F.col("_immediate")

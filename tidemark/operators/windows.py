@@ -52,13 +52,16 @@ def with_sliding_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: int)
 def exact_mean(value: Column | str) -> Column:
     """Mean of the non-null values, null when there are none.
 
-    The sum is taken in a wide decimal, which is associative, so the result is
-    the same however the rows are split between tasks and partial aggregates.
+    Where the decimal type holds all values exactly, as it does readings, the sum
+    is taken in it, so the result is the same however the rows are split between
+    tasks and partial aggregates.  NaN, infinities and values too small or large
+    for it make the sum a plain one of doubles.
     """
     v = F.col(value) if isinstance(value, str) else value
-    n = F.count(v)
-    total = F.sum(v.cast(EXACT_SUM_TYPE)).cast("double")
-    return F.when(n > 0, total / n)
+    exact = v.try_cast(EXACT_SUM_TYPE)
+    fits = F.coalesce(F.bool_and(F.coalesce(exact.cast("double") == v, v.isNull())), F.lit(True))
+    total = F.when(fits, F.try_sum(exact).cast("double"))
+    return F.coalesce(total, F.sum(v)) / F.nullif(F.count(v), F.lit(0))
 
 
 def high_low(value: str) -> list[Column]:

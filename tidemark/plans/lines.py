@@ -156,7 +156,7 @@ def late_row_side_output(
     late_path = late_path or scratch_path(spark, "late_row_side_output/late")
     main_path = main_path or scratch_path(spark, "late_row_side_output/main")
     flagged = with_reached_flag(
-        valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", F.col("ts_ms") + F.lit(SECOND_MS), SECOND_MS, "is_late"
+        valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", F.try_add("ts_ms", F.lit(SECOND_MS)), SECOND_MS, "is_late"
     ).select("line_id", "key", "ts_ms", "is_late")
     write_side_output(flagged.where("is_late").drop("is_late"), late_path)
     write_side_output(flagged.where("NOT is_late").drop("is_late"), main_path)
@@ -177,7 +177,7 @@ def event_time_followup_timers(spark: SparkSession, root: str) -> DataFrame:
     threshold on a one-second grid.
     """
     flagged = with_reached_flag(
-        valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", F.col("ts_ms") + F.lit(5000 + SECOND_MS), SECOND_MS,
+        valid_lines(spark, root), ARRIVAL_ORDER, "ts_ms", F.try_add("ts_ms", F.lit(5000 + SECOND_MS)), SECOND_MS,
         "_fires_at_once",
     )
     return followup_timer_firings(flagged, "key", "ts_ms", "_fires_at_once", 5000)

@@ -17,6 +17,9 @@ from tidemark.sinks.files import read_output, write_batch
 from tidemark.sources import stream_table
 from tidemark.streaming.runner import run_to_files
 
+# Largest distance from 1970, in milliseconds, at which Spark can state a time.
+MOST_MS = 9 * 10**15
+
 
 def live_processing_time_window_min(
     spark: SparkSession,
@@ -87,7 +90,7 @@ def native_stream_window_count(
     lines = stream_table(spark, root, "text_lines", ["line"], max_files_per_trigger)
     events = lines.select(key.alias("key"), ts_ms.alias("ts_ms")).where(F.col("ts_ms").isNotNull())
     counts = (
-        events.withColumn("event_time", F.timestamp_millis("ts_ms"))
+        events.where(F.col("ts_ms").between(-MOST_MS, MOST_MS)).withColumn("event_time", F.timestamp_millis("ts_ms"))
         .withWatermark("event_time", "5 seconds")
         .groupBy("key", F.window("event_time", "5 seconds"))
         .agg(F.count(F.lit(1)).alias("row_count"))

@@ -90,13 +90,16 @@ def temperature_quantiles_per_sensor_hour_approx(spark: SparkSession, root: str)
 def reading_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions of each sensor's readings split by event-time gaps of 10 s or more."""
     df = readings(spark, root, ["sensor_id", "ts_ms", "temperature"])
+    exact = F.col("temperature").try_cast(EXACT_SUM_TYPE)
     sessions = gap_sessions(
         df,
         ["sensor_id"],
         "ts_ms",
         10_000,
         sums={
-            "_temp_sum": F.col("temperature").cast(EXACT_SUM_TYPE),
+            "_temp_sum": exact,
+            "_temp_plain": F.col("temperature"),
+            "_temp_inexact": F.coalesce(exact.cast("double") != F.col("temperature"), F.col("temperature").isNotNull()).cast("long"),
             "_temp_n": F.col("temperature").isNotNull().cast("long"),
         },
     )
@@ -105,7 +108,10 @@ def reading_sessions(spark: SparkSession, root: str) -> DataFrame:
         "session_start_ms",
         "session_end_ms",
         "row_count",
-        F.when(F.col("_temp_n") > 0, F.col("_temp_sum").cast("double") / F.col("_temp_n")).alias("avg_temperature"),
+        F.when(
+            F.col("_temp_n") > 0,
+            F.when(F.col("_temp_inexact") == 0, F.col("_temp_sum").cast("double")).otherwise(F.col("_temp_plain")) / F.col("_temp_n"),
+        ).alias("avg_temperature"),
     )
 
 

@@ -28,8 +28,8 @@ RETURN SELECT w AS word, CAST(octet_length(encode(w, 'UTF-16BE')) DIV 2 AS INT)
 FROM (
   SELECT explode(
     CASE WHEN s = '' THEN array('')
-         WHEN regexp_replace(s, '#+$', '') = '' THEN CAST(array() AS ARRAY<STRING>)
-         ELSE split(regexp_replace(s, '#+$', ''), '#', -1) END) AS w
+         WHEN regexp_replace(s, '#+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>)
+         ELSE split(regexp_replace(s, '#+\\\\z', ''), '#', -1) END) AS w
 )
 """
 
@@ -85,8 +85,8 @@ _WORDS_SQL = """
 WITH w AS (
   SELECT row_id, s,
          CASE WHEN s = '' THEN ['']
-              WHEN regexp_replace(s, '#+$', '') = '' THEN []::VARCHAR[]
-              ELSE string_split(regexp_replace(s, '#+$', ''), '#') END AS words
+              WHEN regexp_replace(s, '#+\\\\z', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(s, '#+\\\\z', ''), '#') END AS words
   FROM tag_strings
 ), e AS (
   SELECT row_id, s, unnest(words) AS word FROM w

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings every job relies on.  Times in the tables are epoch based and
 # window bounds are reported in UTC; AQE re-plans joins and shuffles at run
@@ -58,6 +58,17 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Later steps start from files that every executor can read, whichever
+    executor is lost, and Spark plans joins by the table's true size.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -67,6 +67,11 @@ class SnapshotTable:
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
     def versions(self) -> list[int]:
+        """The committed versions."""
+        return [version for version, committed in self._folders() if committed]
+
+    def _folders(self) -> list[tuple[int, bool]]:
+        """Every version with a folder, and whether its write committed."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -74,8 +79,8 @@ class SnapshotTable:
         found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
+            if name.startswith("v="):
+                found.append((int(name[2:]), fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))))
         return sorted(found)
 
     def _folder(self, version: int) -> str:
@@ -88,8 +93,8 @@ class SnapshotTable:
         return self.spark.read.parquet(self._folder(versions[-1]))
 
     def commit(self, df: DataFrame) -> int:
-        versions = self.versions()
-        version = (versions[-1] + 1) if versions else 1
+        """Write ``df`` as the next version; folders that an interrupted commit left are passed over."""
+        version = max((number for number, _ in self._folders()), default=0) + 1
         df.write.mode("errorifexists").parquet(self._folder(version))
         return version
 

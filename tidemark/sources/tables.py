@@ -106,18 +106,26 @@ def stream_table(
 ) -> DataFrame:
     """Read one table incrementally as a file stream with its declared schema.
 
-    The folder may hold other tables, so files are matched by name
-    (``<name>.parquet`` unless ``file_glob`` says otherwise, for a folder of
-    part files).  New files that land in the folder later are picked up by the
-    next micro-batch, and the files already read are recorded in the query's
-    checkpoint.
+    A table that is a folder of part files streams from that folder.  For one
+    that is a single file, Spark watches the folder it lies in, where files are
+    matched by name (``<name>.parquet`` unless ``file_glob`` says otherwise).  New files
+    that land in the folder later are picked up by the next micro-batch, and the
+    files already read are recorded in the query's checkpoint.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", file_glob or f"{name}.parquet")
-    )
+    path = table_path(root, name)
+    own_folder = file_glob is None and _is_folder(spark, path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if not own_folder:
+        reader = reader.option("pathGlobFilter", file_glob or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.parquet(root)
+    df = reader.parquet(path if own_folder else root)
     return df.select(*columns) if columns else df
 
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it names."""
+    sc = spark.sparkContext
+    place = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(sc._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
