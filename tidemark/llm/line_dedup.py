@@ -28,7 +28,8 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
 
     A token that very many near copies share would pair them all.  So each line
     first meets, for each of its tokens, one line from well before it, and then
-    lines without a match so far meet all earlier lines that their tokens lead to.
+    lines without a match so far meet all earlier lines that their tokens lead to,
+    if the sketches of both allow a match.
     """
     prepare(docs.sparkSession)
     units, counts = s.describe(docs, how)
@@ -40,8 +41,10 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
 
     early = stored(s.pairs(postings, _earlier_pivots(postings), how, F.col("x.level") == F.col("y.level")), "lines")
     later = _later(s.similar(early, sets, how), lines)
-    unmatched = postings.join(later, "fp", "left_anti")
-    rest = s.pairs(unmatched, postings, how, F.col("y.first") < F.col("x.first")).join(early, ["a", "b"], "left_anti")
+    sketched = postings.join(sets.select("fp", "sketch"), "fp")
+    unmatched = sketched.join(later, "fp", "left_anti")
+    earlier = (F.col("y.first") < F.col("x.first")) & how.near("x", "y")
+    rest = s.pairs(unmatched, sketched, how, earlier).join(early, ["a", "b"], "left_anti")
     later = later.union(_later(s.similar(rest, sets, how), lines)).distinct()
 
     marked = (

@@ -75,6 +75,12 @@ class Similarity:
         )
 
 
+    def near(self, a: str, b: str) -> Column:
+        """Whether sets can be similar, from their sketches: each bit that differs is a hash only one of them has."""
+        differ = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(8))
+        return (self.den + self.num) * differ <= (self.den - self.num) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 @dataclass
 class Sets:
     """The sets of a chunk's units: set i is ``hashes[offsets[i]:offsets[i + 1]]``, in order."""
@@ -93,6 +99,16 @@ class Sets:
         sums = np.concatenate((np.zeros(1, _U), np.cumsum(mix(self.hashes), dtype=_U)))
         return mix(sums[self.offsets[1:]] - sums[self.offsets[:-1]] + self.n.astype(_U)).view(np.int64)
 
+    def sketches(self) -> np.ndarray:
+        """512 bits for each set, as eight numbers: every hash of the set flips one of them."""
+        out = []
+        for low in range(0, len(self.n), 1024):
+            ends = self.offsets[low : low + 1025]
+            owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+            flips = np.bincount(owner << 9 | (self.hashes[ends[0] : ends[-1]] & _U(511)).astype(np.int64), minlength=(len(ends) - 1) << 9)
+            out.append(np.packbits((flips & 1).astype(np.uint8)).view(np.int64))
+        return np.concatenate([*out, np.zeros(0, np.int64)])
+
     def take(self, keep: np.ndarray) -> Sets:
         n = self.n[keep]
         return Sets(self.row[keep], self.line[keep], self.hashes[ranges(self.offsets[:-1][keep], n)], np.concatenate(([0], np.cumsum(n))))
@@ -284,7 +300,7 @@ def pairs(left: DataFrame, right: DataFrame, how: Similarity, where: Column | No
 
 
 def whole_sets(docs: DataFrame, how: Similarity, wanted: DataFrame, orders: int = 0) -> DataFrame:
-    """The sets with the fingerprints ``wanted`` (fp): fp, n and the packed hashes.
+    """The sets with the fingerprints ``wanted`` (fp): fp, n, sketch and the packed hashes.
 
     With ``orders`` not the whole sets but their heads: for each further order of
     all hashes, the prefix of the set, packed one after the other.
@@ -315,9 +331,10 @@ def whole_sets(docs: DataFrame, how: Similarity, wanted: DataFrame, orders: int
             if orders:
                 held = [np.concatenate([_head(own, i, how.prefix(len(own))) for i in range(orders)]) for own in held]
             data = pa.array([own.tobytes() for own in held], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(fp), pa.array(sets.n), data], ["fp", "n", "hashes"])
+            sketches = pa.ListArray.from_arrays(pa.array(np.arange(0, 8 * len(fp) + 1, 8), pa.int32()), pa.array(sets.sketches()))
+            yield pa.RecordBatch.from_arrays([pa.array(fp), pa.array(sets.n), sketches, data], ["fp", "n", "sketch", "hashes"])
 
-    found = docs.select("text").mapInArrow(chosen, "fp long, n long, hashes binary")
+    found = docs.select("text").mapInArrow(chosen, "fp long, n long, sketch array<long>, hashes binary")
     return stored(found.dropDuplicates(["fp"]), "shingle-whole-sets")
 
 
