@@ -32,6 +32,8 @@ LENGTH = 5
 NEIGHBOURS = 15
 BLOCK = 64
 TOXIC = 0.3
+#: Combinations of terms a task remembers the neighbours of.
+REMEMBERED = 20_000
 
 _U = np.uint64
 
@@ -163,11 +165,15 @@ class BlockIndex:
         return cls(codes, idf, ids[by_place], labels[by_place], starts, place[owner][order], weights[order], highest.reshape(len(codes), blocks), float(prior))
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the highest cosines above 0, and these; ties go to the earlier example."""
+        """The examples with the highest cosines above 0, and these; of equal ones any.
+
+        A block can't improve on what is found if no cosine in it can exceed the
+        lowest of that.
+        """
         bounds = weight @ self.highest[term]
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
+            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] <= cosines[-1] + 1e-12:
                 break
             cell = term * self.highest.shape[1] + block
             count = self.starts[cell + 1] - self.starts[cell]
@@ -224,19 +230,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        terms = Terms(index.codes)
+        terms, known = Terms(index.codes), {}
         for batch in chunks(batches, "text"):
+            if len(known) > REMEMBERED:
+                known.clear()
             owner, term, times = terms.counts(Texts.of(batch.column("text"), lower=True))
             weight = weigh(owner, term, times, index.idf, batch.num_rows)
             scores, evidence = np.full(batch.num_rows, index.prior), [[] for _ in range(batch.num_rows)]
             rows, first = np.unique(owner, return_index=True)
             for row, a, b in zip(rows.tolist(), first.tolist(), np.append(first, len(owner))[1:].tolist(), strict=True):
-                best, cosines = index.nearest(term[a:b], weight[a:b])
-                scores[row] = index.score(best, cosines)
-                evidence[row] = [
-                    {"doc_id": i, "cosine": c, "toxic": t}
-                    for i, c, t in zip(index.ids[best].tolist(), cosines.tolist(), index.labels[best].astype(int).tolist(), strict=True)
-                ]
+                # Many texts have the same few terms, and then the same neighbours.
+                key = term[a:b].tobytes() + times[a:b].tobytes()
+                if key not in known:
+                    best, cosines = index.nearest(term[a:b], weight[a:b])
+                    columns = (index.ids[best], cosines, index.labels[best].astype(int))
+                    found = [dict(zip(("doc_id", "cosine", "toxic"), x, strict=True)) for x in zip(*(c.tolist() for c in columns), strict=True)]
+                    known[key] = index.score(best, cosines), found
+                scores[row], evidence[row] = known[key]
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(evidence, kind)], ["doc_id", "score", "evidence"])
 
