@@ -17,6 +17,9 @@ from tidemark.llm.tables import prepare, read, stored
 #: Lines of at least five words, A-Z in lower case, similar from 0.8 on.
 LINES = s.Similarity(k=5, num=4, den=5, by_line=True, lower=True, min_words=5)
 
+#: Early lines of each token that unmatched lines meet before they meet all.
+FIRST_MET = 32
+
 
 def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
     """The lines of ``docs`` (doc_id, text) that are similar to an earlier line.
@@ -27,9 +30,10 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
     fewer than five words say too little to count as repeats.
 
     A token that very many near copies share would pair them all.  So each line
-    first meets, for each of its tokens, one line from well before it, and then
-    lines without a match so far meet all earlier lines that their tokens lead to,
-    if the sketches of both allow a match.
+    first meets, for each of its tokens, one line from well before it.  Lines
+    without a match so far meet some of the first lines with the token, and those
+    still without one all earlier lines that their tokens lead to, if the sketches
+    of both allow a match.
     """
     prepare(docs.sparkSession)
     units, counts = s.describe(docs, how)
@@ -39,13 +43,15 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
     postings = stored(_with_level(postings, lines), "lines")
     sets = s.whole_sets(docs, how, postings.select("fp"))
 
-    early = stored(s.pairs(postings, _earlier_pivots(postings), how, F.col("x.level") == F.col("y.level")), "lines")
-    later = _later(s.similar(early, sets, how), lines)
-    sketched = postings.join(sets.select("fp", "sketch"), "fp")
-    unmatched = sketched.join(later, "fp", "left_anti")
+    met = stored(s.pairs(postings, _earlier_pivots(postings), how, F.col("x.level") == F.col("y.level")), "lines")
+    later = _later(s.similar(met, sets, how), lines)
+    sketched = stored(postings.join(sets.select("fp", "sketch"), "fp"), "lines")
     earlier = (F.col("y.first") < F.col("x.first")) & how.near("x", "y")
-    rest = s.pairs(unmatched, sketched, how, earlier).join(early, ["a", "b"], "left_anti")
-    later = later.union(_later(s.similar(rest, sets, how), lines)).distinct()
+    for others in (_first_of_many(sketched), sketched):
+        unmatched = sketched.join(later, "fp", "left_anti")
+        pairs = stored(s.pairs(unmatched, others, how, earlier).join(met, ["a", "b"], "left_anti"), "lines")
+        later = later.union(_later(s.similar(pairs, sets, how), lines)).distinct()
+        met = met.union(pairs)
 
     marked = (
         lines.join(later.withColumn("later", F.lit(True)), "fp", "left").where("copies > 1 or later")
@@ -75,6 +81,16 @@ def _earlier_pivots(postings: DataFrame) -> DataFrame:
     return found.select("hash", "level", "best.fp", "best.n", "best.pos")
 
 
+def _first_of_many(postings: DataFrame) -> DataFrame:
+    """For each token up to ``FIRST_MET`` postings of early lines, each the first of its share of the token's lines.
+
+    A line with many matches has one among them, so few lines with many are left to meet all others.
+    """
+    share = F.pmod("fp", F.lit(FIRST_MET))
+    first = postings.groupBy("hash", share.alias("share")).agg(F.min(F.struct("first", "fp", "n", "pos", "sketch")).alias("p"))
+    return first.select("hash", "p.*")
+
+
 def _later(similar: DataFrame, lines: DataFrame) -> DataFrame:
     """The later line (fp) of each similar pair."""
     first = lines.select("fp", "first")
