@@ -12,7 +12,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_dir, duckdb_rows
-from tidemark.plans import actions, exports, lines, logins, readings, tags, topics
+from tidemark.plans import actions, exports, lines, logins, readings, reports, tags, topics
 
 CASES = [
     (readings, "hourly_high_low"),
@@ -59,6 +59,8 @@ CASES = [
     (topics, "consume_topic_values"),
     (topics, "parse_topic_readings"),
     (topics, "topic_to_temps_upsert"),
+    (reports, "sensor_health_report"),
+    (reports, "freezing_spells"),
 ]
 
 

@@ -4,7 +4,7 @@ Built-in aggregates cover most jobs.  When a user needs an aggregate of their
 own per key and tumbling window, :func:`accumulate_by_window` runs it in two
 phases like Spark's own partial aggregation: each task folds its rows into one
 accumulator per (key, window) and emits only those accumulators; a grouped
-step merges the (at most one per task) partial accumulators of each group and
+step merges the partial accumulators of each group and
 finishes them.  A hot key therefore never gathers its rows in one place, which
 is why the accumulator must have a real ``merge``.
 
@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from tidemark.session import ship_package
 
 
+# Accumulators that a task holds before it passes them on; a group may have several partial ones.
+MOST_HELD = 50_000
+
+
 class Accumulator(Protocol):
     """An aggregate with partial states: create, add a batch of rows, merge, finish."""
 
@@ -60,6 +64,11 @@ def accumulate_by_window(
     group_cols = keys + ["window_start_ms"]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in group_cols)
 
+    def packed(accs: dict[tuple, Any]) -> pd.DataFrame:
+        out = pd.DataFrame([list(g) for g in accs], columns=group_cols)
+        out["_acc"] = [pickle.dumps(a) for a in accs.values()]
+        return out
+
     def partial(batches):
         accs: dict[tuple, Any] = {}
         for pdf in batches:
@@ -67,10 +76,11 @@ def accumulate_by_window(
                 group = group if isinstance(group, tuple) else (group,)
                 acc = accs.get(group)
                 accs[group] = accumulator.add(accumulator.create() if acc is None else acc, part)
+            if len(accs) >= MOST_HELD:
+                yield packed(accs)
+                accs = {}
         if accs:
-            out = pd.DataFrame([list(g) for g in accs], columns=group_cols)
-            out["_acc"] = [pickle.dumps(a) for a in accs.values()]
-            yield out
+            yield packed(accs)
 
     partials = rows.mapInPandas(partial, f"{key_ddl}, _acc binary")
 
