@@ -15,8 +15,12 @@ from tidemark.llm.line_dedup import remove_repeated_lines
 from tidemark.llm.mixing import mixed_documents
 from tidemark.llm.near_duplicates import keep_one_of_each_group
 from tidemark.llm.quality_classifier import keep_good
+from tidemark.llm.shingles import Similarity
 from tidemark.llm.tables import prepare, read, stored
 
+#: Documents are near duplicates from four fifths of common five-word shingles on, as lines are.
+NEAR_DUPLICATES = Similarity(k=5, num=4, den=5, lower=True, min_words=0)
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -31,7 +35,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return keep_one_of_each_group(docs)
+    return keep_one_of_each_group(docs, NEAR_DUPLICATES)
 
 
 def in_proportion(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -257,6 +257,16 @@ def test_empty_tables_give_empty_results(spark, docs, labelled):
         assert found.isEmpty()
 
 
+def test_pipeline_drops_copies_with_a_few_new_words(spark):
+    """Two new words in 100 leave 86 of 106 five-word shingles in common, three leave 81 of 111."""
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(100)]
+    copies = [[f"new{i}" if i in changed else w for i, w in enumerate(words)] for changed in ((), (20, 60), (20, 50, 80))]
+    docs = spark.createDataFrame([(i, " ".join(x), "en", "s", 1) for i, x in enumerate(copies)], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
 
