@@ -245,6 +245,56 @@ def test_licenses_inherit_from_the_nearest_directory(spark):
     }
 
 
+BSD_LICENSE = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED.
+"""
+GNU_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+
+import os
+"""
+
+
+def test_wrapped_notices_are_found(spark):
+    narrow = "\n".join(f" * {x}\n *" for x in ("Redistribution and use in source", "and binary forms, with or without", "modification, are permitted provided", "that the following conditions are met:"))
+    files = {
+        "gpl3.py": (GNU_HEADER.format("", "3"), "GPL-3.0"), "gpl2.py": (GNU_HEADER.format("", "2"), "GPL-2.0"),
+        "lgpl3.py": (GNU_HEADER.format("Lesser ", "3"), "LGPL-3.0"), "lgpl2.py": (GNU_HEADER.format("Lesser ", "2.1"), "LGPL-2.1"),
+        "agpl3.py": (GNU_HEADER.format("Affero ", "3"), "AGPL-3.0"), "bsd.c": (f"/*\n{narrow}\n */\nint main() {{}}", "BSD-3-Clause"),
+        "style.cc": ("// Copyright 2020 The Authors\n// Use of this source code is governed by a BSD-style license that can be\n// found in the LICENSE file.\n\n#include <a>", "BSD-3-Clause"),
+        "lib/LICENSE": (BSD_LICENSE, "BSD-3-Clause"), "lib/src/x.c": ("int x;", "BSD-3-Clause"),
+        "apart.txt": ("Redistribution and use in source\n" + "other words of the text\n" * 20 + "and binary forms, with or without", None),
+    }
+    other = [(f"prose/{i}", " ".join(prose(i, 50)) + " and the use of it is in this") for i in range(300)]
+    found = license_scan.scan_licenses(spark.createDataFrame([(p, t) for p, (t, _) in files.items()] + other, "path string, text string"))
+    assert {r.path: r.license for r in found.where("license is not null or path not like 'prose/%'").collect()} == {p: x for p, (_, x) in files.items()}
+
+
 def test_empty_tables_give_empty_results(spark, docs, labelled):
     none, labels = docs.limit(0), labelled[1]
     for found in (

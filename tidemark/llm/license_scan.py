@@ -1,7 +1,7 @@
 """Find the licence of every file: its own notice, or the one its directory inherits.
 
-Notices are found by the TF-IDF cosine of each line, and of whole licence files,
-to licence templates.  A file without a notice of its own has the licence of the
+Notices are found by the TF-IDF cosine of each line, of runs of adjacent lines,
+and of whole licence files, to licence templates.  A file without a notice of its own has the licence of the
 nearest directory above it that holds a licence file.
 """
 
@@ -41,6 +41,27 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    # Notices of the GNU licences differ in a word or two, so each needs its own to be told from the others.
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1",
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3",
+        "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -65,6 +86,7 @@ class Notices:
         owner, hashes = _words(Texts.of(pa.array([x for notices in templates.values() for x in notices], pa.string()), lower=True))
         self.hashes, self.term = np.unique(hashes, return_inverse=True)
         self.owner = owner
+        self.longest = int(np.bincount(owner).max())
         self.lookup = Lookup(-1)
         self.lookup.add(self.hashes, np.arange(len(self.hashes), dtype=np.int32))
 
@@ -92,12 +114,36 @@ def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), np.diff(texts.word_offsets)), texts.hashes(starts, ends)
 
 
+def _is_mark(texts: Texts) -> np.ndarray:
+    """Whether each word is punctuation only, as the marks are that begin the lines of a comment."""
+    data = texts.data
+    spoken = np.concatenate(([0], np.cumsum((data - np.uint8(48) < 10) | (data - np.uint8(97) < 26) | (data >= 128))))
+    starts, ends = texts.words
+    return spoken[ends] == spoken[starts]
+
+
+def _runs(first: np.ndarray, last: np.ndarray, row: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and text of each line with words, and of each run of such lines of a text with up to ``most`` words."""
+    held = last > first
+    first, last, row = first[held], last[held], row[held]
+    found, start = [(first, last, row)], np.arange(len(first))
+    for more in range(1, most):
+        start = start[start + more < len(first)]
+        start = start[(row[start + more] == row[start]) & (last[start + more] - first[start] <= most)]
+        if not len(start):
+            break
+        found.append((first[start], last[start + more], row[start]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def own_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = MIN_COSINE) -> DataFrame:
     """The notices of ``files`` (path, text): (path, license, cosine) for each file with one.
 
-    Every line is compared, and the whole text of licence files.  The best match
-    counts if its cosine is at least ``least``.  How rare a word is comes from
-    all files.
+    Every line is compared, runs of adjacent lines with up to twice the words of
+    the longest template, and the whole text of licence files.  So a notice is
+    found however its lines are wrapped, also in a comment: words of punctuation
+    only don't count.  The best match counts if its cosine is at least ``least``.
+    How rare a word is comes from all files.
     """
     notices = Notices(templates)
     shared = files.sparkSession.sparkContext.broadcast(notices)
@@ -122,11 +168,14 @@ def own_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
         notices = weighed.value
         for batch in chunks(batches, "text"):
             texts = Texts.of(batch.column("text"), lower=True)
-            terms = notices.lookup.get(_words(texts)[1]).astype(np.int64)
+            spoken = ~_is_mark(texts)
+            terms = notices.lookup.get(_words(texts)[1][spoken]).astype(np.int64)
+            places = texts.words[0][spoken]
             starts, ends, row = texts.lines
             whole = np.flatnonzero(batch.column("whole").to_numpy(zero_copy_only=False))
-            first = np.searchsorted(texts.words[0], np.concatenate((starts, texts.offsets[whole])))
-            last = np.searchsorted(texts.words[0], np.concatenate((ends, texts.offsets[whole + 1])))
+            first, last, row = _runs(np.searchsorted(places, starts), np.searchsorted(places, ends), row, 2 * notices.longest)
+            first = np.concatenate((first, np.searchsorted(places, texts.offsets[whole])))
+            last = np.concatenate((last, np.searchsorted(places, texts.offsets[whole + 1])))
             row = np.concatenate((row, whole))
             weight = np.concatenate(([0], np.cumsum(np.where(terms < 0, 0, notices.idf[terms] ** 2))))
             other = np.concatenate(([0], np.cumsum(terms < 0))) * notices.idf[-1] ** 2
