@@ -168,6 +168,14 @@ def test_classifiers_predict_held_out_labels(spark, labelled, score, label):
         assert score(docs, bare).select("score").distinct().count() == 1
 
 
+def test_chosen_terms_do_not_depend_on_the_split(spark):
+    """Each made-up insult is in as many examples as there are tasks, so a task may see it once."""
+    texts = [(" ".join(prose(i, 30)) + (f" grumbl{'xyz'[i // 8 % 3]}ax" if i < 24 else ""), int(i < 24)) for i in range(400)]
+    examples = spark.createDataFrame(texts, "text string, label int")
+    whole, split = (toxicity.choose_terms(x).tolist() for x in (examples.coalesce(1), examples.repartition(100)))
+    assert whole == split and {int.from_bytes(f"mbl{x}a".encode()) for x in "xyz"} <= set(whole)
+
+
 def test_keep_good_keeps_columns(labelled):
     docs, labels = labelled
     kept = quality_classifier.keep_good(docs.withColumn("measure_n_words", F.lit("x")), labels)

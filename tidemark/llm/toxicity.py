@@ -52,7 +52,11 @@ def terms_at(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def choose_terms(examples: DataFrame, most: int = TERMS) -> np.ndarray:
-    """The terms that are most significantly more frequent under one label than under the other."""
+    """The terms that are most significantly more frequent under one label than under the other.
+
+    Terms of a single example don't count.  Only the sums over all tasks tell
+    which these are, so the choice doesn't depend on how the examples are split.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[np.ndarray]] = {0: [], 1: []}
@@ -66,10 +70,7 @@ def choose_terms(examples: DataFrame, most: int = TERMS) -> np.ndarray:
         for label, parts in held.items():
             if parts:
                 codes, texts = np.unique(np.concatenate(parts), return_counts=True)
-                often = texts > 1
-                yield pa.RecordBatch.from_pydict(
-                    {"term": codes[often].view(np.int64), "label": np.full(often.sum(), label), "texts": texts[often]}
-                )
+                yield pa.RecordBatch.from_pydict({"term": codes.view(np.int64), "label": np.full(len(codes), label), "texts": texts})
 
     total = {r.label: r["count"] for r in examples.groupBy(F.col("label").cast("int").alias("label")).count().collect()}
     if len(total) < 2:
@@ -78,7 +79,8 @@ def choose_terms(examples: DataFrame, most: int = TERMS) -> np.ndarray:
     spread = 1 / total[0] + 1 / total[1]
     found = (
         examples.select("text", "label").mapInArrow(counted, "term long, label long, texts long")
-        .groupBy("term").agg(share[0].alias("without"), share[1].alias("with"), (F.sum("texts") / sum(total.values())).alias("p"))
+        .groupBy("term").agg(share[0].alias("without"), share[1].alias("with"), (F.sum("texts") / sum(total.values())).alias("p"), F.sum("texts").alias("texts"))
+        .where("texts > 1")
         .withColumn("z", F.abs(F.col("with") - F.col("without")) / F.sqrt(F.col("p") * (1.0001 - F.col("p")) * spread))
         .where("z > 5").orderBy(F.desc("z"), "term").limit(most).select("term").toArrow()
     )
