@@ -18,26 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidemark.llm.arrays import mix
+from tidemark.llm.arrays import mix, ranges
 
 CHUNK_BYTES = 1 << 19
 
 _U = np.uint64
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-_POWERS: dict[int, np.ndarray] = {}
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """base**0 ... base**(n-1) modulo 2**64."""
-    known = _POWERS.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(max(n, 1 << 16), base, _U)
-        steps[0] = 1
-        known = _POWERS[base] = np.multiply.accumulate(steps)
-    return known[:n]
+_EVERY_BIT = _U(2**64 - 1)
 
 
 @dataclass
@@ -98,15 +84,33 @@ class Texts:
         return starts, ends, owner
 
     @cached_property
-    def _hash_sums(self) -> np.ndarray:
-        sums = np.zeros(len(self.data) + 1, _U)
-        np.cumsum((self.data.astype(_U) + _U(1)) * _powers(_BASE, len(self.data)), out=sums[1:])
-        return sums
+    def _from_byte(self) -> np.ndarray:
+        """The eight bytes from each byte on, as one number; zeros follow the last byte."""
+        padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
+        return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the byte ranges, equal for equal bytes wherever they stand."""
-        sums = self._hash_sums[ends] - self._hash_sums[starts]
-        return mix(sums * _powers(_BASE_INVERSE, len(self.data) + 1)[starts] + (ends - starts).astype(_U))
+        """64-bit hashes of the byte ranges, equal for equal bytes wherever they stand.
+
+        Each block of eight bytes is mixed with its place in the range before all
+        blocks are added, so no regular exchange of blocks leaves the sum as it was.
+        """
+        lengths = (ends - starts).astype(np.int64)
+        sums = _mixed(self._from_byte[starts], lengths, np.zeros(1, np.int64))
+        longer = np.flatnonzero(lengths > 8)
+        if len(longer):
+            blocks = (lengths[longer] - 1) >> 3
+            place = ranges(np.ones_like(blocks), blocks)
+            at = np.repeat(starts[longer], blocks) + 8 * place
+            rest = _mixed(self._from_byte[at], np.repeat(lengths[longer], blocks) - 8 * place, place)
+            sums[longer] += np.add.reduceat(rest, np.cumsum(blocks) - blocks)
+        return mix(sums + lengths.astype(_U))
+
+
+def _mixed(blocks: np.ndarray, left: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Mix blocks, of which ``left`` bytes belong to the range, with their place in it."""
+    held = np.where(left > 0, blocks & (_EVERY_BIT >> (_U(8) * (8 - np.clip(left, 1, 8)).astype(_U))), _U(0))
+    return mix(held ^ mix(place.astype(_U) + _U(0x9E3779B97F4A7C15)))
 
 
 def window_hashes(words: np.ndarray, k: int) -> np.ndarray:
