@@ -59,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, how: s.Similarity = DOCUMENTS, orders
     )
     if not rest.isEmpty():
         groups = connected_components(links.union(_links(docs, how, rest, orders)))
-    return _with_groups(units, groups)
+    return with_groups(units, groups)
 
 
 def _links(docs: DataFrame, how: s.Similarity, pairs: DataFrame, orders: int) -> DataFrame:
@@ -67,7 +67,7 @@ def _links(docs: DataFrame, how: s.Similarity, pairs: DataFrame, orders: int) ->
     return s.similar(pairs, s.whole_sets(docs, how, s.ends(pairs)), how)
 
 
-def _with_groups(units: DataFrame, groups: DataFrame) -> DataFrame:
+def with_groups(units: DataFrame, groups: DataFrame) -> DataFrame:
     """Name the groups of sets by their smallest doc_id, and give each document its group's name."""
     sets = (
         units.where("n > 0").groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))

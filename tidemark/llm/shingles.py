@@ -171,7 +171,7 @@ def describe(docs: DataFrame, how: Similarity) -> tuple[DataFrame, DataFrame]:
             sets = sets_of(batch.column("text"), how)
             fp = sets.fingerprints()
             yield _record(described_columns, doc_id=batch.column("doc_id").take(pa.array(sets.row)), line=sets.line, n=sets.n, fp=fp)
-            waiting.append(sets.take(_unseen(fp, seen)).hashes)
+            waiting.append(sets.take(unseen(fp, seen)).hashes)
             held += len(waiting[-1])
             if held > COUNTED:
                 yield frequent()
@@ -196,7 +196,7 @@ def _record(names: tuple[str, ...], **columns) -> pa.RecordBatch:
     )
 
 
-def _unseen(fp: np.ndarray, seen: Lookup) -> np.ndarray:
+def unseen(fp: np.ndarray, seen: Lookup) -> np.ndarray:
     """The numbers of the first unit of each fingerprint that ``seen`` lacks; adds them to it."""
     keys = fp.view(_U) | _U(1)
     new = np.flatnonzero(seen.get(keys) < 0)
@@ -247,7 +247,7 @@ def shared_prefixes(docs: DataFrame, how: Similarity, units: DataFrame, frequent
         for batch in chunks(batches, "text"):
             sets = sets_of(batch.column("text"), how)
             fp = sets.fingerprints()
-            new = _unseen(fp, seen)
+            new = unseen(fp, seen)
             sets, fp = sets.take(new), fp[new]
             n = sets.n
             owner, sets_with = np.repeat(np.arange(len(n)), n), counts.get(sets.hashes + _U(1))
@@ -325,7 +325,7 @@ def whole_sets(docs: DataFrame, how: Similarity, wanted: DataFrame, orders: int
             fp = sets.fingerprints()
             at = fp & (FILTER_BITS - 1)
             keep = np.flatnonzero(known.value[at >> 6] >> (at & 63) & 1)
-            keep = keep[_unseen(fp[keep], seen)]
+            keep = keep[unseen(fp[keep], seen)]
             sets, fp = sets.take(keep), fp[keep]
             held = [sets.hashes[a:b] for a, b in zip(sets.offsets[:-1], sets.offsets[1:], strict=True)]
             if orders:
