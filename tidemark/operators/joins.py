@@ -11,7 +11,9 @@ and AQE splits any partition that is still skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,3 +83,71 @@ def window_join(
     lw = left.withColumn("window_start_ms", F.col(left_ts) - F.pmod(left_ts, F.lit(size_ms)))
     rw = right.withColumn("window_start_ms", F.col(right_ts) - F.pmod(right_ts, F.lit(size_ms)))
     return lw.join(rw, [key, "window_start_ms"], "inner")
+
+
+def latest_before(
+    left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, within_ms: int, order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Each row of ``left`` with ``match``, the last row of ``right`` of the same ``key`` up to its time.
+
+    ``match`` is a struct of ``right``'s columns other than the key: the row with the
+    largest ``right_ts`` in the ``within_ms`` up to and including ``left_ts``, then
+    with the largest ``order_by`` (nulls lowest).  It is null where there is none, and
+    where the key is null.  Copies stay copies.
+
+    No pairs are made.  Both sides are ordered together within a key and a bucket
+    of ``within_ms``; what lies before the bucket is one row for each bucket.
+    """
+    first = list(dict.fromkeys([right_ts, *order_by]))
+    columns = first + [c for c in right.columns if c not in (key, *first)]
+    matches = right.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.struct(*columns).alias("_match"))
+    matches = matches.withColumn("_bucket", _bucket(F.col(f"_match.{right_ts}"), within_ms))
+    rows = left.select(F.col(key).alias("_key"), F.struct(*left.columns).alias("_row"))
+    rows = rows.withColumn("_bucket", _bucket(F.col(f"_row.{left_ts}"), within_ms))
+    both = matches.withColumn("_ts", F.col(f"_match.{right_ts}")).unionByName(
+        rows.withColumn("_ts", F.col(f"_row.{left_ts}")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("_key", "_bucket").orderBy("_ts").rangeBetween(Window.unboundedPreceding, 0)
+    inside = both.withColumn("_inside", F.max("_match").over(so_far)).where("_row IS NOT NULL").drop("_match")
+    before = matches.groupBy(F.col("_key").alias("_of"), (F.col("_bucket") + within_ms).alias("_next")).agg(F.max("_match").alias("_before"))
+    joined = inside.join(before, (F.col("_key") == F.col("_of")) & (F.col("_bucket") == F.col("_next")), "left")
+    near = F.when(F.col(f"_before.{right_ts}") >= F.col("_ts") - within_ms, F.col("_before"))
+    return joined.select("_row.*", F.coalesce("_inside", near).alias("match"))
+
+
+def count_within(
+    points: DataFrame, events: DataFrame, key: str, point_ts: str, event_ts: str, offset_ms: int, width_ms: int, name: str
+) -> DataFrame:
+    """Add to each row of ``points`` how many ``events`` of its ``key`` lie in a range of time, and the last one's time.
+
+    The range begins ``offset_ms`` after ``point_ts`` and is ``width_ms`` long, both
+    ends included.  Adds ``name`` and ``last_<name>`` (null if there is none).
+    Copies of points stay, and copies of events count each.
+
+    No pairs are made.  A range ends in the bucket of ``width_ms`` after the one it
+    begins in.  So it holds what follows its begin in the one, and what comes up to
+    its end in the other, which running counts of a key's bucket tell.
+    """
+    row = F.struct(*points.columns).alias("_row")
+    begin = F.col(point_ts) + offset_ms
+    ends = F.array(F.struct(begin.alias("_ts"), F.lit(0).alias("_side")), F.struct((begin + width_ms).alias("_ts"), F.lit(2).alias("_side")))
+    probes = points.groupBy(*points.columns).agg(F.count("*").alias("_copies")).select(F.col(key).alias("_key"), row, "_copies", F.inline(ends))
+    both = probes.unionByName(
+        events.select(F.col(key).alias("_key"), F.col(event_ts).alias("_ts"), F.lit(1).alias("_side")), allowMissingColumns=True
+    ).withColumn("_bucket", _bucket(F.col("_ts"), width_ms))
+    event = F.when(F.col("_side") == 1, F.col("_ts"))
+    bucket = Window.partitionBy("_key", "_bucket")
+    so_far = bucket.orderBy("_ts", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    at_begin = F.col("_side") == 0
+    last = F.max(event).over(bucket)
+    found = both.select(
+        "_key", "_row", "_copies", "_side",
+        F.when(at_begin, F.count(event).over(bucket) - F.count(event).over(so_far)).otherwise(F.count(event).over(so_far)).alias("_n"),
+        F.when(~at_begin, F.max(event).over(so_far)).when(last >= F.col("_ts"), last).alias("_last"),
+    ).where(F.col("_side") != 1)
+    known = F.col("_key").isNotNull()
+    summed = found.groupBy("_key", "_row", "_copies").agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"))
+    return summed.select(
+        "_row.*", F.when(known, F.col("_n")).otherwise(0).alias(name), F.when(known, F.col("_last")).alias(f"last_{name}"),
+        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
+    ).drop("_copy")

@@ -51,13 +51,22 @@ def _running(op: str, values: np.ndarray, valid: np.ndarray, gid: np.ndarray):
         first = pd.Series(pos).groupby(gid, sort=False).cummin().to_numpy()
         has = first < n
         return values[np.minimum(first, n - 1)], has
-    filled = np.where(valid, values, _sentinel(op, values.dtype))
+    # NaN counts as larger than any number, as in Spark's own aggregates.
+    nan = valid & np.isnan(values)
+    filled = np.where(valid & ~nan, values, _sentinel(op, values.dtype))
     grouped = pd.Series(filled).groupby(gid, sort=False)
     result = (grouped.cummax() if op == "max" else grouped.cummin()).to_numpy()
-    has = pd.Series(valid.astype(np.int64)).groupby(gid, sort=False).cumsum().to_numpy() > 0
+    has = _seen(valid, gid)
+    if nan.any():
+        result = np.where(_seen(nan, gid) if op == "max" else ~_seen(valid & ~nan, gid), np.nan, result)
     return result, has
 
 
+def _seen(flags: np.ndarray, gid: np.ndarray) -> np.ndarray:
+    """Whether a row or one before it in its group is flagged."""
+    return pd.Series(flags.astype(np.int64)).groupby(gid, sort=False).cumsum().to_numpy() > 0
+
+
 def _lex_less(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Row-wise lexicographic ``a < b`` for matrices (or a row broadcast against a matrix)."""
     a = np.broadcast_to(a, b.shape) if a.ndim == 1 else a
@@ -88,7 +97,7 @@ def _running_struct(op: str, values: np.ndarray, valid: np.ndarray, gid: np.ndar
 def _combine(op: str, earlier, later):
     if op == "first":
         return earlier
-    return np.maximum(earlier, later) if op == "max" else np.minimum(earlier, later)
+    return np.maximum(earlier, later) if op == "max" else np.fmin(earlier, later)
 
 
 def _slice_scanner(keys: Sequence[str], specs: Sequence[tuple[str, str, str]], inclusive: bool):

@@ -1,9 +1,12 @@
-"""Jobs that rely on the stream engine's own clocks.
+"""Jobs over live streams.
 
-These use Structured Streaming's native operators: the processing time at
+The corrected highs and lows, the click attribution and the streamed rolling
+minimum keep their own state between micro-batches, and their results don't
+depend on where the stream is cut.  The two others rely on the stream engine's own
+clocks: they use Structured Streaming's native operators: the processing time at
 which a micro-batch runs, and the engine's micro-batch watermark with append
 output.  Their results depend on batch boundaries and wall-clock time, so
-they complement the exact arrival-order jobs rather than replace them.
+they complement the exact jobs rather than replace them.
 """
 
 from __future__ import annotations
@@ -14,8 +17,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import key_seconds_fields
 from tidemark.session import scratch_path
 from tidemark.sinks.files import read_output, write_batch
-from tidemark.sources import stream_table
+from tidemark.sources import read_table, stream_table
+from tidemark.sources.feeds import write_in_order
+from tidemark.streaming.attribution import LastMatches
+from tidemark.streaming.corrections import CorrectedHighLows
 from tidemark.streaming.runner import run_to_files
+from tidemark.streaming.stateful import running_min_stream, use_rocksdb_state
 
 # Largest distance from 1970, in milliseconds, at which Spark can state a time.
 MOST_MS = 9 * 10**15
@@ -104,3 +111,97 @@ def native_stream_window_count(
     run_to_files(counts, f"{out}/counts", checkpoint or f"{out}/_checkpoint", interval=interval)
     return read_output(spark, f"{out}/counts", counts.schema)
 
+
+
+# The order in which readings arrive; rows equal in all of it are copies.
+READING_ORDER = ["ingest_ts", "reading_id", "ts_ms", "temperature"]
+
+
+def live_high_low_corrections(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A live table of each sensor's 5 s high and low, corrected as late readings arrive.
+
+    Windows close 5 s of event time after their end and take corrections for 5 s
+    more; readings later than that go to ``out/late``.  ``first_high`` and
+    ``first_low`` show what was reported before any correction.  Every result that
+    was published on the way is in ``out/results``.  A further run with the same
+    ``out`` and ``checkpoint`` goes on where this one stopped.
+    """
+    out = out or scratch_path(spark, "live_high_low_corrections")
+    job = CorrectedHighLows(spark, out, "sensor_id", "ts_ms", "temperature", READING_ORDER, 5000, 5000, 5000)
+    job.start(stream_table(spark, root, "sensor_readings", max_files_per_trigger=max_files_per_trigger), checkpoint or f"{out}/_checkpoint")
+    return job.current()
+
+
+LIVE_HIGH_LOW_CORRECTIONS_SQL = """
+WITH m AS (
+  SELECT sensor_id, temperature, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS s, max(ts_ms) OVER before AS m,
+         row_number() OVER (ORDER BY ingest_ts, reading_id, ts_ms, temperature NULLS FIRST) AS n
+  FROM sensor_readings
+  WINDOW before AS (ORDER BY ingest_ts, reading_id, ts_ms, temperature NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), counted AS (
+  SELECT *, coalesce(m >= s + 10000, false) AS late FROM m WHERE m IS NULL OR m < s + 15000
+), f AS (
+  SELECT *, NOT late OR n = min(n) OVER (PARTITION BY sensor_id, s) AS first FROM counted
+)
+SELECT sensor_id, s AS window_start_ms, max(temperature) FILTER (first) AS first_high, min(temperature) FILTER (first) AS first_low,
+       max(temperature) AS high, min(temperature) AS low, count(*) FILTER (NOT first) AS corrections
+FROM f GROUP BY ALL
+"""
+
+
+def live_click_attribution(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Credit each click to the page that its user browsed last in the 10 minutes before it, over live streams.
+
+    Clicks and browses that arrive more than 5 minutes after their event time join
+    nothing and go to ``out/late``.  Clicks are kept until no browse can match them
+    any more, and browses until no click can.
+    """
+    out = out or scratch_path(spark, "live_click_attribution")
+    sides = [
+        stream_table(spark, root, f"{name}_events", max_files_per_trigger=max_files_per_trigger) for name in ("click", "browse")
+    ]
+    job = LastMatches(spark, out, *sides, "user_id", "ts_ms", "ingest_ts", 600_000, 300_000, ["browse_id", "page"])
+    job.start(checkpoint or f"{out}/_checkpoint")
+    return job.current().select(
+        "click_id", "user_id", F.col("ts_ms").alias("click_ts_ms"), F.col("match.browse_id").alias("browse_id"),
+        F.col("match.ts_ms").alias("browse_ts_ms"), F.col("match.page").alias("browse_page"),
+    )
+
+
+LIVE_CLICK_ATTRIBUTION_SQL = """
+WITH c AS (
+  SELECT *, row_number() OVER () AS n FROM click_events WHERE epoch_us(ingest_ts) <= ts_ms * 1000 + 300000000
+), b AS (
+  SELECT * FROM browse_events WHERE epoch_us(ingest_ts) <= ts_ms * 1000 + 300000000
+), met AS (
+  SELECT c.n, b.browse_id, b.ts_ms, b.page,
+         row_number() OVER (PARTITION BY c.n ORDER BY b.ts_ms DESC, b.browse_id DESC, b.page DESC NULLS LAST) AS place
+  FROM c JOIN b ON c.user_id = b.user_id AND b.ts_ms BETWEEN c.ts_ms - 600000 AND c.ts_ms
+)
+SELECT c.click_id, c.user_id, c.ts_ms AS click_ts_ms, met.browse_id, met.ts_ms AS browse_ts_ms, met.page AS browse_page
+FROM c LEFT JOIN met ON met.n = c.n AND met.place = 1
+"""
+
+
+def stream_parity_rolling_min(
+    spark: SparkSession, root: str, files: int = 4, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Each sensor's lowest temperature so far, by a stream that remembers it from batch to batch.
+
+    The readings are first cut into ``files`` files in the order of arrival, and
+    each is a micro-batch.  The result is that of ``rolling_min_temperature``.
+    """
+    out = out or scratch_path(spark, "stream_parity_rolling_min")
+    use_rocksdb_state(spark)
+    readings = read_table(spark, root, "sensor_readings")
+    feed = write_in_order(readings, READING_ORDER, f"{out}/feed", files)
+    stream = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", "1").parquet(feed)
+    lows = running_min_stream(stream, "sensor_id", READING_ORDER, "temperature", ["reading_id", "ts_ms"], row="reading_id").select(
+        F.col("row").alias("reading_id"), "sensor_id", "first_reading_id", "first_ts_ms", F.col("min_value").alias("min_temperature")
+    )
+    run_to_files(lows, f"{out}/lows", checkpoint or f"{out}/_checkpoint")
+    return read_output(spark, f"{out}/lows", lows.schema)

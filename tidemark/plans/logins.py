@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import count_within
 from tidemark.operators.patterns import three_in_a_row
 from tidemark.sources import read_table
 
@@ -158,3 +159,41 @@ SELECT user_id, first_login_id, position,
        || coalesce(et, 'null') || ''', eventTime=''' || t || '''}' AS line
 FROM e
 """
+
+
+def account_takeover_report(spark: SparkSession, root: str) -> DataFrame:
+    """Successful sign-ins in the 10 minutes after a burst of failures, with what the user did in the next 10.
+
+    A burst is a match of ``login_fail_strict`` and counts from its third failure on.
+    ``browses`` and ``clicks`` show whether the account was used afterwards.
+    """
+    rows = logins(spark, root)
+    bursts = three_in_a_row(rows, "user_id", "ts_ms", EVENT_ORDER, _failed(), WITHIN_MS, ["ts_ms"])
+    report = rows.where(F.col("event_type") == "success").select("user_id", "login_id", "ts_ms", "ip_addr")
+    report = count_within(report, bursts, "user_id", "ts_ms", "third_ts_ms", -600_000, 600_000, "bursts").where("bursts > 0")
+    for name in ("browse", "click"):
+        actions = read_table(spark, root, f"{name}_events", ["user_id", "ts_ms"])
+        report = count_within(report, actions, "user_id", "ts_ms", "ts_ms", 0, 600_000, f"{name}s")
+    return report.select(
+        "user_id", "login_id", "ts_ms", "ip_addr", "bursts", F.col("last_bursts").alias("last_fail_ms"),
+        "browses", "clicks",
+    )
+
+
+ACCOUNT_TAKEOVER_REPORT_SQL = """
+WITH o AS (
+  SELECT user_id, event_type, ts_ms, lead(event_type, 1) OVER w AS e1, lead(event_type, 2) OVER w AS e2, lead(ts_ms, 2) OVER w AS f
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, login_id, event_type NULLS FIRST, ip_addr NULLS FIRST)
+), b AS (
+  SELECT user_id, f FROM o WHERE event_type = 'fail' AND e1 = 'fail' AND e2 = 'fail' AND f - ts_ms < 5000
+), s AS (
+  SELECT user_id, login_id, ts_ms, ip_addr, row_number() OVER () AS n FROM login_events WHERE event_type = 'success'
+), r AS (
+  SELECT s.n, s.user_id, login_id, ts_ms, ip_addr, count(*) AS bursts, max(f) AS last_fail_ms
+  FROM s JOIN b ON s.user_id = b.user_id AND f BETWEEN ts_ms - 600000 AND ts_ms GROUP BY ALL
+)
+SELECT user_id, login_id, ts_ms, ip_addr, bursts, last_fail_ms,
+       (SELECT count(*) FROM browse_events e WHERE e.user_id = r.user_id AND e.ts_ms BETWEEN r.ts_ms AND r.ts_ms + 600000) AS browses,
+       (SELECT count(*) FROM click_events e WHERE e.user_id = r.user_id AND e.ts_ms BETWEEN r.ts_ms AND r.ts_ms + 600000) AS clicks
+FROM r
+"""

@@ -260,7 +260,7 @@ def rolling_min_temperature(spark: SparkSession, root: str) -> DataFrame:
     df = readings(spark, root, ["reading_id", "sensor_id", "temperature", "ingest_ts", "ts_ms"])
     running = running_aggregates(
         df,
-        order_by=["ingest_ts", "reading_id"],
+        order_by=["ingest_ts", "reading_id", "ts_ms", "temperature"],
         aggregates={
             "min_temperature": ("min", "temperature"),
             "first_reading_id": ("first", "reading_id"),
@@ -274,11 +274,11 @@ def rolling_min_temperature(spark: SparkSession, root: str) -> DataFrame:
 
 ROLLING_MIN_TEMPERATURE_SQL = """
 SELECT reading_id, sensor_id,
-       first_value(reading_id) OVER (PARTITION BY sensor_id ORDER BY ingest_ts, reading_id
+       first_value(reading_id) OVER (PARTITION BY sensor_id ORDER BY ingest_ts, reading_id, ts_ms, temperature NULLS FIRST
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS first_reading_id,
-       first_value(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ingest_ts, reading_id
+       first_value(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ingest_ts, reading_id, ts_ms, temperature NULLS FIRST
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS first_ts_ms,
-       min(temperature) OVER (PARTITION BY sensor_id ORDER BY ingest_ts, reading_id
+       min(temperature) OVER (PARTITION BY sensor_id ORDER BY ingest_ts, reading_id, ts_ms, temperature NULLS FIRST
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
 FROM sensor_readings
 """

@@ -34,7 +34,7 @@ def use_rocksdb_state(spark) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def _running_extrema_processor(key, order, value, first_cols):
+def _running_extrema_processor(key, order, value, first_cols, row):
     # Defined per call so the class travels with the job by value: the
     # stream's driver-side Python runner need not import this package.
     class RunningExtremaProcessor(StatefulProcessor):
@@ -44,8 +44,8 @@ def _running_extrema_processor(key, order, value, first_cols):
         arrival-ordered feed do); within a batch a key's rows are sorted.
         """
 
-        def __init__(self, key: str, order: Sequence[str], value: str, first_cols: Sequence[str]):
-            self.key, self.order, self.value, self.first_cols = key, list(order), value, list(first_cols)
+        def __init__(self, key: str, order: Sequence[str], value: str, first_cols: Sequence[str], row: str):
+            self.key, self.order, self.value, self.first_cols, self.row = key, list(order), value, list(first_cols), row
 
         def init(self, handle: StatefulProcessorHandle) -> None:
             fields = [StructField("low", DoubleType(), True)] + [
@@ -54,7 +54,7 @@ def _running_extrema_processor(key, order, value, first_cols):
             self.state = handle.getValueState("running", StructType(fields))
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
+            pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable", na_position="first")
             low, *firsts = self.state.get() if self.state.exists() else (None, *[None] * len(self.first_cols))
             if firsts and firsts[0] is None:
                 firsts = [int(pdf[c].iloc[0]) for c in self.first_cols]
@@ -64,7 +64,7 @@ def _running_extrema_processor(key, order, value, first_cols):
             lows = np.where(np.isposinf(running), np.nan, running)
             last = lows[-1]
             self.state.update((None if np.isnan(last) else float(last), *firsts))
-            out = pd.DataFrame({self.key: key[0], "row": pdf[self.order[-1]].to_numpy(), "min_value": lows})
+            out = pd.DataFrame({self.key: key[0], "row": pdf[self.row].to_numpy(), "min_value": lows})
             for c, v in zip(self.first_cols, firsts):
                 out[f"first_{c}"] = v
             yield out
@@ -72,16 +72,16 @@ def _running_extrema_processor(key, order, value, first_cols):
         def close(self) -> None:
             pass
 
-    return RunningExtremaProcessor(key, order, value, first_cols)
+    return RunningExtremaProcessor(key, order, value, first_cols, row)
 
 
 def running_min_stream(
-    stream: DataFrame, key: str, order: Sequence[str], value: str, first_cols: Sequence[str]
+    stream: DataFrame, key: str, order: Sequence[str], value: str, first_cols: Sequence[str], row: str | None = None
 ) -> DataFrame:
     """Per row of a stream: its key's lowest ``value`` so far and the key's first row's ``first_cols``.
 
-    Returns ``key, row`` (the last order column, an id), ``min_value`` and
-    ``first_<col>``; rows of one key in a micro-batch are applied in ``order``.
+    Returns ``key, row`` (the id column of that name, by default the last order
+    column), ``min_value`` and ``first_<col>``; rows of one key in a micro-batch are applied in ``order``.
     """
     ship_package(stream.sparkSession)
     schema = StructType(
@@ -89,9 +89,9 @@ def running_min_stream(
          StructField("min_value", DoubleType(), True)]
         + [StructField(f"first_{c}", LongType(), True) for c in first_cols]
     )
-    columns = list(dict.fromkeys([key, *order, value, *first_cols]))
+    columns = list(dict.fromkeys([key, *order, value, *first_cols, row or order[-1]]))
     return stream.select(*columns).groupBy(key).transformWithStateInPandas(
-        _running_extrema_processor(key, order, value, first_cols), schema, "Append", "None"
+        _running_extrema_processor(key, order, value, first_cols, row or order[-1]), schema, "Append", "None"
     )
 
 
