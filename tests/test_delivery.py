@@ -56,7 +56,31 @@ def test_upsert_latest_temps_replay_leaves_table(spark):
     first = {tuple(r) for r in exports.upsert_latest_temps(spark, _sf001(), target).collect()}
     second = {tuple(r) for r in exports.upsert_latest_temps(spark, _sf001(), target).collect()}
     assert first == second
-    assert len(SnapshotTable(spark, target).versions()) == 3
+    assert len(SnapshotTable(spark, target).versions()) == 1
+
+
+def test_an_upsert_writes_its_own_rows_only(spark):
+    table = SnapshotTable(spark, os.path.join(_scratch(), "t"))
+    table.commit(spark.range(5000).selectExpr("cast(id AS string) AS id", "0.0 AS temp"))
+    for i in range(3):
+        updates = spark.createDataFrame([("7", float(i), i), (f"new{i}", 1.0, i)], "id string, temp double, seq long")
+        table.upsert(updates, "id", ["seq"], ["temp"])
+    assert len(table.versions()) == 1
+    assert spark.read.parquet(f"{table.path}/changes/v=00000001").count() == 6
+    assert table.read().count() == 5003 and table.read().where("id = '7'").first().temp == 2.0
+
+
+def test_changes_are_folded_in_once_they_outgrow_the_table(spark):
+    table = SnapshotTable(spark, os.path.join(_scratch(), "t"))
+    table.commit(spark.createDataFrame([("a", 0.0)], "id string, temp double"))
+    for i in range(2 * table.FEWEST_CHANGES + 2):
+        before = table.read()
+        updates = spark.createDataFrame([("a", float(i), i), (f"k{i}", 1.0, i)], "id string, temp double, seq long")
+        table.upsert(updates, "id", ["seq"], ["temp"])
+        assert before.count() == i + 1  # those who still read the copy before find it
+    assert 1 < table.versions()[-1] < 4 and table.read().count() == 2 * table.FEWEST_CHANGES + 3
+    table.upsert(spark.createDataFrame([("a", -1.0, 0)], "id string, temp double, seq long"), "id", ["seq"], ["temp"])
+    assert table.read().where("id = 'a'").first().temp == 2 * table.FEWEST_CHANGES + 1
 
 
 def test_hash_fields_last_write_wins_and_null_text(spark):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import plain_double_text, sensor_reading_text
 from tidemark.operators.lifecycle import map_with_lifecycle
 from tidemark.operators.timers import buffered_count_firings
-from tidemark.session import scratch_path
+from tidemark.session import lasting_path, scratch_path
 from tidemark.sinks.files import fan_out, read_output, write_batch, write_side_output
 from tidemark.sinks.stores import hash_fields, send_messages, topic_messages, write_documents, write_hash_fields
 from tidemark.sinks.tables import SnapshotTable
@@ -120,11 +120,12 @@ SELECT reading_id, sensor_id, temperature, 'temperature below 32' AS alert FROM
 def upsert_latest_temps(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Merge readings into the temps table so each id holds its latest temperature.
 
-    The stored table is copied once into ``target``; readings with a null
+    The stored table is copied once into ``target``, by default one lasting folder
+    for each ``root``, and updated there from then on; readings with a null
     temperature are skipped; per sensor the last reading in arrival order wins,
     inserting new ids.  A replay or a split into batches gives the same table.
     """
-    table = SnapshotTable(spark, target or scratch_path(spark, "temps"))
+    table = SnapshotTable(spark, target or lasting_path(spark, "temps", root))
     if not table.versions():
         table.commit(read_table(spark, root, "temps"))
     updates = read_table(spark, root, "sensor_readings").where(F.col("temperature").isNotNull()).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import reading_payload_fields
-from tidemark.session import scratch_path
+from tidemark.session import lasting_path, scratch_path
 from tidemark.sinks.files import read_output, write_batch
 from tidemark.sinks.tables import SnapshotTable
 from tidemark.sources import read_table
@@ -122,11 +122,14 @@ def topic_to_temps_upsert(
 ) -> DataFrame:
     """Upsert each sensor's latest temperature from the reading topics into the temps table.
 
+    The stored table is copied once into ``target``, by default one lasting folder
+    for each ``root``, and updated there from then on.
+
     Offsets are committed with each micro-batch, and each upsert only
     replaces a stored value with a later record (by broker time, then
     coordinates), so a restart neither skips nor double-applies records.
     """
-    target = target or scratch_path(spark, "topic_temps")
+    target = target or lasting_path(spark, "topic_temps", root)
     table = SnapshotTable(spark, target)
     if not table.versions():
         table.commit(read_table(spark, root, "temps"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -58,6 +59,11 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, job: str, root: str) -> str:
+    """The folder below the shared checkpoint folder that every run of ``job`` on the tables in ``root`` uses."""
+    return f"{checkpoint_root(spark)}/tidemark/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

@@ -200,10 +200,8 @@ def jdbc_upsert(
 
 def _merge_into(rows: DataFrame, path: str, key: str, values: Sequence[str]) -> None:
     """Merge ``key, *values, _order`` rows into the file store at ``path``."""
-    from tidemark.sinks.tables import merge_latest
-
     store = SnapshotTable(rows.sparkSession, path)
     if not store.versions():
         empty = rows.select(key, *values, "_order").limit(0)
         store.commit(empty)
-    store.commit(merge_latest(store.read(), rows.select(key, *values, "_order"), key, values))
+    store.change(rows.select(key, *values, "_order"))

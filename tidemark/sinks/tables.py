@@ -2,15 +2,15 @@
 
 A stream of updates is reduced to the latest row per key with ``max_by`` over
 the update order (a partial aggregate, so a hot key costs one row per task),
-then merged into the target: keys present in the updates take the update,
-other keys keep their stored row.  The order key of the applied update is
+and these rows alone are written, beside the target.  Readers merge them: keys with
+an update take it, other keys keep their stored row.  The order key of the applied update is
 stored beside each row, and an update only replaces a row when its order key
 is newer, so replaying a batch or applying batches out of order leaves the
 same table.
 
-:class:`SnapshotTable` keeps the target as numbered snapshot folders below one
-path.  A merge writes the next snapshot; readers take the newest snapshot whose
-write committed (``_SUCCESS`` present), so a failed write is never seen.
+:class:`SnapshotTable` keeps the target as a stored table and a folder of changes.
+Once the changes outgrow the table they are folded into a new copy of it; so over
+time a row is rewritten a few times, however many batches there are.
 """
 
 from __future__ import annotations
@@ -55,50 +55,81 @@ def merge_latest(current: DataFrame, latest: DataFrame, key: str, values: Sequen
 
 
 class SnapshotTable:
-    """A table kept as committed snapshot folders ``v=00000001`` below ``path``."""
+    """A table below ``path``: committed copies ``v=00000001``, and ``changes`` to each of them.
+
+    One writer at a time is assumed.  Readers take the newest copy whose write
+    committed (``_SUCCESS`` present), so a failed one is never seen.  Changes that a
+    failed batch left in part do no harm: the batch is repeated, and a change counts
+    once however often it is written.
+    """
+
+    #: Batches of changes that are kept apart at least.
+    FEWEST_CHANGES = 8
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._made: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """The committed versions."""
-        return [version for version, committed in self._folders() if committed]
+    def _names(self, below: str) -> list[str]:
+        """What lies in a folder below the table's own, if it exists."""
+        fs, jvm = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(self.path + below)
+        return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
 
-    def _folders(self) -> list[tuple[int, bool]]:
-        """Every version with a folder, and whether its write committed."""
+    def _bytes(self, below: str) -> int:
         fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v="):
-                found.append((int(name[2:]), fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))))
-        return sorted(found)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
+        return fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(self.path + below)).getLength()
+
+    def versions(self) -> list[int]:
+        """The committed copies."""
+        return [number for number in self._numbers() if "_SUCCESS" in self._names(f"/v={number:08d}")]
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[2:]) for name in self._names("") if name.startswith("v="))
 
     def read(self) -> DataFrame:
+        """The table with all changes applied."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"no committed snapshot in {self.path}")
-        return self.spark.read.parquet(self._folder(versions[-1]))
+        base = self.spark.read.parquet(f"{self.path}/v={versions[-1]:08d}")
+        below = f"/changes/v={versions[-1]:08d}"
+        if not any(self._names(f"{below}/{name}") for name in self._names(below)):
+            return base
+        changes = self.spark.read.parquet(self.path + below).drop("batch")
+        key, *values = (name for name in changes.columns if name != ORDER_COLUMN)
+        return merge_latest(base, latest_per_key(changes, key, [f"{ORDER_COLUMN}.*"], values), key, values)
 
     def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; folders that an interrupted commit left are passed over."""
-        version = max((number for number, _ in self._folders()), default=0) + 1
-        df.write.mode("errorifexists").parquet(self._folder(version))
+        """Write ``df`` as the next copy; folders that an interrupted commit left are passed over.
+
+        The copy before it stays for those who still read it.  Older ones are removed
+        if this object wrote them.
+        """
+        version = max(self._numbers(), default=0) + 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/v={version:08d}")
+        fs, jvm = self._fs()
+        for old in [made for made in self._made if made < version - 1]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={old:08d}"), True)
+            self._made.remove(old)
+        self._made.append(version)
         return version
 
-    def upsert(self, updates: DataFrame, key: str, order_by: Sequence[str], values: Sequence[str]) -> int:
-        """Merge the latest update per key into the newest snapshot as a new snapshot."""
-        latest = latest_per_key(updates, key, order_by, values)
-        return self.commit(merge_latest(self.read(), latest, key, values))
+    def change(self, latest: DataFrame) -> None:
+        """Apply one row for each changed key: the key first, then its values and their place in the order of updates."""
+        version = self.versions()[-1]
+        below = f"/changes/v={version:08d}"
+        batches = [int(name.removeprefix("batch=")) for name in self._names(below) if name.startswith("batch=")]
+        latest.write.mode("errorifexists").parquet(f"{self.path}{below}/batch={max(batches, default=0) + 1}")
+        if len(batches) + 1 >= self.FEWEST_CHANGES and self._bytes(below) > self._bytes(f"/v={version:08d}"):
+            self.commit(self.read())
+
+    def upsert(self, updates: DataFrame, key: str, order_by: Sequence[str], values: Sequence[str]) -> None:
+        """Set the ``values`` of each key to those of its last update, unless a later one is stored."""
+        self.change(latest_per_key(updates, key, order_by, values))
