@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duckdb_rows
 from tidemark.operators.joins import count_within, latest_before
 from tidemark.operators.scan import running_aggregates
-from tidemark.plans import live, readings
-from tidemark.sources import read_table
+from tidemark.functions.pages import register_page_parameters
+from tidemark.plans import lines, live, pages, readings, reports
+from tidemark.sources import read_table, stream_table
 from tidemark.sources.feeds import write_in_order
+from tidemark.streaming.runner import run_to_files
 
 ORDERS = {
     "sensor_readings": live.READING_ORDER,
     "click_events": ["ingest_ts", "click_id"],
     "browse_events": ["ingest_ts", "browse_id"],
+    "text_lines": ["recv_ts", "line_id"],
 }
 
 
@@ -111,3 +114,55 @@ def test_range_joins_take_nulls_and_copies(spark):
     assert sorted(map(str, map(tuple, counted.collect()))) == sorted(
         map(str, [("a", 100, 3, 100), ("a", 100, 3, 100), ("a", 5, 0, None), (None, 100, 0, None), ("b", 100, 0, None), ("a", -20, 1, -25)])
     )
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_late_routes_do_not_depend_on_cuts(spark, sf0001, files):
+    out = tempfile.mkdtemp(prefix="tidemark-live-")
+    folder = cut(spark, sf0001, {"sensor_readings": files, "text_lines": files})
+    found = live.live_late_rows(spark, folder, out=out, max_files_per_trigger=1)
+    assert_same_rows(found, *duckdb_rows(sf0001, lines.LATE_ROW_SIDE_OUTPUT_SQL))
+    hours = live.live_late_windows(spark, folder, max_files_per_trigger=1)
+    assert_same_rows(hours, *duckdb_rows(sf0001, readings.LATE_READING_COUNTS_HOURLY_SQL))
+    # After a stop the next run adds nothing and loses nothing.
+    again = live.live_late_rows(spark, folder, out=out, max_files_per_trigger=1)
+    assert_same_rows(again, *duckdb_rows(sf0001, lines.LATE_ROW_SIDE_OUTPUT_SQL))
+    assert len(os.listdir(f"{out}/rows")) == files
+
+
+def test_page_parameters_follow_the_call(spark, sf0001):
+    register_page_parameters(spark)
+    call = "SELECT * FROM page_parameters('/a?x=1&ref=r1&x=2&y&=3&z=a=b?c', 'z', 'x', 'y', 'ref')"
+    found = spark.sql(call)
+    assert found.columns == ["z", "x", "y", "ref"] and tuple(found.first()) == ("a=b?c", "1", None, "r1")
+    # The same query over a stream of the same actions.
+    stream = stream_table(spark, sf0001, "click_events").select("action", "user_id", "page")
+    out = tempfile.mkdtemp(prefix="tidemark-live-")
+    run_to_files(pages.referrals(stream), f"{out}/rows", f"{out}/_checkpoint")
+    clicks = duckdb_rows(sf0001, f"SELECT sum(clicks) FROM ({pages.REFERRAL_REPORT_SQL})")[1][0][0]
+    assert spark.read.parquet(f"{out}/rows").count() == clicks > 0
+
+
+def test_streamed_accumulator_equals_batch(spark, sf0001):
+    folder = cut(spark, sf0001, {"sensor_readings": 3})
+    found = live.live_temperature_trend(spark, folder, max_files_per_trigger=1)
+    batch = reports.hourly_temperature_trend(spark, sf0001)
+    trends = {(r.sensor_id, r.window_start_ms): (r.readings, r.trend) for r in batch.collect()}
+    rows = found.collect()
+    assert len(rows) == len(trends)
+    for r in rows:
+        count, trend = trends[r.sensor_id, r.window_start_ms]
+        assert r.readings == count and (r.trend == trend or r.trend == pytest.approx(trend, rel=1e-6, abs=1e-6))
+
+
+def test_open_windows_report_growing_counts(spark):
+    folder = tempfile.mkdtemp(prefix="tidemark-feed-")
+    batches = [["a 0", "a 1", "b 1"], ["a 2"], ["a 2", "a 4"], ["a 4", "c 9"], ["a 3", "c 20"], ["c 21"]]
+    for i, rows in enumerate(batches):
+        path = f"{folder}/text_lines.parquet"
+        spark.createDataFrame([(10 * i + j, row) for j, row in enumerate(rows)], "line_id long, line string").coalesce(1).write.mode("append").parquet(path)
+    found = live.live_early_counts(spark, folder, max_files_per_trigger=1).collect()
+    counts = [(r.row_count, r.is_final) for r in sorted(found, key=lambda r: (r.row_count, r.is_final)) if r.key == "a"]
+    assert [final for _, final in counts] == [False] * (len(counts) - 1) + [True] and len(counts) > 2
+    assert counts[-1] == (6, True)  # the line "a 3" came after the window had ended
+    assert [(r.window_start_ms, r.row_count) for r in found if r.key == "c" and r.is_final] == [(5000, 1)]

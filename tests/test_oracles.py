@@ -12,7 +12,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_dir, duckdb_rows
-from tidemark.plans import actions, exports, lines, live, logins, readings, reports, tags, topics
+from tidemark.plans import actions, exports, lines, live, logins, pages, readings, reports, tags, topics
 
 CASES = [
     (readings, "hourly_high_low"),
@@ -52,6 +52,7 @@ CASES = [
     (logins, "account_takeover_report"),
     (live, "live_high_low_corrections"),
     (live, "live_click_attribution"),
+    (pages, "referral_report"),
     (tags, "split_tags_lateral"),
     (tags, "split_tags_lateral_left"),
     (tags, "split_tags_sql"),

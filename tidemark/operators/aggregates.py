@@ -17,7 +17,7 @@ task, so prefer accumulators when the logic can be decomposed.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any, Protocol
 
 import pandas as pd
@@ -57,6 +57,40 @@ def accumulate_by_window(
     Returns ``keys, window_start_ms, window_end_ms`` and the fields of
     ``result_schema`` (a DDL string of what ``result`` returns).
     """
+    partials = partial_accumulators(df, keys, ts_col, size_ms, accumulator, value_cols)
+    group_cols = partials.columns[:-1]
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        acc = merge_pickled(accumulator, None, pdf["_acc"])
+        result = accumulator.result(acc)
+        out = pdf[group_cols].iloc[:1].reset_index(drop=True)
+        for name, value in result.items():
+            out[name] = [value]
+        return out
+
+    finished = partials.groupBy(*group_cols).applyInPandas(finish, f"{key_schema(partials)}, {result_schema}")
+    return finished.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+
+
+def merge_pickled(accumulator: Accumulator, acc: Any, pickled: Iterable[bytes]) -> Any:
+    """Merge stored accumulators into ``acc``, or into the first of them if that is None."""
+    for part in map(pickle.loads, pickled):
+        acc = part if acc is None else accumulator.merge(acc, part)
+    return acc
+
+
+def key_schema(partials: DataFrame) -> str:
+    """The schema of the group's columns, all but the accumulator."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in partials.schema.fields[:-1])
+
+
+def partial_accumulators(
+    df: DataFrame, keys: Sequence[str], ts_col: str, size_ms: int, accumulator: Accumulator, value_cols: Sequence[str]
+) -> DataFrame:
+    """What each task accumulates per key and window: ``keys, window_start_ms`` and the pickled accumulator ``_acc``.
+
+    ``df`` may be a stream.  A hot group so costs a row for each task.
+    """
     ship_package(df.sparkSession)
     keys = list(keys)
     start = F.col(ts_col) - F.pmod(ts_col, F.lit(size_ms))
@@ -82,21 +116,7 @@ def accumulate_by_window(
         if accs:
             yield packed(accs)
 
-    partials = rows.mapInPandas(partial, f"{key_ddl}, _acc binary")
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for blob in pdf["_acc"]:
-            part = pickle.loads(blob)
-            acc = part if acc is None else accumulator.merge(acc, part)
-        result = accumulator.result(acc)
-        out = pdf[group_cols].iloc[:1].reset_index(drop=True)
-        for name, value in result.items():
-            out[name] = [value]
-        return out
-
-    finished = partials.groupBy(*group_cols).applyInPandas(finish, f"{key_ddl}, {result_schema}")
-    return finished.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+    return rows.mapInPandas(partial, f"{key_ddl}, _acc binary")
 
 
 def process_window(

@@ -13,16 +13,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from tidemark.functions.text import key_seconds_fields
+from tidemark.plans.reports import HOUR_MS, Trend, measured
 from tidemark.session import scratch_path
 from tidemark.sinks.files import read_output, write_batch
 from tidemark.sources import read_table, stream_table
 from tidemark.sources.feeds import write_in_order
 from tidemark.streaming.attribution import LastMatches
 from tidemark.streaming.corrections import CorrectedHighLows
-from tidemark.streaming.runner import run_to_files
-from tidemark.streaming.stateful import running_min_stream, use_rocksdb_state
+from tidemark.streaming.routes import LateRoutes
+from tidemark.streaming.runner import run_batches, run_to_files
+from tidemark.streaming.stateful import accumulate_stream, early_count_stream, running_min_stream, use_rocksdb_state
 
 # Largest distance from 1970, in milliseconds, at which Spark can state a time.
 MOST_MS = 9 * 10**15
@@ -205,3 +208,75 @@ def stream_parity_rolling_min(
     )
     run_to_files(lows, f"{out}/lows", checkpoint or f"{out}/_checkpoint")
     return read_output(spark, f"{out}/lows", lows.schema)
+
+
+def live_late_rows(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Route the lines of a live stream: late ones, behind the largest earlier time less 1 ms, and those on time.
+
+    Both kinds lie below ``out/rows``, in folders of their own.  Times are whole
+    seconds, so a line is late once an earlier one was a second ahead of it.
+    """
+    out = out or scratch_path(spark, "live_late_rows")
+    key, ts_ms = key_seconds_fields(F.col("line"))
+    lines = stream_table(spark, root, "text_lines", max_files_per_trigger=max_files_per_trigger)
+    lines = lines.select("line_id", "recv_ts", key.alias("key"), ts_ms.alias("ts_ms")).where("ts_ms IS NOT NULL")
+    routes = LateRoutes(spark, out, "ts_ms", ["recv_ts", "line_id"], F.try_add("ts_ms", F.lit(1000)), 1000)
+    routes.start(lines, checkpoint or f"{out}/_checkpoint")
+    return routes.rows(lines.schema).select("line_id", "key", "ts_ms", "is_late")
+
+
+def live_late_windows(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per hour, the readings of a live stream that came on time, and those whose hour had closed, 5 s after its end.
+
+    The readings themselves lie below ``out/rows``, late ones in folders of their own.
+    """
+    out = out or scratch_path(spark, "live_late_windows")
+    hour = F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000))
+    readings = stream_table(spark, root, "sensor_readings", max_files_per_trigger=max_files_per_trigger)
+    routes = LateRoutes(spark, out, "ts_ms", READING_ORDER, F.try_add(hour, F.lit(3_605_000)), 5000)
+    routes.start(readings, checkpoint or f"{out}/_checkpoint")
+    late = F.col("is_late")
+    return routes.rows(readings.schema).groupBy(hour.alias("window_start_ms")).agg(
+        F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")
+    )
+
+
+def live_temperature_trend(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+    accumulator=None, result: str = "readings bigint, trend double",
+) -> DataFrame:
+    """How fast each sensor's temperature rises or falls in each hour so far, or any other mergeable aggregate, over a live stream.
+
+    Every micro-batch publishes the hours it has readings of, below
+    ``out/results``; the last results are those of ``hourly_temperature_trend``.
+    """
+    out = out or scratch_path(spark, "live_temperature_trend")
+    use_rocksdb_state(spark)
+    readings = stream_table(spark, root, "sensor_readings", ["sensor_id", "ts_ms", "temperature"], max_files_per_trigger)
+    trends = accumulate_stream(measured(readings), ["sensor_id"], "ts_ms", HOUR_MS, accumulator or Trend(), ["ts_ms", "temperature"], result)
+    run_batches(trends, lambda batch, batch_id: write_batch(batch, f"{out}/results", batch_id), checkpoint or f"{out}/_checkpoint", output_mode="update")
+    group, figures = trends.columns[:2], trends.columns[2:]
+    published = read_output(spark, f"{out}/results", StructType(trends.schema.fields).add("batch", IntegerType()))
+    return published.groupBy(*group).agg(F.max_by(F.struct(*figures), "batch").alias("r")).select(*group, "r.*")
+
+
+def live_early_counts(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Counts of lines per key and 5 s window while it is open, as each second passes, and one final count when it ends.
+
+    Seconds pass by the engine's watermark, so how many early counts there are
+    depends on how the stream is cut.  Windows still open when the input ends have
+    no final count yet.
+    """
+    out = out or scratch_path(spark, "live_early_counts")
+    use_rocksdb_state(spark)
+    key, ts_ms = key_seconds_fields(F.col("line"))
+    lines = stream_table(spark, root, "text_lines", ["line"], max_files_per_trigger).select(key.alias("key"), ts_ms.alias("ts_ms"))
+    counts = early_count_stream(lines.where(F.col("ts_ms").between(-MOST_MS, MOST_MS)), "key", "ts_ms", 5000, 1000)
+    run_to_files(counts, f"{out}/counts", checkpoint or f"{out}/_checkpoint")
+    return read_output(spark, f"{out}/counts", counts.schema)

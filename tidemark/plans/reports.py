@@ -28,8 +28,12 @@ FAULT_CODES = (-999.9, 3276.7)
 def _measured(spark: SparkSession, root: str) -> DataFrame:
     """Readings with a real temperature, and the hour they lie in."""
     df = read_table(spark, root, "sensor_readings", ["sensor_id", "ts_ms", "temperature"])
-    real = F.col("temperature").isNotNull() & ~F.col("temperature").isin(*FAULT_CODES)
-    return df.where(real).withColumn("window_start_ms", window_start_ms("ts_ms", HOUR_MS))
+    return measured(df).withColumn("window_start_ms", window_start_ms("ts_ms", HOUR_MS))
+
+
+def measured(readings: DataFrame) -> DataFrame:
+    """Those of the readings, a table or a stream, that have a real temperature."""
+    return readings.where(F.col("temperature").isNotNull() & ~F.col("temperature").isin(*FAULT_CODES))
 
 
 def sensor_health_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ the same again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.sinks.files import read_output, write_batch
@@ -53,3 +54,19 @@ class CarriedTable:
         sc = self.spark.sparkContext
         place = sc._jvm.org.apache.hadoop.fs.Path(self.path + below)
         return place.getFileSystem(sc._jsc.hadoopConfiguration()), place
+
+
+class EventClock:
+    """The largest event time that a stream has shown, over all keys, after each micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.table = spark, CarriedTable(spark, path, "reached_ms bigint")
+
+    def advance(self, batch: DataFrame, ts: str, batch_id: int) -> tuple[int | None, int | None]:
+        """The largest ``ts`` before the micro-batch, and after it; None while there is none."""
+        before = self.table.before(batch_id).first()
+        before = before.reached_ms if before else None
+        latest = batch.agg(F.max(ts)).first()[0]
+        reached = max((t for t in (before, latest) if t is not None), default=None)
+        self.table.leave(batch_id, self.spark.createDataFrame([(reached,)], "reached_ms bigint"))
+        return before, reached

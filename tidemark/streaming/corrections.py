@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.closing import closed_flag_name, with_closed_flags
 from tidemark.session import stored
 from tidemark.sinks.files import read_output, write_batch
-from tidemark.streaming.carried import CarriedTable
+from tidemark.streaming.carried import CarriedTable, EventClock
 from tidemark.streaming.runner import run_batches
 
 RESULT = ["first_high", "first_low", "high", "low", "corrections"]
@@ -49,7 +49,7 @@ class CorrectedHighLows:
         self.size_ms, self.disorder_ms, self.gone_ms = size_ms, disorder_ms, disorder_ms + lateness_ms
         figures = "first_high double, first_low double, high double, low double, corrections bigint"
         self.schema = f"key string, window_start_ms bigint, {figures}"
-        self.clock = CarriedTable(spark, f"{out}/state/clock", "reached_ms bigint")
+        self.clock = EventClock(spark, f"{out}/state/clock")
         self.open = CarriedTable(spark, f"{out}/state/windows", self.schema)
 
     def start(self, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -58,11 +58,7 @@ class CorrectedHighLows:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch."""
-        before = self.clock.before(batch_id).first()
-        before = before.reached_ms if before else None
-        latest = batch.agg(F.max(self.ts)).first()[0]
-        reached = max((t for t in (before, latest) if t is not None), default=None)
-
+        before, reached = self.clock.advance(batch, self.ts, batch_id)
         flagged = with_closed_flags(batch, self.order_by, self.ts, self.size_ms, [self.disorder_ms, self.gone_ms])
         late, gone = (
             F.col(closed_flag_name(d)) | self._closed(before, F.col("window_start_ms"), d) for d in (self.disorder_ms, self.gone_ms)
@@ -74,7 +70,6 @@ class CorrectedHighLows:
         write_batch(results.where("kind IS NOT NULL").drop("last"), f"{self.out}/results", batch_id)
         can_change = ~self._closed(reached, F.col("window_start_ms"), self.gone_ms)
         self.open.leave(batch_id, results.where(F.col("last") & can_change))
-        self.clock.leave(batch_id, self.spark.createDataFrame([(reached,)], "reached_ms bigint"))
 
     def _closed(self, reached: int | None, start: Column, delay_ms: int) -> Column:
         """Whether the event time ``reached`` closes a window at its end plus ``delay_ms``."""

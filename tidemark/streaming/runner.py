@@ -35,6 +35,7 @@ def run_batches(
     checkpoint: str,
     interval: str | None = None,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Feed each micro-batch of ``stream`` to ``process(batch_df, batch_id)``.
 
@@ -42,7 +43,7 @@ def run_batches(
     per-batch folder), because a batch that fails before its commit is replayed
     with the same id after a restart.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     return finish(with_trigger(writer, interval).start(), interval)

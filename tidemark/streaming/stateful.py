@@ -11,6 +11,8 @@ the batch forms' closed-form rules.
   per pending (key, time), firing as the watermark passes.
 * :func:`buffered_count_stream` - a cumulative row count reported whenever a
   processing-time timer set by a row fires.
+* :func:`accumulate_stream` - a caller's mergeable aggregate per key and window.
+* :func:`early_count_stream` - counts of open windows every second, then the final one.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from tidemark.operators.aggregates import Accumulator, key_schema, partial_accumulators
 from tidemark.session import ship_package
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -300,3 +304,102 @@ def three_in_a_row_stream(
     return stamped.groupBy(key).transformWithStateInPandas(
         _three_in_a_row_processor(key, ts_col, tie_col, list(carry), within_ms), schema, "Append", "EventTime"
     )
+
+
+def _accumulating_processor(group_cols, accumulator, ttl_ms):
+    # Defined per call, as the others are; the accumulator may come from any module, so only tasks unpack it.
+    import pickle
+
+    packed = cloudpickle.dumps(accumulator)
+
+    class AccumulatingProcessor(StatefulProcessor):
+        """Merges what the tasks of a micro-batch accumulated into the group's stored accumulator."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.state = handle.getValueState("accumulated", "acc binary", ttl_ms)
+
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            from tidemark.operators.aggregates import merge_pickled
+
+            accumulator = pickle.loads(packed)
+            acc = pickle.loads(self.state.get()[0]) if self.state.exists() else None
+            for pdf in rows:
+                acc = merge_pickled(accumulator, acc, pdf["accumulated"])
+            self.state.update((pickle.dumps(acc),))
+            yield pd.DataFrame([{**dict(zip(group_cols, key)), **accumulator.result(acc)}])
+
+        def close(self) -> None:
+            pass
+
+    return AccumulatingProcessor()
+
+
+def accumulate_stream(
+    stream: DataFrame, keys: Sequence[str], ts_col: str, size_ms: int, accumulator: Accumulator,
+    value_cols: Sequence[str], result_schema: str, ttl_ms: int | None = None,
+) -> DataFrame:
+    """The streaming form of :func:`tidemark.operators.aggregates.accumulate_by_window`.
+
+    Every micro-batch gives the new result of each group it has rows of (update
+    mode).  With ``ttl_ms`` the accumulator of a group that gets no rows for so long is
+    dropped; such a stream watches the clock, so it runs until it is stopped and
+    never ends by itself.
+    """
+    # Spark renames columns that begin with an underscore on their way to a stateful processor.
+    partials = partial_accumulators(stream, keys, ts_col, size_ms, accumulator, value_cols).withColumnRenamed("_acc", "accumulated")
+    group_cols = partials.columns[:-1]
+    return partials.groupBy(*group_cols).transformWithStateInPandas(
+        _accumulating_processor(group_cols, accumulator, ttl_ms), f"{key_schema(partials)}, {result_schema}", "Update", "ProcessingTime" if ttl_ms else "None"
+    )
+
+
+def _early_count_processor(key_name, size_ms, tick_ms):
+    # Defined per call, as the others are.
+    class EarlyCountProcessor(StatefulProcessor):
+        """Counts a window's rows; a timer reports the count and sets itself again until the window ends."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.count = handle.getValueState("count", "n bigint")
+
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            arrived, reached = sum(len(pdf) for pdf in rows), timerValues.getCurrentWatermarkInMs()
+            if key[1] + size_ms > reached:
+                if not self.count.exists():
+                    self._set_timer(key[1], reached)
+                self.count.update(((self.count.get()[0] if self.count.exists() else 0) + arrived,))
+            return iter([])
+
+        def _set_timer(self, start: int, reached: int) -> None:
+            """The next tick that the watermark has not reached, or the window's end."""
+            ticks = max(0, reached - start) // tick_ms + 1
+            self.handle.registerTimer(min(start + ticks * tick_ms, start + size_ms))
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            reached = timerValues.getCurrentWatermarkInMs()
+            count, final = self.count.get()[0], reached >= key[1] + size_ms
+            if final:
+                self.count.clear()
+            else:
+                self._set_timer(key[1], reached)
+            yield pd.DataFrame({key_name: [key[0]], "window_start_ms": [key[1]], "row_count": [count], "is_final": [final]})
+
+        def close(self) -> None:
+            pass
+
+    return EarlyCountProcessor()
+
+
+def early_count_stream(stream: DataFrame, key: str, ts_col: str, size_ms: int, tick_ms: int, delay: str = "0 seconds") -> DataFrame:
+    """Counts per ``key`` and event-time window of ``size_ms``: every ``tick_ms`` while it is open, and once when it ends.
+
+    Time is the engine's watermark, which moves between micro-batches; ticks that
+    it passes together are reported once.  Rows of ended windows are dropped.
+    """
+    ship_package(stream.sparkSession)
+    stamped = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts_col))).withWatermark("_event_time", delay)
+    start = F.col(ts_col) - F.pmod(ts_col, F.lit(size_ms))
+    schema = f"`{key}` {stream.schema[key].dataType.simpleString()}, window_start_ms bigint, row_count bigint, is_final boolean"
+    return stamped.select(key, start.alias("window_start_ms")).groupBy(key, "window_start_ms").transformWithStateInPandas(
+        _early_count_processor(key, size_ms, tick_ms), schema, "Append", "EventTime"
+    )
