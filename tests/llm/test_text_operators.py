@@ -293,7 +293,7 @@ def test_wrapped_notices_are_found(spark):
     files = {
         "gpl3.py": (GNU_HEADER.format("", "3"), "GPL-3.0"), "gpl2.py": (GNU_HEADER.format("", "2"), "GPL-2.0"),
         "lgpl3.py": (GNU_HEADER.format("Lesser ", "3"), "LGPL-3.0"), "lgpl2.py": (GNU_HEADER.format("Lesser ", "2.1"), "LGPL-2.1"),
-        "agpl3.py": (GNU_HEADER.format("Affero ", "3"), "AGPL-3.0"), "bsd.c": (f"/*\n{narrow}\n */\nint main() {{}}", "BSD-3-Clause"),
+        "agpl3.py": (GNU_HEADER.format("Affero ", "3"), "AGPL-3.0"), "bsd.c": (f"/*\n{narrow}\n */\nint main() {{}}", "BSD"),
         "style.cc": ("// Copyright 2020 The Authors\n// Use of this source code is governed by a BSD-style license that can be\n// found in the LICENSE file.\n\n#include <a>", "BSD-3-Clause"),
         "lib/LICENSE": (BSD_LICENSE, "BSD-3-Clause"), "lib/src/x.c": ("int x;", "BSD-3-Clause"),
         "apart.txt": ("Redistribution and use in source\n" + "other words of the text\n" * 20 + "and binary forms, with or without", None),

@@ -1,12 +1,15 @@
 """Find the licence of every file: its own notice, or the one its directory inherits.
 
-Notices are found by the TF-IDF cosine of each line, of runs of adjacent lines,
-and of whole licence files, to licence templates.  A file without a notice of its own has the licence of the
-nearest directory above it that holds a licence file.
+Notices are found by the TF-IDF cosine of each sentence, of runs of adjacent
+sentences, and of whole licence files, to licence templates.  Licences that differ in
+a word or a number are told apart by it: a text must hold the words that name the
+template's licence.  A file without a notice of its own has the licence of the nearest
+directory above it that holds a licence file.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -28,14 +31,25 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License",
         "Licensed under the MIT License",
+        "Licensed under MIT",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
     ),
+    # What the BSD licences have in common doesn't tell which one it is.
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ),
+    "BSD-2-Clause": ("SPDX-License-Identifier: BSD-2-Clause",),
     "BSD-3-Clause": (
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
         "SPDX-License-Identifier: BSD-3-Clause",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "SPDX-License-Identifier: ISC",
+    ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
@@ -66,12 +80,24 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
     ),
+    "CC0-1.0": ("Licensed under CC0 1.0", "This work is marked with CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
+} | {
+    f"CC-BY{short}-4.0": (
+        f"Licensed under CC BY{short} 4.0",
+        f"This work is licensed under a Creative Commons Attribution{long} 4.0 International License",
+        f"SPDX-License-Identifier: CC-BY{short}-4.0",
+    )
+    for short, long in {
+        "": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial",
+        "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives",
+    }.items()
 }
+#: Words that name a licence; like those with a digit, a text must hold them if the template does.
+NAMING = re.compile(r"[0-9]|^(apache|mit|isc|bsd-style|gnu|lesser|affero|mozilla|eclipse|neither|by(-.*)?|attribution(-.*)?)$")
 MIN_COSINE = 0.75
 
 #: Names of files that state the licence of their directory.
@@ -87,6 +113,10 @@ class Notices:
         self.hashes, self.term = np.unique(hashes, return_inverse=True)
         self.owner = owner
         self.longest = int(np.bincount(owner).max())
+        words = [word.rstrip(".,;:)").lower() for notices in templates.values() for notice in notices for word in notice.split()]
+        naming = np.array([bool(NAMING.search(word)) for word in words])
+        self.needed = np.zeros((len(self.names), len(self.hashes)), bool)
+        self.needed[owner[naming], self.term[naming]] = True
         self.lookup = Lookup(-1)
         self.lookup.add(self.hashes, np.arange(len(self.hashes), dtype=np.int32))
 
@@ -102,6 +132,7 @@ class Notices:
         counts = np.bincount(terms + 1, minlength=len(self.hashes) + 1)
         own = counts[1:] * self.idf[:-1]
         cosines = self.matrix @ own / np.sqrt(own @ own + counts[0] * self.idf[-1] ** 2)
+        cosines[(self.needed & (counts[1:] == 0)).any(axis=1)] = 0
         at = int(cosines.argmax())
         return float(cosines[at]), self.names[at]
 
@@ -122,8 +153,18 @@ def _is_mark(texts: Texts) -> np.ndarray:
     return spoken[ends] == spoken[starts]
 
 
+def _sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of each line, and of each part of one that a full stop or an upright bar ends."""
+    starts, ends, _ = texts.lines
+    first, last = texts.words
+    final = texts.data[last - 1]
+    stops = last[(final == ord(".")) | (final == ord("|")) & (last - first == 1)]
+    starts, ends = (np.sort(np.concatenate((x, stops))) for x in (starts, ends))
+    return starts, ends, np.searchsorted(texts.offsets, starts, "right") - 1
+
+
 def _runs(first: np.ndarray, last: np.ndarray, row: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and text of each line with words, and of each run of such lines of a text with up to ``most`` words."""
+    """First word, end and text of each part with words, and of each run of such parts of a text with up to ``most`` words."""
     held = last > first
     first, last, row = first[held], last[held], row[held]
     found, start = [(first, last, row)], np.arange(len(first))
@@ -139,9 +180,9 @@ def _runs(first: np.ndarray, last: np.ndarray, row: np.ndarray, most: int) -> tu
 def own_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = MIN_COSINE) -> DataFrame:
     """The notices of ``files`` (path, text): (path, license, cosine) for each file with one.
 
-    Every line is compared, runs of adjacent lines with up to twice the words of
+    Every sentence is compared, runs of adjacent ones with up to twice the words of
     the longest template, and the whole text of licence files.  So a notice is
-    found however its lines are wrapped, also in a comment: words of punctuation
+    found however its lines are wrapped, and between other sentences, also in a comment: words of punctuation
     only don't count.  The best match counts if its cosine is at least ``least``.
     How rare a word is comes from all files.
     """
@@ -171,7 +212,7 @@ def own_licenses(files: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
             spoken = ~_is_mark(texts)
             terms = notices.lookup.get(_words(texts)[1][spoken]).astype(np.int64)
             places = texts.words[0][spoken]
-            starts, ends, row = texts.lines
+            starts, ends, row = _sentences(texts)
             whole = np.flatnonzero(batch.column("whole").to_numpy(zero_copy_only=False))
             first, last, row = _runs(np.searchsorted(places, starts), np.searchsorted(places, ends), row, 2 * notices.longest)
             first = np.concatenate((first, np.searchsorted(places, texts.offsets[whole])))
