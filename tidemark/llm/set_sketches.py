@@ -115,7 +115,11 @@ def sketch(docs: DataFrame, how: s.Similarity) -> tuple[DataFrame, DataFrame]:
 
 
 def shared_bands(sets: DataFrame) -> DataFrame:
-    """Each band that several ``sets`` have: (band, fp, n), and pivot, the smallest of the band's sets."""
+    """Each band that several ``sets`` have: (band, fp, n), and pivot (fp, n), one of the band's sets.
+
+    The pivot is the one that meets most others in all of its bands.  Of near copies
+    of a text that is the text itself, or one that is like it.
+    """
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +128,11 @@ def shared_bands(sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), fp, n], ["band", "fp", "n"])
 
     rows = sets.select("fp", "n", "sketch").mapInArrow(banded, "band long, fp long, n long")
-    several = rows.groupBy("band").agg(F.count("*").alias("sets"), F.min(F.struct("n", "fp")).alias("pivot")).where("sets > 1").drop("sets")
-    return stored(rows.join(stored(several, "set-sketches"), "band"), "set-sketches")
+    several = stored(rows.groupBy("band").agg(F.count("*").alias("met")).where("met > 1"), "set-sketches")
+    shared = stored(rows.join(several, "band"), "set-sketches")
+    central = shared.groupBy("fp").agg(F.sum("met").alias("met"))
+    pivots = shared.drop("met").join(central, "fp").groupBy("band").agg(F.max(F.struct("met", "fp", "n")).alias("pivot"))
+    return stored(shared.drop("met").join(pivots, "band"), "set-sketches")
 
 
 def _unpacked(column: pa.Array) -> np.ndarray:
@@ -158,7 +165,7 @@ def sketched_groups(docs: DataFrame, how: s.Similarity = DOCUMENTS) -> DataFrame
     Equal sets always link, and rows with one doc_id stay or go together.
     Further columns don't matter.
 
-    First each set meets only the smallest one of each of its bands, so a large
+    First each set meets only the pivot of each of its bands, so a large
     group of near copies costs a pair for each copy.  Sets that are still in
     another group than that one then meet all others in the band.
     """
