@@ -25,8 +25,10 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
     """The lines of ``docs`` (doc_id, text) that are similar to an earlier line.
 
     Lines end at ``\\n`` and are in the order of doc_id and their place in the
-    text.  Returns (doc_id, lines), lines being the places, from 0, of a
-    document's repeated lines; documents without any are left out.  Lines of
+    text.  Returns (doc_id, version, lines), version being ``xxhash64(text)`` and
+    lines the places, from 0, of a document's repeated lines; documents without
+    any are left out.  So texts that share a doc_id keep their own lines; equal
+    lines at the same place of such texts count as one.  Lines of
     fewer than five words say too little to count as repeats.
 
     A token that very many near copies share would pair them all.  So each line
@@ -59,7 +61,7 @@ def repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFrame:
     )
     return (
         units.join(marked, "fp").where(F.col("later") | (place != F.col("first")))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("line").cast("int"))).alias("lines"))
+        .groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.col("line").cast("int"))).alias("lines"))
     )
 
 
@@ -112,7 +114,8 @@ def remove_repeated_lines(docs: DataFrame, how: s.Similarity = LINES) -> DataFra
     docs = docs.drop("removed_lines")
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("removed_lines", i))
     return (
-        docs.join(removed, docs["doc_id"] == removed["doc_id"], "left").drop(removed["doc_id"])
+        docs.join(removed, (docs["doc_id"] == removed["doc_id"]) & (F.xxhash64(docs["text"]) == removed["version"]), "left")
+        .drop(removed["doc_id"], removed["version"])
         .withColumn("text", F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
     )

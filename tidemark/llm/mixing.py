@@ -24,9 +24,19 @@ HASH_BITS = 60
 STEP_BITS = 10
 
 
+#: A word is a run of characters other than ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+SEED = 11
+
+
 def word_count(text: Column) -> Column:
-    """Words of a text, of runs of characters other than ASCII white space; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    """Words of a text; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def place(doc_id: Column, seed: int) -> Column:
+    """A document's place in the order in which its source is taken."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - HASH_BITS)
 
 
 def source_targets(
@@ -112,8 +122,18 @@ def thresholds(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return found
 
 
+def _settled(docs: DataFrame, weights: Sequence[float], most_repeats: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The size and hash of each document, and the copies and threshold of each source ``s``."""
+    prepare(docs.sparkSession)
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place(F.col("doc_id"), seed).alias("hash"))
+    sized = stored(sized, "mixing")
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    found = thresholds(sized, source_targets(totals, weights, most_repeats))
+    return sized, found.withColumnRenamed("source", "s")
+
+
 def mix_sources(
-    docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 11
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = SEED
 ) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, source, text).
 
@@ -126,28 +146,33 @@ def mix_sources(
     source of its own.  Rows with one doc_id are taken together, so a source
     that repeats ids misses its target by what they hold.
     """
-    prepare(docs.sparkSession)
-    sized = docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - HASH_BITS).alias("hash"),
-    )
-    sized = stored(sized, "mixing")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    found = thresholds(sized, source_targets(totals, weights, most_repeats))
+    sized, found = _settled(docs, weights, most_repeats, seed)
     copies = F.when(F.col("size") > 0, F.col("copies") + (F.col("hash") < F.col("threshold")).cast("long")).otherwise(0)
     return (
-        sized.join(found.withColumnRenamed("source", "s"), F.col("s").eqNullSafe(F.col("source")))
+        sized.join(found, F.col("s").eqNullSafe(F.col("source")))
         .withColumn("copies", copies.cast("long"))
         .select("doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
     )
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it."""
-    taken = mix_sources(docs, weights, most_repeats).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = taken.select(F.col("doc_id").alias("of"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("turns"))
-    rows = docs.join(taken, docs["doc_id"] == taken["of"])
-    return rows.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), F.explode(taken["turns"])).select("row.*")
+def mixed_documents(
+    docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = SEED
+) -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it.
+
+    A row's hash and its source's threshold decide, so texts stay where they
+    are and only the table of sources is joined.  Rows without words, null and
+    empty texts among them, are never taken; further columns stay as they are.
+    """
+    found = _settled(docs, weights, most_repeats, seed)[1]
+    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"))
+    copies = F.col("copies") + (place(F.col("row.doc_id"), seed) < F.col("threshold")).cast("long")
+    return (
+        rows.where(F.col("row.text").rlike(WORD))
+        .join(found.select("s", "copies", "threshold"), F.col("s").eqNullSafe(F.col("row.source")))
+        .select("row", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+        .select("row.*")
+    )
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

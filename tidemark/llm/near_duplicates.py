@@ -83,9 +83,22 @@ def with_groups(units: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, how: s.Similarity = DOCUMENTS) -> DataFrame:
-    """``docs`` without the documents that have a near duplicate with a smaller doc_id in their group."""
-    others = near_duplicate_groups(docs, how).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that have a near duplicate with a smaller doc_id in their group.
+
+    Of rows with one doc_id and one text a single one stays.  Rows without
+    words, null and empty texts among them, are in no group, so they stay unless
+    they repeat a row.
+    """
+    groups = near_duplicate_groups(docs, how).groupBy("doc_id").agg(
+        F.bool_or(F.col("component_id") != F.col("doc_id")).alias("other"), F.count("*").alias("rows")
+    )
+    marked = stored(groups.where("other or rows > 1").withColumnRenamed("doc_id", "of"), "near-duplicates")
+    same = F.col("of").eqNullSafe(docs["doc_id"])
+    kept = docs.join(marked.where("other"), same, "left_anti")
+    repeated = marked.where("not coalesce(other, false)")
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -93,7 +93,9 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample: int = SA
     kept, true if the base holds and every rule passes; and failed_rule, the
     first rule in the cascade that rejected the text, else null.
 
-    Only texts that passed so far reach the next rule.  Null and empty texts
+    The rules stop once all texts that a task holds at a time are rejected, and
+    those rejected are set aside whenever they are half of what the next rule
+    would read.  Null and empty texts
     have no words, so they fail the base.  Each row is judged for itself:
     repeated rows and null ids stay as they are, and further columns don't
     matter.
@@ -106,14 +108,17 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample: int = SA
             texts = Texts.of(batch.column("text"))
             base = {f.__name__: f(texts).astype(np.int64) for f in BASE}
             failed = (base["n_words"] < MIN_WORDS) | (base["n_repeat_words"] > MOST_REPEATED * base["n_words"])
-            left, verdict = np.flatnonzero(~failed), np.full(len(texts), -1)
+            left, verdict = np.flatnonzero(~failed), np.full(batch.num_rows, -1)
+            read = np.arange(len(texts))
             for i, rule in enumerate(ordered):
                 if not len(left):
                     break
-                ok = rule.passes(texts if len(left) == len(texts) else Texts.of(batch.column("text").take(pa.array(left))))
+                if 2 * len(left) <= len(read):  # reading words again costs more than judging a few texts in vain
+                    texts, read = Texts.of(batch.column("text").take(pa.array(left))), left
+                ok = rule.passes(texts)[np.searchsorted(read, left)]
                 verdict[left[~ok]] = i
                 left = left[ok]
-            kept = np.zeros(len(texts), bool)
+            kept = np.zeros(batch.num_rows, bool)
             kept[left] = True
             names = pa.array([rule.name for rule in ordered], pa.string())
             reason = names.take(pa.array(verdict, mask=verdict < 0))

@@ -154,8 +154,8 @@ def sets_of(column: pa.Array, how: Similarity) -> Sets:
 def describe(docs: DataFrame, how: Similarity) -> tuple[DataFrame, DataFrame]:
     """The units of ``docs`` (doc_id, text) and the hashes that many of their sets hold.
 
-    Returns (doc_id, line, n, fp) for each unit with a set, fp being its
-    fingerprint, and (hash, sets) for hashes in at least three of the sets that
+    Returns (doc_id, version, line, n, fp) for each unit with a set, version being
+    a hash of its whole text and fp the set's fingerprint, and (hash, sets) for hashes in at least three of the sets that
     one task counted together.
     """
 
@@ -170,7 +170,7 @@ def describe(docs: DataFrame, how: Similarity) -> tuple[DataFrame, DataFrame]:
         for batch in chunks(batches, "text"):
             sets = sets_of(batch.column("text"), how)
             fp = sets.fingerprints()
-            yield _record(described_columns, doc_id=batch.column("doc_id").take(pa.array(sets.row)), line=sets.line, n=sets.n, fp=fp)
+            yield _record(described_columns, **{name: batch.column(name).take(pa.array(sets.row)) for name in ("doc_id", "version")}, line=sets.line, n=sets.n, fp=fp)
             waiting.append(sets.take(unseen(fp, seen)).hashes)
             held += len(waiting[-1])
             if held > COUNTED:
@@ -180,12 +180,12 @@ def describe(docs: DataFrame, how: Similarity) -> tuple[DataFrame, DataFrame]:
             yield frequent()
 
     schema = ", ".join(f"{name} long" for name in described_columns)
-    found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(described, schema), "shingle-sets")
-    units = found.where(F.col("hash").isNull()).select("doc_id", "line", "n", "fp")
+    found = stored(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version")).mapInArrow(described, schema), "shingle-sets")
+    units = found.where(F.col("hash").isNull()).select("doc_id", "version", "line", "n", "fp")
     return units, found.where(F.col("hash").isNotNull()).groupBy("hash").agg(F.sum("sets").alias("sets"))
 
 
-described_columns = ("doc_id", "line", "n", "fp", "hash", "sets")
+described_columns = ("doc_id", "version", "line", "n", "fp", "hash", "sets")
 
 
 def _record(names: tuple[str, ...], **columns) -> pa.RecordBatch:
