@@ -166,3 +166,20 @@ def test_open_windows_report_growing_counts(spark):
     assert [final for _, final in counts] == [False] * (len(counts) - 1) + [True] and len(counts) > 2
     assert counts[-1] == (6, True)  # the line "a 3" came after the window had ended
     assert [(r.window_start_ms, r.row_count) for r in found if r.key == "c" and r.is_final] == [(5000, 1)]
+
+
+def test_a_silent_input_holds_the_union_back(spark, sf0001):
+    """Browses come in four files and clicks in two, so the clicks fall silent halfway."""
+    folder = cut(spark, sf0001, {"browse_events": 4, "click_events": 2})
+    met = live.live_union_watermark(spark, folder, max_files_per_trigger=1)
+    assert met.count() == sum(read_table(spark, sf0001, f"{side}_events").count() for side in ("browse", "click"))
+
+    def reached(side: str) -> list[int]:
+        """The largest time of the input after each of its files."""
+        files = read_table(spark, folder, f"{side}_events").groupBy(F.input_file_name().alias("file")).agg(F.max("ts_ms").alias("t"))
+        times = [r.t for r in files.orderBy("file").collect()]
+        return [max(times[: i + 1]) for i in range(len(times))]
+
+    browse, click = reached("browse"), reached("click")
+    seen = {r.watermark_ms for r in met.select("watermark_ms").distinct().collect()}
+    assert seen == {None, min(browse[0], click[0]), min(browse[1], click[1]), min(browse[2], click[1])}

@@ -25,7 +25,7 @@ from tidemark.streaming.attribution import LastMatches
 from tidemark.streaming.corrections import CorrectedHighLows
 from tidemark.streaming.routes import LateRoutes
 from tidemark.streaming.runner import run_batches, run_to_files
-from tidemark.streaming.stateful import accumulate_stream, early_count_stream, running_min_stream, use_rocksdb_state
+from tidemark.streaming.stateful import accumulate_stream, early_count_stream, running_min_stream, use_rocksdb_state, with_live_watermark
 
 # Largest distance from 1970, in milliseconds, at which Spark can state a time.
 MOST_MS = 9 * 10**15
@@ -280,3 +280,25 @@ def live_early_counts(
     counts = early_count_stream(lines.where(F.col("ts_ms").between(-MOST_MS, MOST_MS)), "key", "ts_ms", 5000, 1000)
     run_to_files(counts, f"{out}/counts", checkpoint or f"{out}/_checkpoint")
     return read_output(spark, f"{out}/counts", counts.schema)
+
+
+def live_union_watermark(
+    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every browse and click of two live streams with the watermark that held for both when it was processed.
+
+    It tells how far a job over both streams had got, and which of them it waited
+    for.  ``union_watermark_trace`` gives what each single row would meet; here the
+    watermark moves between micro-batches.
+    """
+    out = out or scratch_path(spark, "live_union_watermark")
+    use_rocksdb_state(spark)
+    inputs = [
+        stream_table(spark, root, f"{side}_events", max_files_per_trigger=max_files_per_trigger).select(
+            F.lit(side).alias("side"), F.col(f"{side}_id").alias("action_id"), "ts_ms"
+        )
+        for side in ("browse", "click")
+    ]
+    traced = with_live_watermark(inputs, "ts_ms", "action_id")
+    run_to_files(traced, f"{out}/rows", checkpoint or f"{out}/_checkpoint")
+    return read_output(spark, f"{out}/rows", traced.schema)

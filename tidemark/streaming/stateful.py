@@ -13,10 +13,12 @@ the batch forms' closed-form rules.
   processing-time timer set by a row fires.
 * :func:`accumulate_stream` - a caller's mergeable aggregate per key and window.
 * :func:`early_count_stream` - counts of open windows every second, then the final one.
+* :func:`with_live_watermark` - every row with the engine's watermark at its micro-batch.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -403,3 +405,43 @@ def early_count_stream(stream: DataFrame, key: str, ts_col: str, size_ms: int, t
     return stamped.select(key, start.alias("window_start_ms")).groupBy(key, "window_start_ms").transformWithStateInPandas(
         _early_count_processor(key, size_ms, tick_ms), schema, "Append", "EventTime"
     )
+
+
+def _watermark_reader(out):
+    # Defined per call, as the others are.
+    class WatermarkReader(StatefulProcessor):
+        """Keeps no state; it only sees the watermark that the engine hands to stateful steps."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            pass
+
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            reached = timerValues.getCurrentWatermarkInMs()
+            for pdf in rows:
+                yield pdf.drop(columns="slot").assign(**{out: pd.array([reached or None] * len(pdf), "Int64")})
+
+        def close(self) -> None:
+            pass
+
+    return WatermarkReader()
+
+
+def with_live_watermark(inputs: Sequence[DataFrame], ts_col: str, spread_by: str, delay: str = "0 seconds", out: str = "watermark_ms") -> DataFrame:
+    """The union of streams with equal columns, each row with the watermark of its micro-batch.
+
+    Each input has a watermark of its own, its largest event time less ``delay``.
+    That of the union is the smallest of them, so an input that is silent or
+    behind holds it back; it is null until every input has had a row.  Rows are
+    spread over the tasks by a hash of ``spread_by``, and no row is dropped as late.
+    """
+    spark = inputs[0].sparkSession
+    ship_package(spark)
+    columns = inputs[0].columns
+    stamped = [
+        stream.withColumn("_event_time", F.timestamp_millis(F.col(ts_col))).withWatermark("_event_time", delay).select(*columns)
+        for stream in inputs
+    ]
+    union = functools.reduce(DataFrame.unionByName, stamped)
+    schema = StructType([*(StructField(f.name, f.dataType) for f in union.schema), StructField(out, LongType())])
+    slot = F.pmod(F.xxhash64(spread_by), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return union.withColumn("slot", slot).groupBy("slot").transformWithStateInPandas(_watermark_reader(out), schema, "Append", "EventTime")
