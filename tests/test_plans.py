@@ -95,3 +95,9 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_aggregates_combine_before_the_shuffle(spark):
     plan = _plan(readings.hourly_high_low(spark, _root()))
     assert "partial_max" in plan and "partial_min" in plan
+
+
+def test_a_left_lateral_call_joins_nothing(spark):
+    """The words of a string come beside it, so neither strings nor words are shuffled or broadcast."""
+    plan = _plan(tags.split_tags_sql_left(spark, _root()))
+    assert "Generate" in plan and "Join" not in plan and "Exchange" not in plan, plan

@@ -18,23 +18,30 @@ from tidemark.sources import read_table
 
 VIEW = "tag_strings"
 FUNCTION = "split_tags"
+PADDED_FUNCTION = "split_tags_padded"
 
-# Body of the named table function: Java-style split of ``s`` on '#', one row
+# Body of the named table functions: Java-style split of ``s`` on '#', one row
 # per word with its length in UTF-16 code units.
-SPLIT_TAGS_FUNCTION_SQL = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION {FUNCTION}(s STRING)
+_SPLIT_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING)
 RETURNS TABLE (word STRING, length INT)
 RETURN SELECT w AS word, CAST(octet_length(encode(w, 'UTF-16BE')) DIV 2 AS INT) AS length
 FROM (
-  SELECT explode(
+  SELECT {explode}(
     CASE WHEN s = '' THEN array('')
          WHEN regexp_replace(s, '#+\\\\z', '') = '' THEN CAST(array() AS ARRAY<STRING>)
          ELSE split(regexp_replace(s, '#+\\\\z', ''), '#', -1) END) AS w
 )
 """
 
+SPLIT_TAGS_FUNCTION_SQL = _SPLIT_SQL.format(name=FUNCTION, explode="explode")
+# As above, but a string without words gives one row of nulls.
+PADDED_SPLIT_FUNCTION_SQL = _SPLIT_SQL.format(name=PADDED_FUNCTION, explode="explode_outer")
+
 LATERAL_QUERY_SQL = f"SELECT s, word, length FROM {VIEW}, LATERAL {FUNCTION}(s)"
-LEFT_LATERAL_QUERY_SQL = f"SELECT s, word, length FROM {VIEW} LEFT JOIN LATERAL {FUNCTION}(s) ON TRUE"
+# A left join without a condition is one on true.  Written out, ``ON TRUE`` makes Spark
+# split the distinct strings apart from the view and broadcast all their words to join them.
+LEFT_LATERAL_QUERY_SQL = f"SELECT s, word, length FROM {VIEW} LEFT JOIN LATERAL {PADDED_FUNCTION}(s)"
 
 
 def tag_strings(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +61,10 @@ def split_lateral_left(df: DataFrame, column: str = "s", names: tuple[str, str]
 
 
 def register_split(df: DataFrame) -> None:
-    """Register ``df`` as the view and the split table function by name."""
+    """Register ``df`` as the view and the split table functions by name."""
     df.createOrReplaceTempView(VIEW)
     df.sparkSession.sql(SPLIT_TAGS_FUNCTION_SQL)
+    df.sparkSession.sql(PADDED_SPLIT_FUNCTION_SQL)
 
 
 def split_tags_lateral(spark: SparkSession, root: str) -> DataFrame:
