@@ -196,6 +196,17 @@ def test_block_index_finds_the_nearest_examples():
         assert np.allclose(cosines, want) and np.allclose((weights @ weights[row])[index.ids[best]], cosines)
 
 
+def test_queries_are_not_broadcast_once_for_each_shard(spark, monkeypatch):
+    kept, store = [], vector_search.stored
+    monkeypatch.setattr(vector_search, "stored", lambda df, name: kept.append(df) or store(df, name))
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(300)], "vec_id long, embedding array<double>")
+    vector_search.nearest_vectors(vectors, F.col("vec_id") % 100 == 0)
+    (searched,) = (df for df in kept if "score" in df.columns)
+    assert searched.collect()
+    plan = searched._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan.split("Initial Plan")[0] and "BroadcastHashJoin" not in plan, plan
+
+
 @pytest.mark.parametrize("relax,least", [(1.0, 1.0), (vector_search.RELAX, 0.9)])
 def test_nearest_vectors(spark, relax, least):
     rng = np.random.default_rng(2)

@@ -140,7 +140,8 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, relax: floa
         .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
         .select("queries", F.explode(F.sequence(*(F.lit(x).cast("long") for x in (0, shards - 1)))).alias("shard"))
     )
-    found = stored(trees.join(queries, "shard").mapInArrow(searched, "of long, id long, score double"), "vectors")
+    # Spark sizes the blocks of queries before they are repeated for each shard, and so would broadcast far more than it expects.
+    found = stored(queries.hint("merge").join(trees, "shard").mapInArrow(searched, "of long, id long, score double"), "vectors")
     near = (
         found.join(equal.select("id", "ids"), "id").select("of", F.explode("ids").alias("vec_id"), "score")
         .groupBy("of").agg(F.slice(F.array_sort(F.collect_list(F.struct("score", "vec_id"))), 1, k + 1).alias("near"))
