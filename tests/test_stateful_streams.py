@@ -125,3 +125,18 @@ def test_three_in_a_row_stream_matches_batch(spark):
     want = {(r.user_id, r.first_login_id, r.second_login_id, r.third_login_id) for r in batch.collect()}
     assert {(r.user_id, r.first_login_id, r.second_login_id, r.third_login_id) for r in got.collect()} == want
     assert want == {("u1", 1, 2, 3), ("u1", 2, 3, 4)}
+
+
+def test_open_windows_share_state_entries(spark):
+    from tidemark.streaming.runner import run_to_files
+    from tidemark.streaming.stateful import WINDOW_SLOTS, early_count_stream
+
+    use_rocksdb_state(spark)
+    folder = _feed(spark, [[(f"k{i % 40}", i, i * 1000, 0.0) for i in range(2000)]], SCHEMA)
+    out = tempfile.mkdtemp(prefix="tidemark-out-")
+    counts = early_count_stream(spark.readStream.schema(SCHEMA).parquet(folder), "sensor_id", "ts_ms", 5000, 1000)
+    query = run_to_files(counts, f"{out}/counts", f"{out}/_checkpoint")
+    kept = [step["numRowsTotal"] for progress in query.recentProgress for step in progress["stateOperators"]]
+    assert 0 < max(kept) <= 4 * WINDOW_SLOTS  # a slot has its windows and a timer, which is listed twice
+    found = spark.read.parquet(f"{out}/counts")
+    assert found.count() == 2000 and found.where("is_final").count() == 1995  # the last five rows' windows are still open

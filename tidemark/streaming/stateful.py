@@ -19,6 +19,7 @@ the batch forms' closed-form rules.
 from __future__ import annotations
 
 import functools
+import pickle
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -310,8 +311,6 @@ def three_in_a_row_stream(
 
 def _accumulating_processor(group_cols, accumulator, ttl_ms):
     # Defined per call, as the others are; the accumulator may come from any module, so only tasks unpack it.
-    import pickle
-
     packed = cloudpickle.dumps(accumulator)
 
     class AccumulatingProcessor(StatefulProcessor):
@@ -355,36 +354,60 @@ def accumulate_stream(
     )
 
 
+#: Over how many state entries the open windows of a stream are dealt out.  Stored state relies on it.
+WINDOW_SLOTS = 128
+
+
 def _early_count_processor(key_name, size_ms, tick_ms):
     # Defined per call, as the others are.
+    group = [key_name, "window_start_ms"]
+
     class EarlyCountProcessor(StatefulProcessor):
-        """Counts a window's rows; a timer reports the count and sets itself again until the window ends."""
+        """Counts the rows of a slot's open windows; a timer reports each count at its next tick until the window ends."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.handle = handle
-            self.count = handle.getValueState("count", "n bigint")
+            self.windows = handle.getValueState("windows", "counts binary")
 
-        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            arrived, reached = sum(len(pdf) for pdf in rows), timerValues.getCurrentWatermarkInMs()
-            if key[1] + size_ms > reached:
-                if not self.count.exists():
-                    self._set_timer(key[1], reached)
-                self.count.update(((self.count.get()[0] if self.count.exists() else 0) + arrived,))
-            return iter([])
+        def _open(self) -> pd.DataFrame | None:
+            stored = self.windows.get()
+            return pickle.loads(stored[0]) if stored else None
 
-        def _set_timer(self, start: int, reached: int) -> None:
+        def _keep(self, windows: pd.DataFrame) -> None:
+            """Store the windows, with a timer at the first of their next ticks."""
+            if not len(windows):
+                self.windows.clear()
+                return
+            self.windows.update((pickle.dumps(windows),))
+            self.handle.registerTimer(int(windows["tick"].min()))
+
+        def _next_tick(self, start: pd.Series, reached: int) -> pd.Series:
             """The next tick that the watermark has not reached, or the window's end."""
-            ticks = max(0, reached - start) // tick_ms + 1
-            self.handle.registerTimer(min(start + ticks * tick_ms, start + size_ms))
+            ticks = (reached - start).clip(lower=0) // tick_ms + 1
+            return (start + ticks * tick_ms).clip(upper=start + size_ms)
 
-        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             reached = timerValues.getCurrentWatermarkInMs()
-            count, final = self.count.get()[0], reached >= key[1] + size_ms
-            if final:
-                self.count.clear()
-            else:
-                self._set_timer(key[1], reached)
-            yield pd.DataFrame({key_name: [key[0]], "window_start_ms": [key[1]], "row_count": [count], "is_final": [final]})
+            arrived = pd.concat([pdf.groupby(group, dropna=False, as_index=False)["row_count"].sum() for pdf in rows])
+            arrived = arrived[arrived["window_start_ms"] + size_ms > reached]
+            if len(arrived):
+                arrived = arrived.assign(tick=self._next_tick(arrived["window_start_ms"], reached))
+                windows = pd.concat([self._open(), arrived])
+                # A window that was open before keeps its tick, which comes first.
+                self._keep(windows.groupby(group, dropna=False, as_index=False).agg({"row_count": "sum", "tick": "first"}))
+            return iter([])
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            reached, windows = timerValues.getCurrentWatermarkInMs(), self._open()
+            if windows is None:
+                return
+            due = windows["tick"] <= reached
+            final = windows["window_start_ms"] + size_ms <= reached
+            if due.any():
+                left = windows[~(due & final)]
+                again = self._next_tick(left["window_start_ms"], reached)
+                self._keep(left.assign(tick=left["tick"].where(~due[left.index], again)).reset_index(drop=True))
+                yield windows[group + ["row_count"]].assign(is_final=final)[due]
 
         def close(self) -> None:
             pass
@@ -397,12 +420,15 @@ def early_count_stream(stream: DataFrame, key: str, ts_col: str, size_ms: int, t
 
     Time is the engine's watermark, which moves between micro-batches; ticks that
     it passes together are reported once.  Rows of ended windows are dropped.
+    The windows are kept and reported many at a time, in slots that a hash of key and window picks.
     """
     ship_package(stream.sparkSession)
     stamped = stream.withColumn("_event_time", F.timestamp_millis(F.col(ts_col))).withWatermark("_event_time", delay)
     start = F.col(ts_col) - F.pmod(ts_col, F.lit(size_ms))
     schema = f"`{key}` {stream.schema[key].dataType.simpleString()}, window_start_ms bigint, row_count bigint, is_final boolean"
-    return stamped.select(key, start.alias("window_start_ms")).groupBy(key, "window_start_ms").transformWithStateInPandas(
+    rows = stamped.select(key, start.alias("window_start_ms"), F.lit(1).cast("long").alias("row_count"))
+    slot = F.pmod(F.xxhash64(key, "window_start_ms"), F.lit(WINDOW_SLOTS))
+    return rows.withColumn("slot", slot).groupBy("slot").transformWithStateInPandas(
         _early_count_processor(key, size_ms, tick_ms), schema, "Append", "EventTime"
     )
 
