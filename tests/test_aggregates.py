@@ -69,3 +69,22 @@ def test_process_window_sees_whole_window(spark):
     got = {(r.id, r.window_end_ms): r.mean for r in out.collect()}
     assert got[("a", 5000)] == 2.0 and got[("a", 10000)] == 5.0
     assert got[("b", 5000)] is None or got[("b", 5000)] != got[("b", 5000)]
+
+
+def test_scattered_rows_of_a_window_are_added_together(spark):
+    class Calls:
+        def create(self):
+            return (0, 0)
+
+        def add(self, acc, rows):
+            return (acc[0] + 1, acc[1] + len(rows))
+
+        def merge(self, a, b):
+            return (a[0] + b[0], a[1] + b[1])
+
+        def result(self, acc):
+            return {"calls": acc[0], "readings": acc[1]}
+
+    df = spark.range(0, 4000, 1, 8).selectExpr("nullif(concat('s', id % 40), 's0') AS id", "id AS ts_ms")
+    got = accumulate_by_window(df, ["id"], "ts_ms", 2000, Calls(), ["ts_ms"], "calls long, readings long").collect()
+    assert len(got) == 80 and {(r.calls, r.readings) for r in got} == {(1, 50)}

@@ -158,10 +158,11 @@ class Trend:
         return (0, 0.0, 0.0, 0.0, 0.0)
 
     def add(self, acc, rows: pd.DataFrame):
-        t = (rows["ts_ms"] - rows["window_start_ms"]).to_numpy(dtype=np.float64)
+        t = (rows["ts_ms"].to_numpy() - rows["window_start_ms"].to_numpy()).astype(np.float64)
         y = rows["temperature"].to_numpy(dtype=np.float64)
-        dt = t - t.mean()
-        return self.merge(acc, (len(t), t.mean(), y.mean(), float(dt @ dt), float(dt @ (y - y.mean()))))
+        mean_t, mean_y = float(t.sum()) / len(t), float(y.sum()) / len(y)
+        dt = t - mean_t
+        return self.merge(acc, (len(t), mean_t, mean_y, float(dt @ dt), float(dt @ (y - mean_y))))
 
     def merge(self, a, b):
         if not a[0] or not b[0]:
