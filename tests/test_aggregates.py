@@ -88,3 +88,16 @@ def test_scattered_rows_of_a_window_are_added_together(spark):
     df = spark.range(0, 4000, 1, 8).selectExpr("nullif(concat('s', id % 40), 's0') AS id", "id AS ts_ms")
     got = accumulate_by_window(df, ["id"], "ts_ms", 2000, Calls(), ["ts_ms"], "calls long, readings long").collect()
     assert len(got) == 80 and {(r.calls, r.readings) for r in got} == {(1, 50)}
+
+
+def test_process_window_takes_one_row_results_and_large_windows(spark):
+    df = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, null, 'a') AS id", "timestamp_seconds(id) AS at", "id AS n")
+    df = df.withColumn("window", F.window("at", "5 hours"))
+
+    def report(key, rows: pd.DataFrame) -> dict:
+        return {"id": key[0], "readings": len(rows), "total": int(rows["n"].sum()), "none": None if key[0] else 2**53 + 1}
+
+    got = process_window(df, ["id"], "window", report, "id string, readings long, total long, none long").collect()
+    want = df.groupBy("id", "window").agg(F.count("*"), F.sum("n")).drop("window").collect()
+    assert {tuple(r)[:3] for r in got} == {tuple(r) for r in want} and len(got) == 4
+    assert {(r.id, r.none) for r in got} == {("a", None), (None, 2**53 + 1)}

@@ -141,17 +141,16 @@ def process_window(
     df: DataFrame,
     keys: Sequence[str],
     window_col: str,
-    fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | dict],
     schema: str,
 ) -> DataFrame:
     """Call ``fn(group_key, rows)`` once with all rows of each key and window.
 
     ``window_col`` is a column identifying the window (for example the
     ``window`` struct from ``F.window`` or a start in ms); ``schema`` is the DDL
-    of what ``fn`` returns.
+    of what ``fn`` returns: a frame, or a dict for a single row, which costs less.
     """
-    ship_package(df.sparkSession)
-    return df.groupBy(*keys, window_col).applyInPandas(lambda k, pdf: fn(k, pdf), schema)
+    return _call_per_group(df, [*keys, window_col], fn, schema)
 
 
 def _call_per_group(df: DataFrame, group_cols: Sequence[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | dict], schema: str) -> DataFrame:

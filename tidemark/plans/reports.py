@@ -185,9 +185,13 @@ def hourly_temperature_trend(spark: SparkSession, root: str, accumulator=None, r
 
 def time_weighted_mean(sensor_id: str, start_ms: int, end_ms: int, rows: pd.DataFrame) -> dict:
     """Mean temperature when each reading holds until the next, and the last until the hour's end."""
-    rows = rows.sort_values(["ts_ms", "temperature"])
-    held = np.diff(np.append(rows["ts_ms"].to_numpy(), end_ms))
-    return {"covered_ms": int(held.sum()), "avg_temperature": float(rows["temperature"].to_numpy() @ held / held.sum())}
+    times, temperatures = rows["ts_ms"].to_numpy(), rows["temperature"].to_numpy()
+    order = np.lexsort((temperatures, times))
+    times = times[order]
+    held = np.empty_like(times)
+    held[:-1], held[-1] = times[1:] - times[:-1], end_ms - times[-1]
+    covered = end_ms - int(times[0])
+    return {"covered_ms": covered, "avg_temperature": float(temperatures[order] @ held) / covered}
 
 
 def hourly_time_weighted_temperature(
@@ -195,9 +199,9 @@ def hourly_time_weighted_temperature(
 ) -> DataFrame:
     """Each sensor's mean temperature per hour weighted by time, or any other function of an hour's readings and bounds."""
 
-    def applied(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def applied(group: tuple, rows: pd.DataFrame) -> dict:
         sensor_id, start = group
-        return pd.DataFrame([{"sensor_id": sensor_id, "window_start_ms": start, **fn(sensor_id, start, start + HOUR_MS, rows)}])
+        return {"sensor_id": sensor_id, "window_start_ms": start, **fn(sensor_id, start, start + HOUR_MS, rows)}
 
     schema = f"sensor_id string, window_start_ms bigint, {result}"
     return process_window(_measured(spark, root), ["sensor_id"], "window_start_ms", applied, schema)
