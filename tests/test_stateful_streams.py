@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.lateness import followup_timer_firings, with_watermark_position
 from tidemark.operators.scan import running_aggregates
-from tidemark.streaming.stateful import buffered_count_stream, followup_timer_stream, running_min_stream, use_rocksdb_state
+from tidemark.plans.reports import HOUR_MS, Trend
+from tidemark.streaming.runner import run_batches
+from tidemark.streaming.stateful import (
+    GROUP_SLOTS,
+    accumulate_stream,
+    buffered_count_stream,
+    followup_timer_stream,
+    running_min_stream,
+    use_rocksdb_state,
+)
 
 
 def _feed(spark, batches, schema):
@@ -54,6 +63,17 @@ def test_running_min_stream_equals_batch(spark):
     assert {(r.sensor_id, r.row, r.min_value, r.first_seq, r.first_ts_ms) for r in got.collect()} == want
 
 
+def test_accumulators_of_many_groups_share_a_state_entry(spark):
+    use_rocksdb_state(spark)
+    folder, out = tempfile.mkdtemp(prefix="tidemark-feed-"), tempfile.mkdtemp(prefix="tidemark-out-")
+    spark.range(3000).selectExpr("concat('s', id % 1000) AS sensor_id", "id AS ts_ms", "cast(id AS double) AS temperature").write.parquet(f"{folder}/part")
+    stream = spark.readStream.schema("sensor_id string, ts_ms long, temperature double").parquet(f"{folder}/part")
+    trends = accumulate_stream(stream, ["sensor_id"], "ts_ms", HOUR_MS, Trend(), ["ts_ms", "temperature"], "readings long, trend double")
+    query = run_batches(trends, lambda batch, _: batch.write.mode("append").parquet(f"{out}/data"), f"{out}/ckpt", output_mode="update")
+    assert [r.readings for r in spark.read.parquet(f"{out}/data").collect()] == [3] * 1000
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= GROUP_SLOTS
+
+
 def test_followup_timer_stream_one_row_per_batch(spark):
     use_rocksdb_state(spark)
     seconds = [1, 1, 6, 7, 30]

@@ -309,25 +309,39 @@ def three_in_a_row_stream(
     )
 
 
+#: Over how many state entries the groups of one window are dealt out.  Stored state relies on it.
+GROUP_SLOTS = 64
+
+
 def _accumulating_processor(group_cols, accumulator, ttl_ms):
     # Defined per call, as the others are; the accumulator may come from any module, so only tasks unpack it.
     packed = cloudpickle.dumps(accumulator)
 
     class AccumulatingProcessor(StatefulProcessor):
-        """Merges what the tasks of a micro-batch accumulated into the group's stored accumulator."""
+        """Merges what the tasks of a micro-batch accumulated into the stored accumulators of a slot's groups."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.state = handle.getValueState("accumulated", "acc binary", ttl_ms)
+            self.state = handle.getValueState("accumulated", "groups binary", ttl_ms)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             from tidemark.operators.aggregates import merge_pickled
 
             accumulator = pickle.loads(packed)
-            acc = pickle.loads(self.state.get()[0]) if self.state.exists() else None
+            stored = self.state.get()
+            held = pickle.loads(stored[0]) if stored else {}
+            now = timerValues.getCurrentProcessingTimeInMs() if ttl_ms else 0
+            if ttl_ms:
+                held = {group: kept for group, kept in held.items() if now - kept[1] < ttl_ms}
+            changed = {}
             for pdf in rows:
-                acc = merge_pickled(accumulator, acc, pdf["accumulated"])
-            self.state.update((pickle.dumps(acc),))
-            yield pd.DataFrame([{**dict(zip(group_cols, key)), **accumulator.result(acc)}])
+                for *group, part in pdf[[*group_cols, "accumulated"]].itertuples(index=False, name=None):
+                    group = tuple(group)
+                    acc = held[group][0] if group in held else None
+                    held[group] = (merge_pickled(accumulator, acc, [part]), now)
+                    changed[group] = None
+            self.state.update((pickle.dumps(held),))
+            results = [{**dict(zip(group_cols, group)), **accumulator.result(held[group][0])} for group in changed]
+            yield pd.DataFrame({name: pd.Series([r[name] for r in results], dtype=object) for name in results[0]})
 
         def close(self) -> None:
             pass
@@ -344,12 +358,14 @@ def accumulate_stream(
     Every micro-batch gives the new result of each group it has rows of (update
     mode).  With ``ttl_ms`` the accumulator of a group that gets no rows for so long is
     dropped; such a stream watches the clock, so it runs until it is stopped and
-    never ends by itself.
+    never ends by itself.  The groups of a window are kept and reported many at a
+    time, in slots that a hash of the keys picks.
     """
     # Spark renames columns that begin with an underscore on their way to a stateful processor.
     partials = partial_accumulators(stream, keys, ts_col, size_ms, accumulator, value_cols).withColumnRenamed("_acc", "accumulated")
     group_cols = partials.columns[:-1]
-    return partials.groupBy(*group_cols).transformWithStateInPandas(
+    slot = F.pmod(F.xxhash64("window_start_ms", *keys), F.lit(GROUP_SLOTS))
+    return partials.withColumn("slot", slot).groupBy("window_start_ms", "slot").transformWithStateInPandas(
         _accumulating_processor(group_cols, accumulator, ttl_ms), f"{key_schema(partials)}, {result_schema}", "Update", "ProcessingTime" if ttl_ms else "None"
     )
 
