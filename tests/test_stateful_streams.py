@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.lateness import followup_timer_firings, with_watermark_position
@@ -63,6 +64,21 @@ def test_running_min_stream_equals_batch(spark):
     assert {(r.sensor_id, r.row, r.min_value, r.first_seq, r.first_ts_ms) for r in got.collect()} == want
 
 
+def test_running_min_of_a_key_with_many_rows_leaves_in_pieces(spark):
+    """A key has more rows in one micro-batch than are returned at once, some without a value or a time."""
+    use_rocksdb_state(spark)
+    n = 230_000
+    folder = tempfile.mkdtemp(prefix="tidemark-feed-")
+    rows = spark.range(n).selectExpr("'a' AS sensor_id", "id AS seq", "if(id % 7 = 0, null, id) AS ts_ms", "if(id % 5 = 0, null, cast(-id AS double)) AS temperature")
+    rows.orderBy(F.hash("seq")).coalesce(1).write.parquet(f"{folder}/part")
+    stream = spark.readStream.schema(SCHEMA).parquet(f"{folder}/part")
+    lows = running_min_stream(stream, "sensor_id", ["ts_ms", "seq"], "temperature", ["seq"])
+    got = _run(lows, "running_min")
+    order = Window.partitionBy("sensor_id").orderBy("ts_ms", "seq")
+    want = rows.select("sensor_id", F.col("seq").alias("row"), F.min("temperature").over(order).alias("min_value"), F.lit(0).cast("long").alias("first_seq"))
+    assert got.count() == n and got.select(*want.columns).exceptAll(want).isEmpty()
+
+
 def test_accumulators_of_many_groups_share_a_state_entry(spark):
     use_rocksdb_state(spark)
     folder, out = tempfile.mkdtemp(prefix="tidemark-feed-"), tempfile.mkdtemp(prefix="tidemark-out-")

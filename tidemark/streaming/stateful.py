@@ -44,11 +44,15 @@ def use_rocksdb_state(spark) -> None:
 def _running_extrema_processor(key, order, value, first_cols, row):
     # Defined per call so the class travels with the job by value: the
     # stream's driver-side Python runner need not import this package.
+    at_once = 100_000
+
     class RunningExtremaProcessor(StatefulProcessor):
         """Per key: the lowest value so far and the first row's id and time, one output per row.
 
         Micro-batches are taken to arrive in the operator's order (as files of an
-        arrival-ordered feed do); within a batch a key's rows are sorted.
+        arrival-ordered feed do); within a batch a key's rows are sorted.  A key may
+        have a large share of all rows, so only the columns needed are held, as
+        plain arrays, and results leave in pieces.
         """
 
         def __init__(self, key: str, order: Sequence[str], value: str, first_cols: Sequence[str], row: str):
@@ -61,20 +65,35 @@ def _running_extrema_processor(key, order, value, first_cols, row):
             self.state = handle.getValueState("running", StructType(fields))
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable", na_position="first")
+            names = list(dict.fromkeys([*self.order, self.value, *self.first_cols, self.row]))
+            parts = [[pdf[name] for name in names] for pdf in rows]
+            columns = {name: pd.concat(column, ignore_index=True) for name, column in zip(names, zip(*parts))}
+            del parts
+            order = self._arrival(columns)
             low, *firsts = self.state.get() if self.state.exists() else (None, *[None] * len(self.first_cols))
             if firsts and firsts[0] is None:
-                firsts = [int(pdf[c].iloc[0]) for c in self.first_cols]
-            values = pdf[self.value].to_numpy(dtype=np.float64)
-            start = np.inf if low is None else low
-            running = np.minimum.accumulate(np.concatenate([[start], np.where(np.isnan(values), np.inf, values)]))[1:]
-            lows = np.where(np.isposinf(running), np.nan, running)
-            last = lows[-1]
-            self.state.update((None if np.isnan(last) else float(last), *firsts))
-            out = pd.DataFrame({self.key: key[0], "row": pdf[self.row].to_numpy(), "min_value": lows})
-            for c, v in zip(self.first_cols, firsts):
-                out[f"first_{c}"] = v
-            yield out
+                firsts = [int(columns[c].iloc[order[0]]) for c in self.first_cols]
+            values, row_ids = columns[self.value].to_numpy(dtype=np.float64), columns[self.row].to_numpy()
+            lowest = np.inf if low is None else low
+            for start in range(0, len(order), at_once):
+                at = order[start : start + at_once]
+                running = np.minimum.accumulate(np.concatenate([[lowest], np.where(np.isnan(values[at]), np.inf, values[at])]))[1:]
+                lowest = running[-1]
+                out = pd.DataFrame({self.key: key[0], "row": row_ids[at], "min_value": np.where(np.isposinf(running), np.nan, running)})
+                for c, v in zip(self.first_cols, firsts):
+                    out[f"first_{c}"] = v
+                yield out
+            self.state.update((None if np.isposinf(lowest) else float(lowest), *firsts))
+
+        def _arrival(self, columns: dict[str, pd.Series]) -> np.ndarray:
+            """The places of the rows in the operator's order, nulls first."""
+            keys = []
+            for name in reversed(self.order):
+                column = columns[name]
+                keys.append(pd.factorize(column, sort=True)[0] if column.dtype == object else column.to_numpy())
+                if column.hasnans:
+                    keys.append(column.notna().to_numpy())
+            return np.lexsort(tuple(keys))
 
         def close(self) -> None:
             pass
