@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -52,3 +53,11 @@ def test_equal_times_nan_and_the_table_as_of_a_time(spark):
     }
     assert {tuple(r) for r in table.as_of(F.timestamp_seconds(F.lit(2))).collect()} == {("a", 5.0), ("c", 3.0)}
     assert {tuple(r) for r in table.as_of().collect()} == {("a", 7.0), ("b", 1.0), ("c", 3.0)}
+
+
+def test_rows_stay_with_their_stretch(spark, odd):
+    """Picking the last of equal times needs no shuffle of its own."""
+    table = history.stored_history(spark, odd, tempfile.mkdtemp(prefix="tidemark-history-"))
+    plan = table.periods()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(id#\d+, _stretch#", plan)
+    assert not re.search(r"hashpartitioning\(id#\d+, at#", plan)

@@ -18,17 +18,24 @@ from tidemark.sinks.files import path_exists
 STRETCH_US = 3_600_000_000
 
 
+def dealt(df: DataFrame, key: str, at: str) -> DataFrame:
+    """Put the rows of each key and stretch together, once for all steps that need it, and number the stretches in ``_stretch``."""
+    order = F.coalesce(F.col(at), F.lit(-(2**63)))
+    return df.withColumn("_stretch", F.floor(order / STRETCH_US)).repartition(key, "_stretch")
+
+
 def neighbour(df: DataFrame, key: str, at: str, value: Column, out: str, later: bool = False) -> DataFrame:
     """Add ``out``: ``value`` of the key's row before, or with ``later`` after, each row in the order of ``at``.
 
     It is null where there is none, so wrap values that can be null themselves
     in a struct.  ``at`` is a number of microseconds, null for a row before all
     others, and different in all rows of a key.  A stretch with rows hands one
-    value on to the next, so a key costs one row for each stretch there.
+    value on to the next, so a key costs one row for each stretch there.  ``df``
+    is ``dealt``, so its rows stay where they are.
     """
     order = F.coalesce(F.col(at), F.lit(-(2**63)))
     turn = (lambda column: F.desc(column)) if later else (lambda column: F.asc(column))
-    held = df.withColumn("_at", order).withColumn("_stretch", F.floor(F.col("_at") / STRETCH_US)).withColumn("_value", value)
+    held = df.withColumn("_at", order).withColumn("_value", value)
     edge = (F.min_by if later else F.max_by)("_value", "_at")
     handed = held.groupBy(key, "_stretch").agg(edge.alias("_edge")).select(
         F.col(key).alias("_key"), F.col("_stretch").alias("_to"),
@@ -87,22 +94,23 @@ class ValueHistory:
         if reached is not None:
             fields = zip(self.order_by, reached, new.schema["place"].dataType, strict=True)
             new = new.where(F.col("place") > F.struct(*(F.lit(v).cast(f.dataType).alias(name) for name, v, f in fields)))
-        last = new.groupBy(self.key, "at").agg(F.max(F.struct("place", self.value)).alias("last"))
-        set_here = last.select(self.key, f"last.{self.value}", "at", "last.place")
+        last = dealt(new, self.key, "at").groupBy(self.key, "_stretch", "at").agg(F.max(F.struct("place", self.value)).alias("last"))
+        set_here = last.select(self.key, f"last.{self.value}", "at", "last.place", "_stretch")
         changed = neighbour(set_here, self.key, "at", F.struct(self.value), "before").where(
             F.col("before").isNull() | ~F.col(f"before.{self.value}").eqNullSafe(F.col(self.value))
         )
         mark = new.agg(F.max("place").alias("place")).where("place is not null")
         empty = [F.lit(None).cast(set_here.schema[name].dataType).alias(name) for name in (self.key, self.value, "at")]
-        self._write(changed.drop("before").unionByName(mark.select(*empty, "place")))
+        self._write(changed.drop("before", "_stretch").unionByName(mark.select(*empty, "place")))
 
     def _changes(self) -> DataFrame:
         return self.spark.read.parquet(*self._batches())
 
     def periods(self) -> DataFrame:
         """All periods: the key, its value, valid_from (null from the start) and valid_to (null until now)."""
-        last = self._changes().where(F.col(self.key).isNotNull()).groupBy(self.key, "at").agg(F.max(F.struct("place", self.value)).alias("last"))
-        held = neighbour(last.select(self.key, f"last.{self.value}", "at"), self.key, "at", F.struct(self.value), "before")
+        changes = dealt(self._changes().where(F.col(self.key).isNotNull()), self.key, "at")
+        last = changes.groupBy(self.key, "_stretch", "at").agg(F.max(F.struct("place", self.value)).alias("last"))
+        held = neighbour(last.select(self.key, f"last.{self.value}", "at", "_stretch"), self.key, "at", F.struct(self.value), "before")
         begun = held.where(F.col("before").isNull() | ~F.col(f"before.{self.value}").eqNullSafe(F.col(self.value)))
         return neighbour(begun.drop("before"), self.key, "at", F.col("at"), "until", later=True).select(
             self.key, self.value, F.timestamp_micros("at").alias("valid_from"), F.timestamp_micros("until").alias("valid_to")
