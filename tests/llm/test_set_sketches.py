@@ -63,5 +63,35 @@ def test_groups_equal_all_pairs(spark, texts):
     assert len(set(group)) < len(group) - 20
 
 
+def test_versions_just_too_different_do_not_all_meet(spark, monkeypatch):
+    rng = random.Random(3)
+    base = [f"b{i}" for i in range(150)]  # made up for this test, as are its versions
+
+    def version(text: list[str], edits: int) -> list[str]:
+        out = list(text)
+        for at in rng.sample(range(len(text)), edits):
+            out[at] = f"new{rng.random()}"
+        return out
+
+    texts = [base] + [version(base, 2) for _ in range(100)]
+    apart = [version(base, 6) for _ in range(100)]
+    bridge = apart[0][:75] + base[75:]  # similar to the text and to a version that is not
+    texts += apart + [bridge, version(apart[1], 1), base[:-25], version(base[:-25], 1), base[:-45]]
+    sets = [shingles(" ".join(t)) for t in texts]
+    links = [(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len(a & b) >= 80 * len(a | b)]
+    group, before = list(range(len(sets))), None
+    while group != before:
+        before = list(group)
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+
+    compared, likely = [], k.likely
+    monkeypatch.setattr(k, "likely", lambda pairs, *more: compared.append(pairs.count()) or likely(pairs, *more))
+    found = k.sketched_groups(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(group))
+    assert group[101] == 0 and len(set(group)) > 50
+    assert sum(compared) < 10 * len(texts), compared
+
+
 def test_empty_table(spark):
     assert k.sketched_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -9,6 +9,10 @@ n-grams overlap.
 Documents that agree in all registers of some band are candidates.  Which of two
 sketches is higher, how often, and the sizes of both sets give the likeliest
 overlap; only pairs near the limit or beyond it are then compared in full.
+
+Versions of one text that are just too different agree in nearly as many
+registers as those that are just similar enough.  So between groups the rare
+n-grams that sets share decide which pairs are worth it.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import shingles as s
@@ -166,8 +170,8 @@ def sketched_groups(docs: DataFrame, how: s.Similarity = DOCUMENTS) -> DataFrame
     Further columns don't matter.
 
     First each set meets only the pivot of each of its bands, so a large
-    group of near copies costs a pair for each copy.  Sets that are still in
-    another group than that one then meet all others in the band.
+    group of near copies costs a pair for each copy.  Where a band still has
+    sets of several groups, these then meet by the rare shingles they share.
     """
     prepare(docs.sparkSession)
     units, sets = sketch(docs, how)
@@ -178,30 +182,61 @@ def sketched_groups(docs: DataFrame, how: s.Similarity = DOCUMENTS) -> DataFrame
     links = _confirmed(docs, first, sets, how)
     groups = connected_components(links)
 
-    named = shared.join(groups, F.col("fp") == F.col("id"), "left").select("band", "fp", "n", "pivot.fp", F.coalesce("component", "fp").alias("in")).toDF("band", "fp", "n", "pivot", "in")
-    split = named.groupBy("band").agg(F.min("in").alias("low"), F.max("in").alias("high"), F.max(F.when(F.col("fp") == F.col("pivot"), F.col("in"))).alias("main"))
-    apart = named.join(split.where("low < high").select("band", "main"), "band").join(sets.select("fp", "bits"), "fp")
-    apart = stored(apart.select("band", "fp", "n", "in", "main", "bits"), "set-sketches")
-    rest = stored(_meeting(apart, how).join(first, ["a", "b"], "left_anti"), "set-sketches")
+    named = shared.join(groups, F.col("fp") == F.col("id"), "left").select("band", "fp", F.coalesce("component", "fp").alias("in"))
+    split = named.groupBy("band").agg(F.min("in").alias("low"), F.max("in").alias("high")).where("low < high")
+    apart = stored(named.join(split, "band").select("fp", "in").distinct(), "set-sketches")
+    whole = s.whole_sets(docs, how, apart.select("fp"))
+    rest = stored(_meeting(apart, sets, whole, how).join(first, ["a", "b"], "left_anti"), "set-sketches")
     if not rest.isEmpty():
-        groups = connected_components(links.union(_confirmed(docs, rest, sets, how)))
+        groups = connected_components(links.union(s.similar(likely(rest, sets, how), whole, how)))
     return with_groups(units, groups).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _meeting(apart: DataFrame, how: s.Similarity) -> DataFrame:
-    """Pairs (a, b) of sets of different groups that share a band and agree in enough lowest bits.
+def _meeting(apart: DataFrame, sets: DataFrame, whole: DataFrame, how: s.Similarity) -> DataFrame:
+    """Pairs (a, b) of sets ``apart`` (fp, in) of different groups that can be similar by the hashes they share.
+
+    The common hashes of two sets are at most those from the rarest one they share
+    on.  A version of a text has few of its own that others have too, so if it is
+    too far from the text itself, nearly all other versions are ruled out at once.
 
-    Registers that differ have different lowest bits half of the time.
+    Pairs must also agree in enough lowest bits of their registers, of which half
+    differ where the registers do, and of the bits that their hashes flip.
     """
-    x, y = apart.where(F.col("in") != F.col("main")).alias("x"), apart.alias("y")
+    postings = _shared_hashes(whole, how).join(apart, "fp")
+    main = postings.groupBy("hash").agg(F.min("in").alias("low"), F.max("in").alias("high"), F.min_by("in", F.struct("pos", "fp")).alias("main"))
+    held = postings.join(main.where("low < high").select("hash", "main"), "hash")
+    held = stored(held.join(sets.select("fp", "bits"), "fp").join(whole.select("fp", "sketch"), "fp"), "set-sketches")
     differ = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(REGISTERS // 64))
     chance = (1 - how.num / how.den) / 2
     most = REGISTERS * chance + DEVIATIONS * (REGISTERS * chance * (1 - chance)) ** 0.5
-    near = (how.den * F.least("x.n", "y.n") >= how.num * F.greatest("x.n", "y.n")) & (differ <= most)
-    met = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.in") != F.col("y.in")) & near)
+    # Sets first look for sizes that a similar one can have, and then meet only sets of these.
+    x, sizes = held.where(F.col("in") != F.col("main")).alias("x"), held.groupBy("hash", "n").agg(F.min("pos").alias("pos")).alias("y")
+    x = x.join(sizes, (F.col("x.hash") == F.col("y.hash")) & how.possible("x", "y")).select("x.*", F.col("y.n").alias("size")).alias("x")
+    same = (F.col("x.hash") == F.col("y.hash")) & (F.col("x.size") == F.col("y.n"))
+    met = x.join(held.alias("y"), same & (F.col("x.in") != F.col("y.in")) & how.possible("x", "y") & how.near("x", "y") & (differ <= most))
     return met.select(F.least("x.fp", "y.fp").alias("a"), F.greatest("x.fp", "y.fp").alias("b")).distinct()
 
 
+def _shared_hashes(whole: DataFrame, how: s.Similarity) -> DataFrame:
+    """The hashes that several of the ``whole`` sets have, as far as a similar set can have none before: (hash, fp, n, pos).
+
+    ``pos`` is the hash's position in its set, rare ones first.
+    """
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
+            n = batch.column("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), *(pa.array(np.repeat(batch.column(x).to_numpy(), n)) for x in ("fp", "n"))], ["hash", "fp", "n"])
+
+    rows = whole.select("fp", "n", "hashes").mapInArrow(unpacked, "hash long, fp long, n long")
+    several = rows.groupBy("hash").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Counted from the most frequent one, so that hashes of one set only needn't be there.
+    after = F.row_number().over(Window.partitionBy("fp").orderBy(F.desc("sets"), F.desc("hash")))
+    found = rows.join(several, "hash").select("hash", "fp", "n", (F.col("n") - after).alias("pos"))
+    return found.where(how.den * (F.col("n") - F.col("pos")) >= how.num * F.col("n"))
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, sets: DataFrame, how: s.Similarity) -> DataFrame:
     pairs = likely(pairs, sets, how)
     return s.similar(pairs, s.whole_sets(docs, how, s.ends(pairs)), how)
