@@ -61,3 +61,26 @@ def test_rows_stay_with_their_stretch(spark, odd):
     plan = table.periods()._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(id#\d+, _stretch#", plan)
     assert not re.search(r"hashpartitioning\(id#\d+, at#", plan)
+
+
+def test_the_stored_changes_are_scanned_and_shuffled_once(spark, odd):
+    table = history.stored_history(spark, odd, tempfile.mkdtemp(prefix="tidemark-history-"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the whole plan is then settled before it runs
+    try:
+        plan = table.periods()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 1
+
+
+def test_updates_without_a_key_or_a_time(spark):
+    """Without a key they set nothing but count as applied; without a time they replace what was held from the start."""
+    schema = "id string, temp double, ingest_ts timestamp, reading_id long, ts_ms long"
+    rows = [("a", 2.0, 1, 1), ("a", 2.0, 8000, 2), (None, 9.0, 8001, 3), ("a", 4.0, 8000, 4), ("b", 5.0, None, 5), ("b", 5.0, 10, 6)]
+    updates = spark.createDataFrame([(k, v, None, i, s) for k, v, s, i in rows], schema).withColumn("ingest_ts", F.timestamp_seconds("ts_ms"))
+    table = history.ValueHistory(spark, tempfile.mkdtemp(prefix="tidemark-history-"), "id", "temp", "ingest_ts", history.UPDATE_ORDER)
+    table.start(spark.createDataFrame([("b", 1.0)], "id string, temp double"), updates)
+    table.apply(updates.where("reading_id <> 4"))
+    table.apply(updates)  # reading 4 comes after one that is already applied
+    got = table.periods().select("id", "temp", F.unix_seconds("valid_from"), F.unix_seconds("valid_to")).collect()
+    assert {tuple(r) for r in got} == {("a", 2.0, 1, None), ("b", 5.0, None, None)} and len(got) == 2

temps_history: scan and shuffle the updates and the stored changes once

Symptom: Each lookup of a neighbouring value scanned and shuffled the same rows again, and sorted them again after its join.
Evidence: On 4.2 million readings the query read 21.2 million rows and shuffled 623 MB; the two sides of the join differed only in a null filter that Spark had added to one of them, so neither shuffle could be shared.
Fix: Rows without a key are left out before the shuffle, so both sides are equal and share it. The place in the order of updates is put together after the shuffle, and the value before or after is looked up in the order the rows already have.
Effect: at 1 GB of input CPU 1126 -> 911 s, shuffle 5.75 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.29 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 942 -> 606 MB; at 6 GB of input CPU 4985 -> 4386 s, shuffle 34.57 -> 14.81 GB, spill 0.33 -> 0.03 GB, read 24.08 -> 13.79 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1546 -> 975 MB; with hot keys, at 1 GB of input CPU 1171 -> 1006 s, shuffle 5.74 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.28 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 944 -> 608 MB.

@@ -18,10 +18,13 @@ from tidemark.sinks.files import path_exists
 STRETCH_US = 3_600_000_000
 
 
-def dealt(df: DataFrame, key: str, at: str) -> DataFrame:
-    """Put the rows of each key and stretch together, once for all steps that need it, and number the stretches in ``_stretch``."""
-    order = F.coalesce(F.col(at), F.lit(-(2**63)))
-    return df.withColumn("_stretch", F.floor(order / STRETCH_US)).repartition(key, "_stretch")
+def dealt(df: DataFrame, key: str, at: Column) -> DataFrame:
+    """Put the rows of each key and stretch together, once for all steps that need it, and number the stretches in ``_stretch``.
+
+    Rows without a key are left out here, so that the steps agree on the rows and can share the shuffle.
+    """
+    stretch = F.floor(F.coalesce(at, F.lit(-(2**63))) / STRETCH_US)
+    return df.withColumn("_stretch", stretch).where(F.col(key).isNotNull() & F.col("_stretch").isNotNull()).repartition(key, "_stretch")
 
 
 def neighbour(df: DataFrame, key: str, at: str, value: Column, out: str, later: bool = False) -> DataFrame:
@@ -31,20 +34,19 @@ def neighbour(df: DataFrame, key: str, at: str, value: Column, out: str, later:
     in a struct.  ``at`` is a number of microseconds, null for a row before all
     others, and different in all rows of a key.  A stretch with rows hands one
     value on to the next, so a key costs one row for each stretch there.  ``df``
-    is ``dealt``, so its rows stay where they are.
+    is ``dealt``, so its rows stay where they are, and in the order they have.
     """
     order = F.coalesce(F.col(at), F.lit(-(2**63)))
-    turn = (lambda column: F.desc(column)) if later else (lambda column: F.asc(column))
-    held = df.withColumn("_at", order).withColumn("_value", value)
-    edge = (F.min_by if later else F.max_by)("_value", "_at")
-    handed = held.groupBy(key, "_stretch").agg(edge.alias("_edge")).select(
+    edge, step = (F.min_by, F.lead) if later else (F.max_by, F.lag)
+    handed = df.groupBy(key, "_stretch").agg(edge(value, order).alias("_edge")).select(
         F.col(key).alias("_key"), F.col("_stretch").alias("_to"),
-        F.lag("_edge").over(Window.partitionBy(key).orderBy(turn("_stretch"))).alias("_handed"),
+        step("_edge").over(Window.partitionBy(key).orderBy("_stretch")).alias("_handed"),
     )
-    inside = F.lag("_value").over(Window.partitionBy(key, "_stretch").orderBy(turn("_at")))
+    inside = step(value).over(Window.partitionBy(key, "_stretch").orderBy(F.col(at).asc_nulls_first()))
     return (
-        held.join(handed, (F.col(key) == F.col("_key")) & (F.col("_stretch") == F.col("_to")))
-        .withColumn(out, F.coalesce(inside, "_handed"))
+        df.withColumn("_inside", inside)
+        .join(handed, (F.col(key) == F.col("_key")) & (F.col("_stretch") == F.col("_to")))
+        .withColumn(out, F.coalesce("_inside", "_handed"))
         .select(*df.columns, out)
     )
 
@@ -90,16 +92,19 @@ class ValueHistory:
         """Add a batch of updates.  Of a key's updates at one time only the last counts."""
         reached = self._changes().where(F.col(self.key).isNull()).agg(F.max("place").alias("p")).first().p
         place = F.struct(*(F.col(name) for name in self.order_by))
-        new = updates.select(self.key, self.value, F.unix_micros(self.at).alias("at"), place.alias("place"))
+        new = updates
         if reached is not None:
-            fields = zip(self.order_by, reached, new.schema["place"].dataType, strict=True)
-            new = new.where(F.col("place") > F.struct(*(F.lit(v).cast(f.dataType).alias(name) for name, v, f in fields)))
-        last = dealt(new, self.key, "at").groupBy(self.key, "_stretch", "at").agg(F.max(F.struct("place", self.value)).alias("last"))
+            fields = zip(self.order_by, reached, updates.select(place.alias("place")).schema["place"].dataType, strict=True)
+            new = updates.where(place > F.struct(*(F.lit(v).cast(f.dataType).alias(name) for name, v, f in fields)))
+        at = F.unix_micros(self.at)
+        last = dealt(new, self.key, at).groupBy(self.key, "_stretch", at.alias("at")).agg(
+            F.max(F.struct(place.alias("place"), self.value)).alias("last")
+        )
         set_here = last.select(self.key, f"last.{self.value}", "at", "last.place", "_stretch")
         changed = neighbour(set_here, self.key, "at", F.struct(self.value), "before").where(
             F.col("before").isNull() | ~F.col(f"before.{self.value}").eqNullSafe(F.col(self.value))
         )
-        mark = new.agg(F.max("place").alias("place")).where("place is not null")
+        mark = new.agg(F.max(place).alias("place")).where("place is not null")
         empty = [F.lit(None).cast(set_here.schema[name].dataType).alias(name) for name in (self.key, self.value, "at")]
         self._write(changed.drop("before", "_stretch").unionByName(mark.select(*empty, "place")))
 
@@ -108,7 +113,7 @@ class ValueHistory:
 
     def periods(self) -> DataFrame:
         """All periods: the key, its value, valid_from (null from the start) and valid_to (null until now)."""
-        changes = dealt(self._changes().where(F.col(self.key).isNotNull()), self.key, "at")
+        changes = dealt(self._changes(), self.key, F.col("at"))
         last = changes.groupBy(self.key, "_stretch", "at").agg(F.max(F.struct("place", self.value)).alias("last"))
         held = neighbour(last.select(self.key, f"last.{self.value}", "at", "_stretch"), self.key, "at", F.struct(self.value), "before")
         begun = held.where(F.col("before").isNull() | ~F.col(f"before.{self.value}").eqNullSafe(F.col(self.value)))
