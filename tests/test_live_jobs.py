@@ -16,6 +16,7 @@ from tidemark.functions.pages import register_page_parameters
 from tidemark.plans import lines, live, pages, readings, reports
 from tidemark.sources import read_table, stream_table
 from tidemark.sources.feeds import write_in_order
+from tidemark.streaming.corrections import CorrectedHighLows
 from tidemark.streaming.runner import run_to_files
 
 ORDERS = {
@@ -67,6 +68,22 @@ def test_corrections_go_on_after_a_stop(spark, sf0001):
     assert_same_rows(found, *duckdb_rows(sf0001, live.LIVE_HIGH_LOW_CORRECTIONS_SQL))
 
 
+def test_corrections_compute_a_batch_only_to_find_late_rows(spark, odd):
+    """Once for the first arrivals and once to compare rows with them; the highs, lows and times start from what that left."""
+    readings, passed = read_table(spark, odd, "sensor_readings"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    job = CorrectedHighLows(spark, tempfile.mkdtemp(prefix="tidemark-live-"), "sensor_id", "ts_ms", "temperature", live.READING_ORDER, 5000, 5000, 5000)
+    job.apply(readings.mapInArrow(counted, readings.schema), 0)
+    assert passed.value == 2 * readings.count()
+    assert job.clock.before(1) == readings.agg(F.max("ts_ms")).first()[0]
+    assert_same_rows(job.current(), *duckdb_rows(odd, live.LIVE_HIGH_LOW_CORRECTIONS_SQL))
+
+
 @pytest.mark.parametrize("clicks,browses", [(1, 4), (5, 3)])
 def test_attribution_does_not_depend_on_cuts(spark, sf0001, clicks, browses):
     out = tempfile.mkdtemp(prefix="tidemark-live-")

live_high_low_corrections: read a micro-batch less often

Symptom: Each micro-batch was computed three times and its flagged rows were then read three times more, for the largest event time, the late output, the windows and the corrections.
Evidence: On 4.25 million readings the query read 28.9 million rows; the scans of the batch and of its stored copy made up nearly all of them.
Fix: Late rows and the windows of all other rows are each stored once. The largest event time, the late output, the results and the state start from these small tables, and what windows held before joins the same aggregation as the new rows instead of one of its own.
Effect: at 1 GB of input CPU 547 -> 550 s, shuffle 1.30 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.97 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2602 -> 2027 s, shuffle 7.76 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 23.70 -> 18.30 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 843 -> 530 s, shuffle 1.22 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.94 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -62,10 +62,14 @@ class EventClock:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.table = spark, CarriedTable(spark, path, "reached_ms bigint")
 
+    def before(self, batch_id: int) -> int | None:
+        """The largest time before the micro-batch; None while there is none."""
+        left = self.table.before(batch_id).first()
+        return left.reached_ms if left else None
+
     def advance(self, batch: DataFrame, ts: str, batch_id: int) -> tuple[int | None, int | None]:
         """The largest ``ts`` before the micro-batch, and after it; None while there is none."""
-        before = self.table.before(batch_id).first()
-        before = before.reached_ms if before else None
+        before = self.before(batch_id)
         latest = batch.agg(F.max(ts)).first()[0]
         reached = max((t for t in (before, latest) if t is not None), default=None)
         self.table.leave(batch_id, self.spark.createDataFrame([(reached,)], "reached_ms bigint"))

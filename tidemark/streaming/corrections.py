@@ -57,16 +57,24 @@ class CorrectedHighLows:
         return run_batches(stream, self.apply, checkpoint, interval)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch."""
-        before, reached = self.clock.advance(batch, self.ts, batch_id)
+        """Take in one micro-batch.
+
+        Its rows are read twice once their lateness is known: for the late ones, and
+        for the windows of all others.  Both are stored, and every output starts there.
+        """
+        before = self.clock.before(batch_id)
         flagged = with_closed_flags(batch, self.order_by, self.ts, self.size_ms, [self.disorder_ms, self.gone_ms])
         late, gone = (
             F.col(closed_flag_name(d)) | self._closed(before, F.col("window_start_ms"), d) for d in (self.disorder_ms, self.gone_ms)
         )
         rows = stored(flagged.withColumn("_late", late).withColumn("_gone", gone), "high-low-corrections")
-        write_batch(rows.where("_gone").select(*batch.columns), f"{self.out}/late", batch_id)
+        late_rows = stored(rows.where("_late"), "high-low-corrections")
+        held = stored(self._held(rows.where("NOT _late"), self.open.before(batch_id)), "high-low-corrections")
+        write_batch(late_rows.where("_gone").select(*batch.columns), f"{self.out}/late", batch_id)
 
-        results = stored(self._results(rows.where("NOT _gone"), self.open.before(batch_id), before, reached), "high-low-corrections")
+        times = held.select(F.col("latest").alias(self.ts)).union(late_rows.select(self.ts))
+        before, reached = self.clock.advance(times, self.ts, batch_id)
+        results = self._results(held, late_rows.where("NOT _gone"), before, reached)
         write_batch(results.where("kind IS NOT NULL").drop("last"), f"{self.out}/results", batch_id)
         can_change = ~self._closed(reached, F.col("window_start_ms"), self.gone_ms)
         self.open.leave(batch_id, results.where(F.col("last") & can_change))
@@ -76,35 +84,41 @@ class CorrectedHighLows:
         closing = F.try_add(start, F.lit(self.size_ms + delay_ms).cast("bigint"))
         return F.coalesce(F.lit(reached).cast("bigint") >= closing, F.lit(False))
 
-    def _results(self, rows: DataFrame, open_windows: DataFrame, before: int | None, reached: int | None) -> DataFrame:
-        """All results of the windows that are open or get rows; those not to be published have no ``kind``.
+    def _held(self, on_time: DataFrame, open_windows: DataFrame) -> DataFrame:
+        """The windows that are open or get rows that are on time, each with what it held and those rows.
 
-        A window's rows that are on time make one result with what it held.  Each
-        late row then adds itself to the results before it; one that finds none is
-        the window's first result.
+        ``new`` tells whether there were such rows, and ``latest`` is their largest event time.
         """
-        by = ["key", "window_start_ms"]
-        rows = rows.select(F.col(self.key).alias("key"), "window_start_ms", F.col(self.value).alias("value"), "_late", F.struct(*self.order_by).alias("arrival"))
-        on_time = rows.where("NOT _late").groupBy(*by).agg(F.max("value").alias("high"), F.min("value").alias("low"))
-        held = open_windows.select(*by, *RESULT, F.lit(False).alias("new")).unionByName(
+        own = [F.col(self.value).alias(name) for name in RESULT[:4]]
+        each = open_windows.withColumns({"new": F.lit(False), "latest": F.lit(None).cast("bigint")}).unionByName(
             on_time.select(
-                *by, F.col("high").alias("first_high"), F.col("low").alias("first_low"), "high", "low",
-                F.lit(0).cast("bigint").alias("corrections"), F.lit(True).alias("new"),
+                F.col(self.key).alias("key"), "window_start_ms", *own, F.lit(0).cast("bigint").alias("corrections"),
+                F.lit(True).alias("new"), F.col(self.ts).alias("latest"),
             )
         )
-        held = held.groupBy(*by).agg(
+        return each.groupBy("key", "window_start_ms").agg(
             F.max("first_high").alias("first_high"), F.min("first_low").alias("first_low"), F.max("high").alias("high"),
-            F.min("low").alias("low"), F.sum("corrections").alias("corrections"), F.bool_or("new").alias("new"),
+            F.min("low").alias("low"), F.sum("corrections").alias("corrections"), F.bool_or("new").alias("new"), F.max("latest").alias("latest"),
         )
+
+    def _results(self, held: DataFrame, late_rows: DataFrame, before: int | None, reached: int | None) -> DataFrame:
+        """All results of the windows ``held`` or with late rows; those not to be published have no ``kind``.
+
+        A window's rows that are on time make one result with what it held.  Each
+        late row then adds itself to the results before it; one that finds none is
+        the window's first result.
+        """
+        by = ["key", "window_start_ms"]
+        late_rows = late_rows.select(F.col(self.key).alias("key"), "window_start_ms", F.col(self.value).alias("value"), F.struct(*self.order_by).alias("arrival"))
         closes = self._closed(reached, F.col("window_start_ms"), self.disorder_ms)
         closed = self._closed(before, F.col("window_start_ms"), self.disorder_ms)
         kind = F.when(closes & ~closed, F.lit("first")).when(F.col("new"), F.lit("running"))
         own = [F.col("value").alias(name) for name in RESULT[:4]]
-        each = held.select(*by, *RESULT, kind.alias("kind"), F.lit(None).cast(rows.schema["arrival"].dataType).alias("arrival")).unionByName(
-            rows.where("_late").select(*by, *own, F.lit(0).cast("bigint").alias("corrections"), F.lit("correction").alias("kind"), "arrival")
+        each = held.select(*by, *RESULT, kind.alias("kind"), F.lit(None).cast(late_rows.schema["arrival"].dataType).alias("arrival")).unionByName(
+            late_rows.select(*by, *own, F.lit(0).cast("bigint").alias("corrections"), F.lit("correction").alias("kind"), "arrival")
         )
         window = Window.partitionBy(*by)
-        order = window.orderBy(F.col("arrival").asc_nulls_first())
+        order = window.orderBy(F.col("arrival").asc_nulls_first(), "high")  # the same each time, even for rows that tie
         so_far = order.rowsBetween(Window.unboundedPreceding, 0)
         turn = F.row_number().over(order)
         return each.select(
