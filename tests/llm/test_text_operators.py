@@ -67,6 +67,23 @@ def test_near_duplicate_groups_equal_all_pairs(spark, docs, rows):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i in group if group[i] == i}
 
 
+def test_unrelated_texts_with_a_common_passage_are_told_apart_by_their_sketches(spark, monkeypatch):
+    """Their n-grams stay where they are; true copies still meet, and rows without words join nothing."""
+    texts = [" ".join(prose(i, 45) + prose(500 + i // 2, 15)) for i in range(80)]
+    texts += [texts[0] + " more", None, None, "", ""]
+    compared = []
+
+    def meeting(pairs, heads, how, orders, real=near_duplicates.s.meeting):
+        compared.append((pairs.count(), heads.count()))
+        return real(pairs, heads, how, orders)
+
+    monkeypatch.setattr(near_duplicates.s, "meeting", meeting)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert got == {i: i for i in range(len(texts))} | {80: 0}
+    assert compared[0] == (1, 2)
+
+
 def test_repeated_lines_equal_all_pairs(docs, rows):
     seen, gone = [], collections.defaultdict(list)
     for i in sorted(rows):

@@ -63,10 +63,24 @@ def near_duplicate_groups(docs: DataFrame, how: s.Similarity = DOCUMENTS, orders
 
 
 def _links(docs: DataFrame, how: s.Similarity, pairs: DataFrame, orders: int) -> DataFrame:
-    pairs = s.meeting(pairs, s.whole_sets(docs, how, s.ends(pairs), orders), how, orders)
+    """Those of ``pairs`` (a, b) that are similar.
+
+    Most pairs aren't, and most of these show it in the small sketches of their sets.  So only
+    the others take the n-grams of both sets along.
+    """
+    heads = s.whole_sets(docs, how, s.ends(pairs), orders)
+    pairs = near_pairs(pairs, heads, how)
+    pairs = s.meeting(pairs, heads.join(s.ends(pairs), "fp", "left_semi"), how, orders)
     return s.similar(pairs, s.whole_sets(docs, how, s.ends(pairs)), how)
 
 
+def near_pairs(pairs: DataFrame, sets: DataFrame, how: s.Similarity) -> DataFrame:
+    """``pairs`` (a, b) without those that the sketches of their ``sets`` (fp, n, sketch) rule out."""
+    x, y = (sets.select("fp", "n", "sketch").alias(name) for name in ("x", "y"))
+    found = pairs.join(x, F.col("a") == F.col("x.fp")).join(y, F.col("b") == F.col("y.fp")).where(how.near("x", "y"))
+    return stored(found.select("a", "b"), "near-duplicates")
+
+
 def with_groups(units: DataFrame, groups: DataFrame) -> DataFrame:
     """Name the groups of sets by their smallest doc_id, and give each document its group's name."""
     sets = (
